@@ -387,8 +387,9 @@ def evidence_links(txn: DataFrame, hits: DataFrame, rules: Sequence[Rule], as_of
         if r.template == "NEW_ATTRIBUTE":
             parts.append(new_attribute_rows(txn, r, as_of, cash).select(*keep))
     if not parts:
-        return hits.select(*keep[:2]).withColumn("transaction_id", F.lit(None).cast("string")) \
-            .withColumn("posting_date", F.lit(None).cast("date")).limit(0)
+        schema = T.StructType([T.StructField("rule_code", T.StringType()), T.StructField("account_id", T.StringType()),
+                               T.StructField("transaction_id", T.StringType()), T.StructField("posting_date", T.DateType())])
+        return txn.sparkSession.createDataFrame([], schema)
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
