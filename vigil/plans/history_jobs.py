@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import history as h
-from vigil.operators import quality as q
 from vigil.plans.clock import next_business_date, report_time
 from vigil.plans.quality_jobs import staged_txn_counts, txn_violations
-from vigil.sources.schemas import SCHEMAS
 from vigil.sources.store import Store
 from vigil.sources.tables import Tables
 from vigil.session import new_work_dir
@@ -64,36 +62,34 @@ def expired(spark: SparkSession, data_dir: str, business_date: dt.date | None =
     return h.expired_days(tables.read("mst_txn"), business_date)
 
 
+BASE_TABLES = ("mst_account", "mst_customer", "load_batch")
+
+
 def open_store(spark: SparkSession, data_dir: str, root: str | None = None) -> Store:
-    """A store holding the given history, masters and ledger, in a folder of
-    its own under the shared work folder (or ``root``)."""
+    """A store over the given history, masters and ledger, recording its
+    changes in a folder of its own under the shared work folder (or
+    ``root``).  Nothing is copied: the given tables are the base."""
     tables = Tables(spark, data_dir)
-    store = Store(spark, root or new_work_dir(spark, "store"))
-    txn = tables.read("mst_txn")
-    days = [r["posting_date"] for r in txn.select("posting_date").distinct().collect()]
-    store.write_days(txn, days)
-    for name in ("mst_account", "mst_customer", "load_batch"):
-        store.put_table(name, tables.read(name))
-    return store
+    return Store(spark, root or new_work_dir(spark, "store"), tables.read("mst_txn"),
+                 {name: tables.read(name) for name in BASE_TABLES})
 
 
 def purge(store: Store, business_date: dt.date, months: int = 13) -> DataFrame:
     """Drop expired posting days from the store; returns what was removed."""
     cutoff = h.retention_cutoff(business_date, months)
-    gone = store.live_days().where(F.col("posting_date") < F.lit(cutoff)) \
-        .select("posting_date", F.col("rows").alias("removed_rows")).collect()
+    gone = (store.live_days().where(F.col("posting_date") < F.lit(cutoff))
+            .select("posting_date", F.col("rows").alias("removed_rows")).collect())
     store.drop_days([r["posting_date"] for r in gone])
     schema = "posting_date date, removed_rows bigint"
     return store.spark.createDataFrame([(r["posting_date"], r["removed_rows"]) for r in gone], schema)
 
 
 def retention(spark: SparkSession, data_dir: str, business_date: dt.date | None = None) -> DataFrame:
-    """Load the history into a store, drop the days past retention and
-    report the removed days with their row counts."""
+    """Drop the posting days past retention of the next business date from
+    the stored history and report the removed days with their row counts."""
     tables = Tables(spark, data_dir)
     business_date = business_date or next_business_date(tables.read("load_batch"))
-    store = open_store(spark, data_dir)
-    return purge(store, business_date)
+    return purge(open_store(spark, data_dir), business_date)
 
 
 def ops_batches(spark: SparkSession, data_dir: str, now: dt.datetime | None = None, days: int = 45) -> DataFrame:
@@ -119,5 +115,3 @@ def ops_failures(spark: SparkSession, data_dir: str, now: dt.datetime | None = N
         .select(F.lit("BATCH").alias("kind"), F.col("batch_id").alias("ref"), "business_date",
                 F.col("error_msg").alias("message"))
 
-
-__all__ = ["SCHEMAS", "q"]

@@ -1,18 +1,19 @@
-"""A versioned store for the promoted history, the masters and the ledgers.
+"""A versioned store for the promoted history, the masters and the ledger.
 
-No transactional table format is assumed.  Data is written once into
-immutable version folders; a version becomes visible only when a row naming
-it is appended to the store's manifest, and that single append is the
-commit.  Readers resolve the live version of every posting day (or of a
-whole table) from the manifest, so they see either the old or the new rows
-of a day, never a mix.  Dropping a day appends a tombstone; files of versions
-no longer live can be reclaimed by an operator at leisure.
+No transactional table format is assumed.  The store starts from a base
+history (the promoted table as it is) and records every change as data
+written once into an immutable version folder plus a row appended to the
+store's manifest.  That append is the commit: readers resolve, per posting
+day, whether the base rows or the latest committed version are live, so they
+see either the old or the new rows of a day, never a mix.  Dropping a day
+appends a tombstone; files of versions no longer live are left for an
+operator to reclaim, the store never deletes data.
 
 Layout under the store root::
 
-    manifest/            append-only parquet: table, posting_date, version, dropped, rows, committed_ts
-    txn/v=<n>/posting_date=<day>/...   history rows of one write
-    <table>/v=<n>/...                  full snapshots of a master or ledger
+    manifest/                          append-only: table, posting_date, version, dropped, rows, committed_ts
+    txn/v=<n>/posting_date=<day>/...   history rows written by one change
+    <table>/v=<n>/...                  full snapshots of a master or the ledger
 """
 
 from __future__ import annotations
@@ -34,9 +35,13 @@ HISTORY = "txn"
 
 
 class Store:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base_history: DataFrame,
+                 base_tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base_history = base_history
+        self.base_tables = dict(base_tables or {})
+        self._seq = 0
 
     # manifest --------------------------------------------------------------
     def _manifest(self) -> DataFrame:
@@ -56,41 +61,53 @@ class Store:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf).exists(p)
 
-    @staticmethod
-    def new_version() -> str:
-        return dt.datetime.now().strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    def new_version(self) -> str:
+        """Versions sort in commit order within a store."""
+        self._seq += 1
+        return dt.datetime.now().strftime("%Y%m%d%H%M%S%f") + f"-{self._seq:06d}-" + uuid.uuid4().hex[:6]
 
     # history ---------------------------------------------------------------
-    def live_days(self) -> DataFrame:
-        """(posting_date, version) of every live posting day."""
+    def _overrides(self) -> list:
+        """Latest committed change per changed posting day (a short list:
+        one entry per day ever replaced or dropped)."""
         m = self._manifest().where(F.col("table") == HISTORY)
-        last = Window.partitionBy("posting_date").orderBy(F.col("committed_ts").desc(), F.col("version").desc())
-        return (m.withColumn("_r", F.row_number().over(last)).where((F.col("_r") == 1) & ~F.col("dropped"))
-                .select("posting_date", "version", "rows"))
+        last = Window.partitionBy("posting_date").orderBy(F.col("version").desc())
+        return (m.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1)
+                .select("posting_date", "version", "dropped", "rows").collect())
 
-    def history(self, schema: T.StructType) -> DataFrame:
+    def history(self) -> DataFrame:
         """Rows of all live posting days."""
-        live = self.live_days().where(F.col("rows") > 0).select("posting_date", "version").collect()
-        paths = [f"{self.root}/{HISTORY}/v={r['version']}/posting_date={r['posting_date'].isoformat()}" for r in live]
+        changes = self._overrides()
+        changed = [c["posting_date"] for c in changes]
+        base = self.base_history
+        if changed:
+            base = base.where(~F.col("posting_date").isin(changed))
+        paths = [f"{self.root}/{HISTORY}/v={c['version']}/posting_date={c['posting_date'].isoformat()}"
+                 for c in changes if not c["dropped"] and c["rows"]]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return base
+        schema = base.schema
         data_schema = T.StructType([f for f in schema.fields if f.name != "posting_date"] +
                                    [T.StructField("v", T.StringType()), T.StructField("posting_date", T.DateType())])
-        return (self.spark.read.schema(data_schema).option("basePath", f"{self.root}/{HISTORY}")
-                .parquet(*paths).select(*schema.fieldNames()))
+        written = (self.spark.read.schema(data_schema).option("basePath", f"{self.root}/{HISTORY}")
+                   .parquet(*paths).select(*schema.fieldNames()))
+        return base.unionByName(written)
+
+    def live_days(self) -> DataFrame:
+        """(posting_date, rows) of every live posting day with rows."""
+        return self.history().groupBy("posting_date").agg(F.count(F.lit(1)).alias("rows"))
 
-    def write_days(self, rows: DataFrame, days: Iterable[dt.date] | None = None) -> str:
-        """Write rows of one or more posting days as a new version and commit
-        it; listed ``days`` without rows become live empty days."""
+    def write_days(self, rows: DataFrame, days: Iterable[dt.date]) -> str:
+        """Replace the listed posting days by ``rows`` in one commit; a
+        listed day without rows becomes an empty live day."""
         version = self.new_version()
+        path = f"{self.root}/{HISTORY}/v={version}"
         (rows.repartition("posting_date").sortWithinPartitions("account_id")
-         .write.partitionBy("posting_date").parquet(f"{self.root}/{HISTORY}/v={version}"))
+         .write.partitionBy("posting_date").parquet(path))
         counts = {r["posting_date"]: r["n"] for r in
-                  self.spark.read.parquet(f"{self.root}/{HISTORY}/v={version}")
-                  .groupBy("posting_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-        for day in days or ():
-            counts.setdefault(day, 0)
-        self._commit([(HISTORY, day, version, False, int(n)) for day, n in sorted(counts.items())])
+                  self.spark.read.parquet(path).groupBy("posting_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+        entries = [(HISTORY, day, version, False, int(counts.get(day, 0))) for day in sorted(set(days) | set(counts))]
+        self._commit(entries)
         return version
 
     def drop_days(self, days: Iterable[dt.date]) -> None:
@@ -107,12 +124,10 @@ class Store:
         self._commit([(name, None, version, False, None)])
         return version
 
-    def table(self, name: str, schema: T.StructType) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
+        """Latest committed snapshot of a table, else its base."""
         latest = (self._manifest().where(F.col("table") == name)
-                  .agg(F.max_by("version", F.struct("committed_ts", "version")).alias("v")).first()["v"])
+                  .agg(F.max("version").alias("v")).first()["v"])
         if latest is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={latest}")
-
-    def has_table(self, name: str) -> bool:
-        return self._manifest().where(F.col("table") == name).count() > 0
+            return self.base_tables[name]
+        return self.spark.read.schema(self.base_tables[name].schema).parquet(f"{self.root}/{name}/v={latest}")
