@@ -31,6 +31,18 @@ class Tables:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
+    def stream(self, name: str) -> DataFrame:
+        """The table as a file stream with its declared schema.  A folder is
+        watched as it is; a single file is named by a glob matching only it,
+        because a file stream watches a folder or a glob."""
+        path = self.path(name)
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(p) and fs.getFileStatus(p).isFile():
+            path = f"{path[:-1]}[{path[-1]}]"
+        return self.spark.readStream.schema(SCHEMAS[name]).parquet(path)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
