@@ -57,3 +57,19 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (what
+    ``--py-files`` does at submit time), once per session."""
+    if spark.conf.get("spark.vigil.shipped", "false") == "true":
+        return
+    import shutil
+
+    import vigil
+
+    package_dir = os.path.dirname(os.path.abspath(vigil.__file__))
+    folder = new_work_dir(spark, "package").replace("file:", "", 1)
+    archive = shutil.make_archive(os.path.join(folder, "vigil"), "zip", os.path.dirname(package_dir), "vigil")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("spark.vigil.shipped", "true")
