@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.rules import TxnFilter
+from vigil.functions.sql import in_list, q
 
 
 def cash_types(ref_txn_type: DataFrame) -> tuple[str, ...]:
@@ -22,20 +23,28 @@ def cash_types(ref_txn_type: DataFrame) -> tuple[str, ...]:
     return tuple(sorted(r["txn_type"] for r in rows))
 
 
-def filter_column(flt: TxnFilter, cash: Iterable[str]) -> Column:
-    """Boolean Column that is true exactly for the rows the filter keeps."""
-    cond = F.lit(True)
+def filter_sql(flt: TxnFilter, cash: Iterable[str]) -> str:
+    """SQL predicate that is true exactly for the rows the filter keeps
+    (never null)."""
+    parts = []
     if flt.txn_types is not None:
-        cond = cond & F.col("txn_type").isin(list(flt.txn_types))
+        parts.append(in_list("txn_type", flt.txn_types))
     if flt.cash is not None:
-        is_cash = F.coalesce(F.col("txn_type").isin(list(cash)), F.lit(False))
-        cond = cond & (is_cash if flt.cash else ~is_cash)
+        is_cash = f"coalesce({in_list('txn_type', cash)}, false)"
+        parts.append(is_cash if flt.cash else f"NOT {is_cash}")
     if flt.direction is not None:
-        cond = cond & (F.col("direction") == flt.direction)
+        parts.append(f"direction = {q(flt.direction)}")
     if flt.channels is not None:
-        cond = cond & F.coalesce(F.col("channel").isin(list(flt.channels)), F.lit(False))
+        parts.append(f"coalesce({in_list('channel', flt.channels)}, false)")
     if flt.min_amount is not None:
-        cond = cond & (F.col("amount") >= F.lit(flt.min_amount))
+        parts.append(f"amount >= {q(flt.min_amount)}")
     if flt.max_amount is not None:
-        cond = cond & (F.col("amount") < F.lit(flt.max_amount))
-    return F.coalesce(cond, F.lit(False))
+        parts.append(f"amount < {q(flt.max_amount)}")
+    if not parts:
+        return "true"
+    return "coalesce(" + " AND ".join(f"({p})" for p in parts) + ", false)"
+
+
+def filter_column(flt: TxnFilter, cash: Iterable[str]) -> Column:
+    """Boolean Column that is true exactly for the rows the filter keeps."""
+    return F.expr(filter_sql(flt, tuple(cash)))

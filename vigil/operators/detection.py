@@ -2,21 +2,27 @@
 
 All rules of one run share work:
 
-* AGGREGATE, FLOW_THROUGH, BASELINE_DEVIATION and DORMANT_REACTIVATION read
-  one pruned posting-day range once and aggregate it in two levels, first
-  per (account, posting day) and then per account.  Every rule contributes
+* AGGREGATE, FLOW_THROUGH and BASELINE_DEVIATION read one pruned
+  posting-day range once and aggregate it in two levels, first per
+  (account, posting day) and then per account.  Every rule contributes
   conditional sums and counts to the same two aggregations.  The first level
   bounds what a very busy account sends through the shuffle to one row per
-  day, whatever its number of transactions.
-* SEQUENCE rules share one scan that tags each row with the (rule, role) pairs
-  it matches; the per-account 'then' summary is joined back to the 'first'
-  rows to apply the timestamp order.
+  day, whatever its number of transactions.  Sums run on exact long units.
+* DORMANT_REACTIVATION starts from the as-of day: the few accounts whose
+  total reaches the threshold are then looked up in the history (quiet
+  period, last activity), so the long dormancy period never widens the
+  shared scan.
+* SEQUENCE rules share one scan, restricted to accounts with a 'then' row
+  on the as-of day, that tags each row with the (rule, role) pairs it
+  matches; the per-account 'then' summary is joined back to the 'first' rows
+  to apply the timestamp order.
 * NEW_ATTRIBUTE rules compare as-of-day values with the distinct
   (account, value) pairs of the baseline days through an anti join.
 
 Accounts are joined after aggregation, so the account master never meets the
 raw transaction rows.  All thresholds compare exact decimals, and ratios are
 tested by cross-multiplication; division only happens for display values.
+Expressions are built as Spark SQL text, one call per expression.
 """
 
 from __future__ import annotations
@@ -24,31 +30,33 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.functions.filters import filter_column
+from vigil.functions.filters import filter_sql
 from vigil.functions.rules import Rule
+from vigil.functions.sql import case_by_rule, q
 
 TOTAL = T.DecimalType(29, 4)
-AGG_FAMILY = ("AGGREGATE", "FLOW_THROUGH", "BASELINE_DEVIATION", "DORMANT_REACTIVATION")
+AGG_FAMILY = ("AGGREGATE", "FLOW_THROUGH", "BASELINE_DEVIATION")
+UNITS = 10000
 
 # Uniform result of every template, before the account join.
-METRIC_FIELDS: tuple[tuple[str, T.DataType], ...] = (
-    ("rule_code", T.StringType()),
-    ("hit", T.BooleanType()),
-    ("txn_count", T.LongType()),
-    ("total", TOTAL),
-    ("total_in", TOTAL),
-    ("total_out", TOTAL),
-    ("today", TOTAL),
-    ("base", TOTAL),
-    ("active_days", T.IntegerType()),
-    ("first_total", TOTAL),
-    ("then_total", TOTAL),
-    ("last_recent", T.DateType()),
-    ("new_values", T.ArrayType(T.StringType())),
+METRIC_FIELDS: tuple[tuple[str, str], ...] = (
+    ("rule_code", "STRING"),
+    ("hit", "BOOLEAN"),
+    ("txn_count", "BIGINT"),
+    ("total", "DECIMAL(29,4)"),
+    ("total_in", "DECIMAL(29,4)"),
+    ("total_out", "DECIMAL(29,4)"),
+    ("today", "DECIMAL(29,4)"),
+    ("base", "DECIMAL(29,4)"),
+    ("active_days", "INT"),
+    ("first_total", "DECIMAL(29,4)"),
+    ("then_total", "DECIMAL(29,4)"),
+    ("last_recent", "DATE"),
+    ("new_values", "ARRAY<STRING>"),
 )
 METRIC_NAMES = tuple(name for name, _ in METRIC_FIELDS if name != "hit")
 
@@ -58,24 +66,34 @@ def latest_posting_day(txn: DataFrame) -> dt.date | None:
     return txn.agg(F.max("posting_date").alias("d")).first()["d"]
 
 
-def _lit_date(day: dt.date) -> Column:
-    return F.lit(day).cast("date")
-
-
 def _days(day: dt.date, n: int) -> dt.date:
     return day - dt.timedelta(days=n)
 
 
-def _metric_struct(values: dict[str, Column]) -> Column:
-    parts = []
-    for name, dtype in METRIC_FIELDS:
-        col = values.get(name, F.lit(None))
-        parts.append(col.cast(dtype).alias(name))
-    return F.struct(*parts)
+def metric_struct_sql(values: dict[str, str]) -> str:
+    """named_struct of all metric fields, missing ones as typed nulls."""
+    fields = ", ".join(f"'{name}', CAST({values.get(name, 'NULL')} AS {dtype})" for name, dtype in METRIC_FIELDS)
+    return f"named_struct({fields})"
+
+
+def metric_columns_sql(values: dict[str, str]) -> list[str]:
+    """The metric fields (without the hit flag) as select expressions."""
+    return [f"CAST({values.get(n, 'NULL')} AS {t}) AS {n}" for n, t in METRIC_FIELDS if n != "hit"]
+
 
+def money_units_sql(amount: str = "amount") -> str:
+    """Amount as an exact count of 1/10,000 units: long sums stay exact and
+    run in generated code, where decimal(29,4) sums would use BigDecimal."""
+    return f"CAST({amount} * {UNITS} AS BIGINT)"
 
-def _sum0(col: Column) -> Column:
-    return F.coalesce(F.sum(col), F.lit(0))
+
+def units_to_money_sql(col: str) -> str:
+    """Back from units to decimal(29,4), exactly."""
+    return f"CAST(CAST({col} AS DECIMAL(38,0)) / {UNITS} AS DECIMAL(29,4))"
+
+
+def _exprs(texts: Iterable[str]) -> list:
+    return [F.expr(t) for t in texts]
 
 
 class _AggFamily:
@@ -85,163 +103,174 @@ class _AggFamily:
         self.rules = list(rules)
         self.day = day
         self.cash = tuple(cash)
-        self.d = _lit_date(day)
+        self.d = q(day)
 
     def lookback(self) -> int:
         return max(r.lookback_days() for r in self.rules)
 
-    def needs_all_rows(self) -> bool:
-        return any(r.template == "DORMANT_REACTIVATION" for r in self.rules)
+    def _f(self, r: Rule, role: str = "filter") -> str:
+        return filter_sql(r.filter(role), self.cash)
 
-    def row_predicates(self) -> list[Column]:
+    def row_predicate(self) -> str:
         preds = []
         for r in self.rules:
             if r.template == "FLOW_THROUGH":
-                preds.append(filter_column(r.filter("in"), self.cash) | filter_column(r.filter("out"), self.cash))
+                preds.append(f"({self._f(r, 'in')} OR {self._f(r, 'out')})")
             else:
-                preds.append(filter_column(r.filter(), self.cash))
-        return preds
+                preds.append(self._f(r))
+        return " OR ".join(preds)
 
-    def level1(self) -> list[Column]:
-        """Per (account, posting day) measures."""
-        pd_, amt, d = F.col("posting_date"), F.col("amount"), self.d
-        out = [F.count(F.lit(1)).alias("n_rows")]
+    def level1(self) -> list[str]:
+        """Per (account, posting day) measures, on amounts in long units."""
+        out = []
         for i, r in enumerate(self.rules):
             p = f"r{i}_"
-            if r.template == "AGGREGATE":
-                f = filter_column(r.filter(), self.cash) & (pd_ >= _lit_date(_days(self.day, r.int_param("window_days") - 1)))
-                out += [F.count(F.when(f, 1)).alias(p + "cnt"), F.sum(F.when(f, amt)).alias(p + "sum")]
+            if r.template in ("AGGREGATE", "BASELINE_DEVIATION"):
+                back = r.int_param("window_days") - 1 if r.template == "AGGREGATE" else r.int_param("baseline_days")
+                f = f"{self._f(r)} AND posting_date >= {q(_days(self.day, back))}"
+                out += [f"count(CASE WHEN {f} THEN 1 END) AS {p}cnt",
+                        f"sum(CASE WHEN {f} THEN amount_u END) AS {p}sum"]
             elif r.template == "FLOW_THROUGH":
-                win = pd_ >= _lit_date(_days(self.day, r.int_param("window_days") - 1))
-                fin = filter_column(r.filter("in"), self.cash) & win
-                fout = filter_column(r.filter("out"), self.cash) & win
-                out += [F.count(F.when(fin, 1)).alias(p + "inc"), F.sum(F.when(fin, amt)).alias(p + "in"),
-                        F.count(F.when(fout, 1)).alias(p + "outc"), F.sum(F.when(fout, amt)).alias(p + "out")]
-            elif r.template == "BASELINE_DEVIATION":
-                f = filter_column(r.filter(), self.cash) & (pd_ >= _lit_date(_days(self.day, r.int_param("baseline_days"))))
-                out += [F.count(F.when(f, 1)).alias(p + "cnt"), F.sum(F.when(f, amt)).alias(p + "sum")]
-            elif r.template == "DORMANT_REACTIVATION":
-                f = filter_column(r.filter(), self.cash) & (pd_ == d)
-                out += [F.count(F.when(f, 1)).alias(p + "cnt"), F.sum(F.when(f, amt)).alias(p + "sum")]
+                win = f"posting_date >= {q(_days(self.day, r.int_param('window_days') - 1))}"
+                fin, fout = f"{self._f(r, 'in')} AND {win}", f"{self._f(r, 'out')} AND {win}"
+                out += [f"count(CASE WHEN {fin} THEN 1 END) AS {p}inc",
+                        f"sum(CASE WHEN {fin} THEN amount_u END) AS {p}in",
+                        f"count(CASE WHEN {fout} THEN 1 END) AS {p}outc",
+                        f"sum(CASE WHEN {fout} THEN amount_u END) AS {p}out"]
         return out
 
-    def level2(self) -> list[Column]:
+    def level2(self) -> list[str]:
         """Per account measures, built from the day rows."""
-        pd_, d, day = F.col("posting_date"), self.d, self.day
-        on_d = pd_ == d
+        on_d = f"posting_date = {self.d}"
         out = []
         for i, r in enumerate(self.rules):
             p = f"r{i}_"
             if r.template == "AGGREGATE":
-                out += [_sum0(F.col(p + "cnt")).alias(p + "cnt"), F.sum(p + "sum").alias(p + "sum"),
-                        _sum0(F.when(on_d, F.col(p + "cnt"))).alias(p + "on_d")]
+                out += [f"coalesce(sum({p}cnt), 0) AS {p}cnt", f"sum({p}sum) AS {p}sum",
+                        f"coalesce(sum(CASE WHEN {on_d} THEN {p}cnt END), 0) AS {p}on_d"]
             elif r.template == "FLOW_THROUGH":
-                out += [_sum0(F.col(p + "inc")).alias(p + "inc"), F.sum(p + "in").alias(p + "in"),
-                        _sum0(F.col(p + "outc")).alias(p + "outc"), F.sum(p + "out").alias(p + "out"),
-                        _sum0(F.when(on_d, F.col(p + "inc") + F.col(p + "outc"))).alias(p + "on_d")]
+                out += [f"coalesce(sum({p}inc), 0) AS {p}inc", f"sum({p}in) AS {p}in",
+                        f"coalesce(sum({p}outc), 0) AS {p}outc", f"sum({p}out) AS {p}out",
+                        f"coalesce(sum(CASE WHEN {on_d} THEN {p}inc + {p}outc END), 0) AS {p}on_d"]
             elif r.template == "BASELINE_DEVIATION":
-                n = r.int_param("baseline_days")
-                in_base = (pd_ < d) & (pd_ >= _lit_date(_days(day, n)))
-                metric = F.col(p + "cnt") if r.config.get("metric", "SUM") == "COUNT" else F.col(p + "sum")
-                out += [_sum0(F.when(on_d, F.col(p + "cnt"))).alias(p + "on_d"),
-                        F.sum(F.when(on_d, metric)).alias(p + "today"),
-                        F.sum(F.when(in_base, metric)).alias(p + "base"),
-                        _sum0(F.when(in_base, F.col(p + "cnt"))).alias(p + "base_rows"),
-                        F.count(F.when(in_base & (F.col(p + "cnt") > 0), 1)).alias(p + "active")]
-            elif r.template == "DORMANT_REACTIVATION":
-                n = r.int_param("dormant_days")
-                quiet_range = (pd_ < d) & (pd_ >= _lit_date(_days(day, n)))
-                out += [_sum0(F.col(p + "cnt")).alias(p + "cnt"), F.sum(p + "sum").alias(p + "sum"),
-                        _sum0(F.when(quiet_range, F.col("n_rows"))).alias(p + "recent_rows")]
-        if self.needs_all_rows():
-            out.append(F.max(F.when(pd_ < d, pd_)).alias("last_recent"))
+                in_base = (f"posting_date < {self.d} AND "
+                           f"posting_date >= {q(_days(self.day, r.int_param('baseline_days')))}")
+                # a COUNT metric is carried in the same 1/10,000 units as money
+                metric = f"{p}cnt * {UNITS}" if r.config.get("metric", "SUM") == "COUNT" else f"{p}sum"
+                out += [f"coalesce(sum(CASE WHEN {on_d} THEN {p}cnt END), 0) AS {p}on_d",
+                        f"sum(CASE WHEN {on_d} THEN {metric} END) AS {p}today",
+                        f"sum(CASE WHEN {in_base} THEN {metric} END) AS {p}base",
+                        f"coalesce(sum(CASE WHEN {in_base} THEN {p}cnt END), 0) AS {p}base_rows",
+                        f"count(CASE WHEN {in_base} AND {p}cnt > 0 THEN 1 END) AS {p}active"]
         return out
 
-    def results(self) -> list[Column]:
+    def results(self) -> list[str]:
         """One metric struct per rule, from the per-account columns."""
         structs = []
+        m = units_to_money_sql
         for i, r in enumerate(self.rules):
             p = f"r{i}_"
-
-            def c(name: str, prefix: str = p) -> Column:
-                return F.col(prefix + name)
-
-            code = F.lit(r.rule_code)
+            code = q(r.rule_code)
             if r.template == "AGGREGATE":
-                hit = (c("on_d") > 0) & (c("cnt") >= r.int_param("min_count", 1)) & \
-                      (c("sum") >= F.lit(r.dec_param("min_sum", 0)))
-                structs.append(_metric_struct({"rule_code": code, "hit": hit, "txn_count": c("cnt"),
-                                               "total": c("sum")}))
+                hit = (f"{p}on_d > 0 AND {p}cnt >= {q(r.int_param('min_count', 1))} "
+                       f"AND {m(p + 'sum')} >= {q(r.dec_param('min_sum', 0))}")
+                structs.append(metric_struct_sql({"rule_code": code, "hit": hit, "txn_count": f"{p}cnt",
+                                                  "total": m(p + "sum")}))
             elif r.template == "FLOW_THROUGH":
-                hit = (c("on_d") > 0) & (c("inc") > 0) & (c("outc") > 0) & \
-                      (c("in") >= F.lit(r.dec_param("min_in"))) & \
-                      (c("out") * 100 >= c("in") * F.lit(r.dec_param("min_out_pct")))
-                structs.append(_metric_struct({"rule_code": code, "hit": hit, "total_in": c("in"),
-                                               "total_out": c("out")}))
+                hit = (f"{p}on_d > 0 AND {p}inc > 0 AND {p}outc > 0 AND {m(p + 'in')} >= {q(r.dec_param('min_in'))} "
+                       f"AND {m(p + 'out')} * 100 >= {m(p + 'in')} * {q(r.dec_param('min_out_pct'))}")
+                structs.append(metric_struct_sql({"rule_code": code, "hit": hit, "total_in": m(p + "in"),
+                                                  "total_out": m(p + "out")}))
             elif r.template == "BASELINE_DEVIATION":
                 n = r.int_param("baseline_days")
-                hit = (c("on_d") > 0) & (c("base_rows") > 0) & \
-                      (c("active") >= r.int_param("min_active_days", 1)) & \
-                      (c("today") >= F.lit(r.dec_param("min_value", 0))) & \
-                      (c("today") * n >= F.lit(r.dec_param("multiplier")) * c("base"))
-                structs.append(_metric_struct({"rule_code": code, "hit": hit, "today": c("today"),
-                                               "base": c("base"), "active_days": c("active")}))
-            elif r.template == "DORMANT_REACTIVATION":
-                hit = (c("cnt") > 0) & (c("sum") >= F.lit(r.dec_param("min_total"))) & (c("recent_rows") == 0)
-                structs.append(_metric_struct({"rule_code": code, "hit": hit, "total": c("sum"),
-                                               "txn_count": c("cnt"), "last_recent": F.col("last_recent")}))
+                hit = (f"{p}on_d > 0 AND {p}base_rows > 0 AND {p}active >= {q(r.int_param('min_active_days', 1))} "
+                       f"AND {m(p + 'today')} >= {q(r.dec_param('min_value', 0))} "
+                       f"AND {m(p + 'today')} * {n} >= {q(r.dec_param('multiplier'))} * {m(p + 'base')}")
+                structs.append(metric_struct_sql({"rule_code": code, "hit": hit, "today": m(p + "today"),
+                                                  "base": m(p + "base"), "active_days": f"{p}active"}))
         return structs
 
     def hits(self, txn: DataFrame) -> DataFrame:
         start = _days(self.day, self.lookback())
-        rows = txn.where((F.col("posting_date") >= _lit_date(start)) & (F.col("posting_date") <= self.d))
-        if not self.needs_all_rows():
-            any_rule = F.lit(False)
-            for pred in self.row_predicates():
-                any_rule = any_rule | pred
-            rows = rows.where(any_rule)
-        days = rows.groupBy("account_id", "posting_date").agg(*self.level1())
-        accounts = days.groupBy("account_id").agg(*self.level2())
-        return (accounts
-                .select("account_id", F.explode(F.array(*self.results())).alias("m"))
-                .where(F.col("m.hit"))
-                .select("account_id", *[F.col("m." + n).alias(n) for n in METRIC_NAMES]))
+        rows = (txn.where(F.expr(f"posting_date >= {q(start)} AND posting_date <= {self.d} "
+                                 f"AND ({self.row_predicate()})"))
+                .select("account_id", "posting_date", "txn_type", "direction", "channel", "amount",
+                        F.expr(f"{money_units_sql()} AS amount_u")))
+        days = rows.groupBy("account_id", "posting_date").agg(*_exprs(self.level1()))
+        accounts = days.groupBy("account_id").agg(*_exprs(self.level2()))
+        return (accounts.select("account_id", F.expr(f"explode(array({', '.join(self.results())})) AS m"))
+                .where("m.hit").select("account_id", *[f"m.{n}" for n in METRIC_NAMES]))
+
+
+def _dormant_hits(txn: DataFrame, rules: Sequence[Rule], day: dt.date, cash: Iterable[str]) -> DataFrame:
+    """DORMANT_REACTIVATION, candidates first: accounts whose filtered total
+    on the as-of day reaches the threshold (a handful) are checked for rows
+    in the quiet period and for their last activity, both lookups reading
+    only those accounts' rows (two columns of the history)."""
+    cash = tuple(cash)
+    d = q(day)
+    measures, structs = [], []
+    for i, r in enumerate(rules):
+        f = filter_sql(r.filter(), cash)
+        measures += [f"count(CASE WHEN {f} THEN 1 END) AS r{i}_cnt", f"sum(CASE WHEN {f} THEN amount END) AS r{i}_sum"]
+        hit = f"r{i}_cnt > 0 AND r{i}_sum >= {q(r.dec_param('min_total'))}"
+        structs.append(metric_struct_sql({"rule_code": q(r.rule_code), "hit": hit, "txn_count": f"r{i}_cnt",
+                                          "total": f"r{i}_sum"}))
+    today = txn.where(F.expr(f"posting_date = {d}")).groupBy("account_id").agg(*_exprs(measures))
+    found = (today.select("account_id", F.expr(f"explode(array({', '.join(structs)})) AS m")).where("m.hit")
+             .select("account_id", *[f"m.{n}" for n in METRIC_NAMES], F.expr(
+                 "CAST(" + case_by_rule({r.rule_code: str(r.int_param("dormant_days")) for r in rules}, "NULL",
+                                        "m.rule_code") + " AS INT) AS _quiet_days")))
+    longest = max(r.int_param("dormant_days") for r in rules)
+    accounts = found.select("account_id").distinct()
+    before = (txn.where(F.expr(f"posting_date < {d}")).select("account_id", "posting_date")
+              .join(accounts, "account_id", "left_semi"))
+    recent = (before.where(F.expr(f"posting_date >= {q(_days(day, longest))}"))
+              .groupBy("account_id").agg(F.expr("max(posting_date) AS _recent")))
+    last = before.groupBy("account_id").agg(F.expr("max(posting_date) AS _last"))
+    names = [n if n != "last_recent" else "_last AS last_recent" for n in METRIC_NAMES]
+    return (found.join(recent, "account_id", "left")
+            .where(F.expr(f"_recent IS NULL OR _recent < date_sub({d}, _quiet_days)"))
+            .join(last, "account_id", "left")
+            .selectExpr("account_id", *names))
 
 
 def _sequence_hits(txn: DataFrame, rules: Sequence[Rule], day: dt.date, cash: Iterable[str]) -> DataFrame:
     """SEQUENCE: 'then' rows on the as-of day preceded, by timestamp, by 'first' rows."""
     cash = tuple(cash)
-    d = _lit_date(day)
-    pd_ = F.col("posting_date")
-    tags = []
+    d = q(day)
+    tags, then_any = [], []
     for r in rules:
-        then_ = filter_column(r.filter("then"), cash) & (pd_ == d)
-        first = filter_column(r.filter("first"), cash) & (pd_ >= _lit_date(_days(day, r.int_param("within_days"))))
-        tags.append(F.when(then_, F.struct(F.lit(r.rule_code).alias("rule_code"), F.lit("then").alias("role"))))
-        tags.append(F.when(first, F.struct(F.lit(r.rule_code).alias("rule_code"), F.lit("first").alias("role"))))
+        then_f = filter_sql(r.filter("then"), cash)
+        first_f = filter_sql(r.filter("first"), cash)
+        then_any.append(then_f)
+        start_r = q(_days(day, r.int_param("within_days")))
+        tags.append(f"CASE WHEN {then_f} AND posting_date = {d} "
+                    f"THEN named_struct('rule_code', {q(r.rule_code)}, 'role', 'then') END")
+        tags.append(f"CASE WHEN {first_f} AND posting_date >= {start_r} "
+                    f"THEN named_struct('rule_code', {q(r.rule_code)}, 'role', 'first') END")
     start = _days(day, max(r.lookback_days() for r in rules))
-    tagged = (txn.where((pd_ >= _lit_date(start)) & (pd_ <= d))
-              .select("account_id", "amount", "txn_ts", F.explode(F.array_compact(F.array(*tags))).alias("tag"))
+    active = txn.where(F.expr(f"posting_date = {d} AND ({' OR '.join(then_any)})")).select("account_id").distinct()
+    tagged = (txn.where(F.expr(f"posting_date >= {q(start)} AND posting_date <= {d}"))
+              .join(active, "account_id", "left_semi")
+              .select("account_id", "amount", "txn_ts",
+                      F.expr(f"explode(array_compact(array({', '.join(tags)}))) AS tag"))
               .select("account_id", "amount", "txn_ts", "tag.rule_code", "tag.role"))
-    then_agg = (tagged.where(F.col("role") == "then")
-                .groupBy("rule_code", "account_id")
-                .agg(F.sum("amount").alias("then_total"), F.max("txn_ts").alias("then_ts")))
-    first_agg = (tagged.where(F.col("role") == "first").alias("f")
-                 .join(then_agg.alias("t"), ["rule_code", "account_id"])
-                 .where(F.col("f.txn_ts") < F.col("t.then_ts"))
-                 .groupBy("rule_code", "account_id")
-                 .agg(F.sum("f.amount").alias("first_total"), F.count(F.lit(1)).alias("first_rows")))
-    joined = then_agg.join(first_agg, ["rule_code", "account_id"])
-    cond = F.lit(False)
-    for r in rules:
-        rule_ok = (F.col("first_total") >= F.lit(r.dec_param("first_min_total", 0))) & \
-                  (F.col("then_total") >= F.lit(r.dec_param("then_min_total", 0))) & \
-                  (F.col("then_total") * 100 >= F.col("first_total") * F.lit(r.dec_param("then_min_pct_of_first", 0)))
-        cond = cond | ((F.col("rule_code") == r.rule_code) & rule_ok)
-    return (joined.where((F.col("first_rows") > 0) & cond)
-            .select("account_id", *[
-                (F.col(n) if n in ("rule_code", "first_total", "then_total") else F.lit(None)).cast(t).alias(n)
-                for n, t in METRIC_FIELDS if n != "hit"]))
+    then_agg = (tagged.where("role = 'then'").groupBy("rule_code", "account_id")
+                .agg(F.expr("sum(amount) AS then_total"), F.expr("max(txn_ts) AS then_ts")))
+    firsts = (tagged.where("role = 'first'")
+              .select("rule_code", "account_id", "amount", F.col("txn_ts").alias("f_ts"))
+              .join(then_agg, ["rule_code", "account_id"])
+              .where("f_ts < then_ts")
+              .groupBy("rule_code", "account_id", "then_total")
+              .agg(F.expr("sum(amount) AS first_total")))
+    conds = {r.rule_code: (f"first_total >= {q(r.dec_param('first_min_total', 0))} "
+                           f"AND then_total >= {q(r.dec_param('then_min_total', 0))} "
+                           f"AND then_total * 100 >= first_total * {q(r.dec_param('then_min_pct_of_first', 0))}")
+             for r in rules}
+    return (firsts.where(F.expr(case_by_rule(conds, "false")))
+            .selectExpr("account_id", *metric_columns_sql({"rule_code": "rule_code", "first_total": "first_total",
+                                                           "then_total": "then_total"})))
 
 
 def new_attribute_rows(txn: DataFrame, rule: Rule, day: dt.date, cash: Iterable[str]) -> DataFrame:
@@ -249,17 +278,18 @@ def new_attribute_rows(txn: DataFrame, rule: Rule, day: dt.date, cash: Iterable[
     not use in the baseline days, for accounts active enough in them."""
     attr = rule.config["attribute"]
     n = rule.int_param("baseline_days")
-    d = _lit_date(day)
-    pd_ = F.col("posting_date")
-    a = F.col(attr)
-    in_base = (pd_ >= _lit_date(_days(day, n))) & (pd_ < d)
-    candidates = (txn.where((pd_ == d) & filter_column(rule.filter(), cash) & a.isNotNull() & (F.trim(a) != ""))
-                  .select("account_id", a.alias("value"), "amount", "transaction_id", "posting_date"))
-    baseline_pairs = (txn.where(in_base & a.isNotNull())
-                      .select("account_id", a.alias("value")).distinct())
-    active = (txn.where(in_base).select("account_id", "posting_date").distinct()
-              .groupBy("account_id").agg(F.count(F.lit(1)).alias("active_days"))
-              .where(F.col("active_days") >= rule.int_param("min_active_days", 1)))
+    d = q(day)
+    in_base = f"posting_date >= {q(_days(day, n))} AND posting_date < {d}"
+    candidates = (txn.where(F.expr(f"posting_date = {d} AND {filter_sql(rule.filter(), tuple(cash))} "
+                                   f"AND {attr} IS NOT NULL AND trim({attr}) <> ''"))
+                  .select("account_id", F.col(attr).alias("value"), "amount", "transaction_id", "posting_date"))
+    who = candidates.select("account_id").distinct()
+    history = txn.where(F.expr(in_base)).join(who, "account_id", "left_semi")
+    baseline_pairs = (history.where(F.col(attr).isNotNull())
+                      .select("account_id", F.col(attr).alias("value")).distinct())
+    active = (history.select("account_id", "posting_date").distinct()
+              .groupBy("account_id").agg(F.expr("count(1) AS active_days"))
+              .where(F.expr(f"active_days >= {q(rule.int_param('min_active_days', 1))}")))
     return (candidates.join(baseline_pairs, ["account_id", "value"], "left_anti")
             .join(active, "account_id", "left_semi")
             .withColumn("rule_code", F.lit(rule.rule_code)))
@@ -267,28 +297,25 @@ def new_attribute_rows(txn: DataFrame, rule: Rule, day: dt.date, cash: Iterable[
 
 def _new_attribute_hits(txn: DataFrame, rule: Rule, day: dt.date, cash: Iterable[str]) -> DataFrame:
     rows = new_attribute_rows(txn, rule, day, cash)
-    per_value = rows.groupBy("account_id", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))
+    per_value = rows.groupBy("account_id", "value").agg(F.expr("count(1) AS n"), F.expr("sum(amount) AS s"))
     per_account = per_value.groupBy("account_id").agg(
-        F.array_sort(F.collect_list("value")).alias("new_values"),
-        F.sum("n").alias("txn_count"), F.sum("s").alias("total"))
-    values = {"rule_code": F.lit(rule.rule_code), "txn_count": F.col("txn_count"),
-              "total": F.col("total"), "new_values": F.col("new_values")}
-    return per_account.select("account_id", *[
-        values.get(n, F.lit(None)).cast(t).alias(n) for n, t in METRIC_FIELDS if n != "hit"])
+        F.expr("array_sort(collect_list(value)) AS new_values"), F.expr("sum(n) AS txn_count"),
+        F.expr("sum(s) AS total"))
+    return per_account.selectExpr("account_id", *metric_columns_sql(
+        {"rule_code": q(rule.rule_code), "txn_count": "txn_count", "total": "total", "new_values": "new_values"}))
 
 
-def _scope_condition(rules: Sequence[Rule], as_of: dt.date) -> Column:
+def scope_sql(rules: Sequence[Rule], as_of_sql: str) -> str:
     """Per-rule account conditions applied after the account join."""
-    cond = F.lit(False)
+    conds = {}
     for r in rules:
-        ok = F.lit(True)
+        parts = ["true"]
         if r.product_types:
-            ok = ok & F.col("product_type").isin(list(r.product_types))
+            parts.append("product_type IN (" + ", ".join(q(p) for p in r.product_types) + ")")
         if r.template == "DORMANT_REACTIVATION":
-            ok = ok & (F.col("open_date") < _lit_date(_days(as_of, r.int_param("dormant_days"))))
-        cond = cond | ((F.col("rule_code") == r.rule_code) & ok)
-    return cond
+            parts.append(f"open_date < date_sub({as_of_sql}, {r.int_param('dormant_days')})")
+        conds[r.rule_code] = " AND ".join(parts)
+    return case_by_rule(conds, "false")
 
 
 def detect(txn: DataFrame, account: DataFrame, rules: Sequence[Rule], as_of: dt.date,
@@ -304,6 +331,9 @@ def detect(txn: DataFrame, account: DataFrame, rules: Sequence[Rule], as_of: dt.
     family = [r for r in rules if r.template in AGG_FAMILY]
     if family:
         parts.append(_AggFamily(family, as_of, cash).hits(txn))
+    dormant = [r for r in rules if r.template == "DORMANT_REACTIVATION"]
+    if dormant:
+        parts.append(_dormant_hits(txn, dormant, as_of, cash))
     seq = [r for r in rules if r.template == "SEQUENCE"]
     if seq:
         parts.append(_sequence_hits(txn, seq, as_of, cash))
@@ -311,40 +341,16 @@ def detect(txn: DataFrame, account: DataFrame, rules: Sequence[Rule], as_of: dt.
         if r.template == "NEW_ATTRIBUTE":
             parts.append(_new_attribute_hits(txn, r, as_of, cash))
     if not parts:
-        schema = T.StructType([T.StructField("account_id", T.StringType())] +
-                              [T.StructField(n, t) for n, t in METRIC_FIELDS if n != "hit"])
+        schema = ", ".join(["account_id STRING"] + [f"{n} {t}" for n, t in METRIC_FIELDS if n != "hit"])
         parts.append(txn.sparkSession.createDataFrame([], schema))
     hits = parts[0]
     for part in parts[1:]:
         hits = hits.unionByName(part)
-    accounts = account.select("account_id", F.col("primary_customer_id").alias("customer_id"),
-                              "product_type", "open_date")
-    scoped = hits.join(accounts, "account_id").where(_scope_condition(rules, as_of)).drop("open_date")
-    dormant = [r for r in family if r.template == "DORMANT_REACTIVATION"]
-    if dormant:
-        scoped = _with_last_activity(txn, scoped, dormant, as_of, _AggFamily(family, as_of, cash).lookback())
-    else:
-        scoped = scoped.withColumn("last_activity", F.col("last_recent").cast("date"))
-    return scoped.drop("last_recent")
-
-
-def _with_last_activity(txn: DataFrame, hits: DataFrame, dormant: Sequence[Rule], as_of: dt.date,
-                        scanned_back: int) -> DataFrame:
-    """last_activity = latest posting day before the as-of day over the whole
-    history.  Days inside the shared scan are already known (last_recent);
-    older days are looked up only for the dormant hits."""
-    codes = [r.rule_code for r in dormant]
-    start = _days(as_of, scanned_back)
-    dormant_accounts = hits.where(F.col("rule_code").isin(codes)).select("account_id").distinct()
-    older = (txn.where(F.col("posting_date") < _lit_date(start))
-             .select("account_id", "posting_date")
-             .join(dormant_accounts, "account_id", "left_semi")
-             .groupBy("account_id").agg(F.max("posting_date").alias("older_last")))
-    return (hits.join(older, "account_id", "left")
-            .withColumn("last_activity",
-                        F.when(F.col("rule_code").isin(codes),
-                               F.coalesce(F.col("last_recent"), F.col("older_last"))))
-            .drop("older_last"))
+    accounts = account.selectExpr("account_id", "primary_customer_id AS customer_id", "product_type", "open_date")
+    names = [n for n in METRIC_NAMES if n not in ("rule_code", "last_recent")]
+    return (hits.join(accounts, "account_id").where(F.expr(scope_sql(rules, q(as_of))))
+            .selectExpr("rule_code", "account_id", "customer_id", "product_type", *names,
+                        "CAST(last_recent AS DATE) AS last_activity"))
 
 
 def evidence_links(txn: DataFrame, hits: DataFrame, rules: Sequence[Rule], as_of: dt.date,
@@ -357,43 +363,43 @@ def evidence_links(txn: DataFrame, hits: DataFrame, rules: Sequence[Rule], as_of
     than ``cap`` rows per task.
     """
     cash = tuple(cash)
-    d = _lit_date(as_of)
-    pd_ = F.col("posting_date")
+    d = q(as_of)
     tags = []
     for r in rules:
         if r.template == "NEW_ATTRIBUTE":
             continue
         if r.template == "AGGREGATE":
-            e = filter_column(r.filter(), cash) & (pd_ >= _lit_date(_days(as_of, r.int_param("window_days") - 1)))
+            e = (f"{filter_sql(r.filter(), cash)} AND "
+                 f"posting_date >= {q(_days(as_of, r.int_param('window_days') - 1))}")
         elif r.template == "FLOW_THROUGH":
-            e = (filter_column(r.filter("in"), cash) | filter_column(r.filter("out"), cash)) & \
-                (pd_ >= _lit_date(_days(as_of, r.int_param("window_days") - 1)))
+            e = (f"({filter_sql(r.filter('in'), cash)} OR {filter_sql(r.filter('out'), cash)}) "
+                 f"AND posting_date >= {q(_days(as_of, r.int_param('window_days') - 1))}")
         elif r.template == "SEQUENCE":
-            e = (filter_column(r.filter("then"), cash) & (pd_ == d)) | \
-                (filter_column(r.filter("first"), cash) & (pd_ >= _lit_date(_days(as_of, r.int_param("within_days")))))
+            e = (f"({filter_sql(r.filter('then'), cash)} AND posting_date = {d}) OR "
+                 f"({filter_sql(r.filter('first'), cash)} AND "
+                 f"posting_date >= {q(_days(as_of, r.int_param('within_days')))})")
         else:
-            e = filter_column(r.filter(), cash) & (pd_ == d)
-        tags.append(F.when(e, F.lit(r.rule_code)))
-    parts = []
+            e = f"{filter_sql(r.filter(), cash)} AND posting_date = {d}"
+        tags.append(f"CASE WHEN {e} THEN {q(r.rule_code)} END")
     keep = ["rule_code", "account_id", "transaction_id", "posting_date"]
+    parts = []
     plain = [r for r in rules if r.template != "NEW_ATTRIBUTE"]
     if plain:
         start = _days(as_of, max(r.lookback_days() for r in plain))
-        parts.append(txn.where((pd_ >= _lit_date(start)) & (pd_ <= d))
+        parts.append(txn.where(F.expr(f"posting_date >= {q(start)} AND posting_date <= {d}"))
                      .select("account_id", "transaction_id", "posting_date",
-                             F.explode(F.array_compact(F.array(*tags))).alias("rule_code"))
+                             F.expr(f"explode(array_compact(array({', '.join(tags)}))) AS rule_code"))
                      .select(*keep))
     for r in rules:
         if r.template == "NEW_ATTRIBUTE":
             parts.append(new_attribute_rows(txn, r, as_of, cash).select(*keep))
     if not parts:
-        schema = T.StructType([T.StructField("rule_code", T.StringType()), T.StructField("account_id", T.StringType()),
-                               T.StructField("transaction_id", T.StringType()), T.StructField("posting_date", T.DateType())])
-        return txn.sparkSession.createDataFrame([], schema)
+        return txn.sparkSession.createDataFrame(
+            [], "rule_code string, account_id string, transaction_id string, posting_date date")
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
     linked = rows.join(hits.select("rule_code", "account_id").distinct(), ["rule_code", "account_id"], "left_semi")
     order = Window.partitionBy("rule_code", "account_id").orderBy("transaction_id", "posting_date")
     return (linked.withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= cap).drop("rank"))
+            .where(f"rank <= {int(cap)}").drop("rank"))

@@ -14,7 +14,7 @@ from vigil.plans.detection_jobs import load_inputs
 from vigil.session import shared_root
 from vigil.sources.tables import Tables
 
-CHUNK_DAYS = 8
+CHUNK_DAYS = 10
 
 
 def month_range(as_of: dt.date) -> tuple[dt.date, dt.date]:
@@ -108,7 +108,7 @@ def party_rollup(spark: SparkSession, data_dir: str, start: dt.date | None = Non
     if start is None or end is None:
         start, end = month_range(inputs.as_of)
     txn = inputs.txn.where(F.col("posting_date") <= F.lit(end))
-    hits = detect_days(txn, inputs.account, inputs.rules, start, end, inputs.cash)
+    hits = detect_days(txn, inputs.account, inputs.rules, start, end, inputs.cash).checkpoint()
     links = evidence_days(txn, hits, inputs.rules, start, end, inputs.cash)
     per_alert = hits.select("as_of", "rule_code", "account_id", "customer_id")
     txns = (links.join(per_alert, ["as_of", "rule_code", "account_id"])

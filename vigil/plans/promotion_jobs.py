@@ -63,9 +63,9 @@ def promote_one(store: Store, tables: Tables, batch_id: str, now: dt.datetime) -
     report = (q.reject_report(violations["CUSTOMER"], "CUSTOMER")
               .unionByName(q.reject_report(violations["ACCOUNT"], "ACCOUNT"))
               .unionByName(q.reject_report(violations["TXN"], "TXN")))
-    report.write.mode("append").parquet(f"{store.root}/reject_report")
-    rejected = spark.read.parquet(f"{store.root}/reject_report").where(F.col("batch_id") == batch_id) \
-        .agg(F.sum("reject_count").alias("n")).first()["n"] or 0
+    report_path = f"{store.root}/reject_report/batch_id={batch_id}"
+    report.drop("batch_id").write.mode("overwrite").parquet(report_path)
+    rejected = spark.read.parquet(report_path).agg(F.sum("reject_count").alias("n")).first()["n"] or 0
     volume = q.volume_check(ledger, staged_txn_counts(staged["stg_txn"])).where(F.col("batch_id") == batch_id).first()
     staged_rows = volume["staged_txn"]
     reason = "EMPTY" if staged_rows == 0 else "REJECTS" if rejected > 0 else \
@@ -81,7 +81,7 @@ def promote_one(store: Store, tables: Tables, batch_id: str, now: dt.datetime) -
         return Outcome(batch_id, business_date, "FAILED", reason)
     txn_cols = [f.name for f in SCHEMAS["mst_txn"].fields if f.name != "created_ts"]
     rows = staged["stg_txn"].select(*txn_cols).withColumn("created_ts", ts)
-    store.write_days(rows, [posting_day])
+    store.write_days(rows, [posting_day], {posting_day: staged_rows})
     store.put_table("mst_account", h.upsert(masters_acc, tables.read("stg_account"), "account_id", batch_id, now))
     store.put_table("mst_customer", h.upsert(masters_cus, tables.read("stg_customer"), "customer_id", batch_id, now))
     same_day_live = (F.col("business_date") == F.lit(business_date)) & F.col("status").isin("PROMOTED", "CLEANED") & \

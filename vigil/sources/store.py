@@ -22,7 +22,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,18 +42,25 @@ class Store:
         self.base_history = base_history
         self.base_tables = dict(base_tables or {})
         self._seq = 0
+        self._entries: list[tuple] | None = None
 
     # manifest --------------------------------------------------------------
-    def _manifest(self) -> DataFrame:
-        path = f"{self.root}/manifest"
-        if not self._exists(path):
-            return self.spark.createDataFrame([], MANIFEST)
-        return self.spark.read.schema(MANIFEST).parquet(path)
+    def _manifest_rows(self) -> list[tuple]:
+        """Manifest entries (a short list: one per committed change).  Read
+        once per store object; this object's own commits are added as they
+        are made."""
+        if self._entries is None:
+            path = f"{self.root}/manifest"
+            rows = self.spark.read.schema(MANIFEST).parquet(path).collect() if self._exists(path) else []
+            self._entries = [tuple(r) for r in rows]
+        return self._entries
 
     def _commit(self, rows: list[tuple]) -> None:
         now = dt.datetime.now()
-        df = self.spark.createDataFrame([(*r, now) for r in rows], MANIFEST)
+        entries = [(*r, now) for r in rows]
+        df = self.spark.createDataFrame(entries, MANIFEST)
         df.coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
+        self._manifest_rows().extend(entries)
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -67,13 +74,13 @@ class Store:
         return dt.datetime.now().strftime("%Y%m%d%H%M%S%f") + f"-{self._seq:06d}-" + uuid.uuid4().hex[:6]
 
     # history ---------------------------------------------------------------
-    def _overrides(self) -> list:
-        """Latest committed change per changed posting day (a short list:
-        one entry per day ever replaced or dropped)."""
-        m = self._manifest().where(F.col("table") == HISTORY)
-        last = Window.partitionBy("posting_date").orderBy(F.col("version").desc())
-        return (m.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1)
-                .select("posting_date", "version", "dropped", "rows").collect())
+    def _overrides(self) -> list[dict]:
+        """Latest committed change per changed posting day."""
+        latest: dict = {}
+        for table, day, version, dropped, rows, _ in self._manifest_rows():
+            if table == HISTORY and (day not in latest or version > latest[day]["version"]):
+                latest[day] = {"posting_date": day, "version": version, "dropped": dropped, "rows": rows}
+        return list(latest.values())
 
     def history(self) -> DataFrame:
         """Rows of all live posting days."""
@@ -97,15 +104,17 @@ class Store:
         """(posting_date, rows) of every live posting day with rows."""
         return self.history().groupBy("posting_date").agg(F.count(F.lit(1)).alias("rows"))
 
-    def write_days(self, rows: DataFrame, days: Iterable[dt.date]) -> str:
+    def write_days(self, rows: DataFrame, days: Iterable[dt.date], counts: dict | None = None) -> str:
         """Replace the listed posting days by ``rows`` in one commit; a
-        listed day without rows becomes an empty live day."""
+        listed day without rows becomes an empty live day.  ``counts`` gives
+        the rows per day when the caller already knows them."""
         version = self.new_version()
         path = f"{self.root}/{HISTORY}/v={version}"
         (rows.repartition("posting_date").sortWithinPartitions("account_id")
          .write.partitionBy("posting_date").parquet(path))
-        counts = {r["posting_date"]: r["n"] for r in
-                  self.spark.read.parquet(path).groupBy("posting_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if counts is None:
+            counts = {r["posting_date"]: r["n"] for r in self.spark.read.parquet(path).groupBy("posting_date")
+                      .agg(F.count(F.lit(1)).alias("n")).collect()}
         entries = [(HISTORY, day, version, False, int(counts.get(day, 0))) for day in sorted(set(days) | set(counts))]
         self._commit(entries)
         return version
@@ -126,8 +135,7 @@ class Store:
 
     def table(self, name: str) -> DataFrame:
         """Latest committed snapshot of a table, else its base."""
-        latest = (self._manifest().where(F.col("table") == name)
-                  .agg(F.max("version").alias("v")).first()["v"])
+        latest = max((e[2] for e in self._manifest_rows() if e[0] == name), default=None)
         if latest is None:
             return self.base_tables[name]
         return self.spark.read.schema(self.base_tables[name].schema).parquet(f"{self.root}/{name}/v={latest}")
