@@ -181,18 +181,18 @@ def confirm(deliveries: DataFrame, alerts: DataFrame, actions: DataFrame, exclud
     candidates = rows.where(~F.col("_error")).select("action_id", "line_no", "delivery_id", "action_ts")
     gone = (candidates.join(excluded.select("delivery_id", "alert_id", "resolved_ts"), "delivery_id")
             .where((F.col("resolved_ts") < F.col("action_ts")) | F.col("action_ts").isNull())
-            .groupBy("action_id", "line_no").agg(F.collect_set("alert_id").alias("gone")))
+            .groupBy("action_id").agg(F.collect_set("alert_id").alias("gone")))
     all_gone = excluded.groupBy("delivery_id").agg(F.collect_set("alert_id").alias("all_gone"))
     empty = F.array().cast("array<bigint>")
-    expected = (candidates.join(ids, "delivery_id", "left").join(gone, ["action_id", "line_no"], "left")
+    expected = (candidates.join(ids, "delivery_id", "left").join(gone, "action_id", "left")
                 .join(all_gone, "delivery_id", "left")
-                .select("action_id", "line_no",
+                .select("action_id",
                         F.array_except(F.coalesce("ids", empty), F.coalesce("gone", empty)).alias("_left"),
                         F.array_except(F.coalesce("ids", empty), F.coalesce("all_gone", empty)).alias("_left_all"))
-                .select("action_id", "line_no",
+                .select("action_id",
                         F.size("_left").alias("exp_count"), ids_checksum(F.col("_left")).alias("exp_checksum"),
                         F.size("_left_all").alias("full_count"), ids_checksum(F.col("_left_all")).alias("full_checksum")))
-    rows = rows.join(expected, ["action_id", "line_no"], "left")
+    rows = rows.join(expected, "action_id", "left")
     got = F.lower(F.col("received_checksum"))
     rows = rows.withColumn("_match", ~F.col("_error") & (F.col("received_count") == F.col("exp_count")) &
                            (got == F.col("exp_checksum")))

@@ -89,7 +89,7 @@ def confirmation_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     results, _ = _confirmed(spark, data_dir)
     lines = r.parse_confirmation_lines(actions).select("action_id", "file_name", "line_no", "delivery_id",
                                                        "received_count", "reference")
-    return (lines.join(results.select("action_id", "line_no", "outcome"), ["action_id", "line_no"], "left")
+    return (lines.join(results.select("action_id", "outcome"), "action_id", "left")
             .select("file_name", "line_no", "delivery_id", "received_count", "reference", "outcome"))
 
 
