@@ -39,6 +39,26 @@ def upsert(master: DataFrame, staged: DataFrame, key: str, batch_id: str, now: d
     return kept.select(*master.columns).unionByName(changed.select(*master.columns))
 
 
+def upsert_batches(master: DataFrame, staged: DataFrame, key: str, batch_order: Sequence[str],
+                   now: dt.datetime) -> DataFrame:
+    """Master after upserting several batches in the given order, as one
+    step: per key the row of the last batch wins (then the largest stg_id),
+    and keeps that batch as its batch_id."""
+    rank = F.lit(None).cast("int")
+    for i, batch_id in enumerate(batch_order):
+        rank = F.when(F.col("batch_id") == batch_id, F.lit(i)).otherwise(rank)
+    rows = staged.where(F.col("batch_id").isin(list(batch_order))).withColumn("_order", F.struct(rank, F.col("stg_id")))
+    latest = latest_per_key(rows, [key], "_order").drop("_order")
+    payload = [c for c in master.columns if c not in (key, "batch_id", "created_ts", "updated_ts")]
+    created = master.select(key, F.col("created_ts").alias("_old_created"))
+    changed = (latest.join(created, key, "left")
+               .select(key, *payload, "batch_id",
+                       F.coalesce(F.col("_old_created"), F.lit(now).cast("timestamp_ntz")).alias("created_ts"),
+                       F.lit(now).cast("timestamp_ntz").alias("updated_ts")))
+    kept = master.join(latest.select(key), key, "left_anti")
+    return kept.select(*master.columns).unionByName(changed.select(*master.columns))
+
+
 def batch_status_fold(ledger: DataFrame) -> DataFrame:
     """Per business date: the live batch and the superseded, failed and
     pending ones.  live_count above one flags a broken ledger."""

@@ -19,7 +19,7 @@ from vigil.operators import history as h
 from vigil.operators import quality as q
 from vigil.plans.clock import report_time
 from vigil.plans.history_jobs import open_store
-from vigil.plans.quality_jobs import known_txn_types, staged_txn_counts, verdicts
+from vigil.plans.quality_jobs import known_txn_types, staged_txn_counts
 from vigil.sources.schemas import SCHEMAS
 from vigil.sources.store import Store
 from vigil.sources.tables import Tables
@@ -41,28 +41,100 @@ def _staged(tables: Tables, batch_id: str) -> dict[str, DataFrame]:
             for name in ("stg_customer", "stg_account", "stg_txn")}
 
 
+def commit_batch(store: Store, tables: Tables, batch_id: str, business_date: dt.date, staged_rows: int,
+                 now: dt.datetime) -> None:
+    """Commit a validated batch: replace its posting day, upsert both masters
+    and make it the live batch of its business date."""
+    posting_day = business_date - dt.timedelta(days=1)
+    ts = F.lit(now).cast("timestamp_ntz")
+    txn_cols = [f.name for f in SCHEMAS["mst_txn"].fields if f.name != "created_ts"]
+    rows = tables.read("stg_txn").where(F.col("batch_id") == batch_id).select(*txn_cols).withColumn("created_ts", ts)
+    store.write_days(rows, [posting_day], {posting_day: staged_rows})
+    store.put_table("mst_account", h.upsert(store.table("mst_account"), tables.read("stg_account"), "account_id",
+                                            batch_id, now))
+    store.put_table("mst_customer", h.upsert(store.table("mst_customer"), tables.read("stg_customer"), "customer_id",
+                                             batch_id, now))
+    ledger = store.table("load_batch")
+    same_day_live = (F.col("business_date") == F.lit(business_date)) & F.col("status").isin("PROMOTED", "CLEANED") & \
+        (F.col("batch_id") != batch_id)
+    me = F.col("batch_id") == batch_id
+    store.put_table("load_batch", ledger
+                    .withColumn("superseded_by", F.when(same_day_live, F.lit(batch_id)).otherwise(F.col("superseded_by")))
+                    .withColumn("promoted_ts", F.when(me, ts).otherwise(F.col("promoted_ts")))
+                    .withColumn("txn_promoted_cnt", F.when(me, F.lit(staged_rows)).otherwise(F.col("txn_promoted_cnt")))
+                    .withColumn("status", F.when(same_day_live, "SUPERSEDED").when(me, "PROMOTED")
+                                .otherwise(F.col("status"))))
+
+
+def commit_batches(store: Store, tables: Tables, batches: list[tuple[str, dt.date, int]], now: dt.datetime) -> None:
+    """Commit several validated batches of different posting days together:
+    one history write for all their days, one upsert per master (the last
+    batch wins per key) and one ledger update."""
+    days = [b - dt.timedelta(days=1) for _, b, _ in batches]
+    if len(set(days)) < len(days):
+        for batch_id, business_date, staged_rows in batches:
+            commit_batch(store, tables, batch_id, business_date, staged_rows, now)
+        return
+    ids = [b for b, _, _ in batches]
+    ts = F.lit(now).cast("timestamp_ntz")
+    txn_cols = [f.name for f in SCHEMAS["mst_txn"].fields if f.name != "created_ts"]
+    rows = tables.read("stg_txn").where(F.col("batch_id").isin(ids)).select(*txn_cols).withColumn("created_ts", ts)
+    store.write_days(rows, days, {d: n for d, (_, _, n) in zip(days, batches)})
+    store.put_table("mst_account", h.upsert_batches(store.table("mst_account"), tables.read("stg_account"),
+                                                    "account_id", ids, now))
+    store.put_table("mst_customer", h.upsert_batches(store.table("mst_customer"), tables.read("stg_customer"),
+                                                     "customer_id", ids, now))
+    by_date = {business_date: batch_id for batch_id, business_date, _ in batches}
+    winner = F.lit(None).cast("string")
+    count = F.lit(None).cast("bigint")
+    for batch_id, business_date, staged_rows in batches:
+        winner = F.when(F.col("business_date") == F.lit(business_date), F.lit(batch_id)).otherwise(winner)
+        count = F.when(F.col("batch_id") == batch_id, F.lit(staged_rows)).otherwise(count)
+    ledger = store.table("load_batch")
+    mine = F.col("batch_id").isin(ids)
+    superseded = F.col("business_date").isin(list(by_date)) & F.col("status").isin("PROMOTED", "CLEANED") & ~mine
+    store.put_table("load_batch", ledger
+                    .withColumn("superseded_by", F.when(superseded, winner).otherwise(F.col("superseded_by")))
+                    .withColumn("promoted_ts", F.when(mine, ts).otherwise(F.col("promoted_ts")))
+                    .withColumn("txn_promoted_cnt", F.when(mine, count).otherwise(F.col("txn_promoted_cnt")))
+                    .withColumn("status", F.when(superseded, "SUPERSEDED").when(mine, "PROMOTED")
+                                .otherwise(F.col("status"))))
+
+
+FAILURE_MESSAGES = {"EMPTY": "Batch has no transactions", "REJECTS": "Batch rejected: {n} rows failed validation",
+                    "VOLUME": "Volume check failed: {s} transactions is below 50% of the 7-day average"}
+
+
+def fail_batches(store: Store, failures: dict[str, str]) -> None:
+    """Mark batches FAILED with their messages; staged rows stay."""
+    if not failures:
+        return
+    message = F.lit(None).cast("string")
+    for batch_id, text in failures.items():
+        message = F.when(F.col("batch_id") == batch_id, F.lit(text)).otherwise(message)
+    failed = F.col("batch_id").isin(list(failures))
+    store.put_table("load_batch", store.table("load_batch")
+                    .withColumn("error_msg", F.when(failed, message).otherwise(F.col("error_msg")))
+                    .withColumn("status", F.when(failed, F.lit("FAILED")).otherwise(F.col("status"))))
+
+
 def promote_one(store: Store, tables: Tables, batch_id: str, now: dt.datetime) -> Outcome:
     """Validate one batch against the store's current state and, when clean,
     commit it.  The reject report and the ledger change are stored either way."""
     spark = store.spark
     ledger = store.table("load_batch")
-    entry = ledger.where(F.col("batch_id") == batch_id).select("business_date").first()
-    business_date = entry["business_date"]
+    business_date = ledger.where(F.col("batch_id") == batch_id).select("business_date").first()["business_date"]
     posting_day = business_date - dt.timedelta(days=1)
     staged = _staged(tables, batch_id)
-    masters_acc, masters_cus = store.table("mst_account"), store.table("mst_customer")
-    history = store.history()
     lookback = [posting_day - dt.timedelta(days=k) for k in range(1, q.DUPLICATE_LOOKBACK_DAYS + 1)]
     days = spark.createDataFrame([(batch_id, posting_day)], "batch_id string, p date")
-    violations = {
-        "CUSTOMER": q.customer_violations(staged["stg_customer"]),
-        "ACCOUNT": q.account_violations(staged["stg_account"], staged["stg_customer"], masters_cus),
-        "TXN": q.txn_violations(staged["stg_txn"], staged["stg_account"], masters_acc, history,
-                                known_txn_types(tables.read("ref_txn_type")), days, lookback),
-    }
-    report = (q.reject_report(violations["CUSTOMER"], "CUSTOMER")
-              .unionByName(q.reject_report(violations["ACCOUNT"], "ACCOUNT"))
-              .unionByName(q.reject_report(violations["TXN"], "TXN")))
+    report = (q.reject_report(q.customer_violations(staged["stg_customer"]), "CUSTOMER")
+              .unionByName(q.reject_report(q.account_violations(staged["stg_account"], staged["stg_customer"],
+                                                                store.table("mst_customer")), "ACCOUNT"))
+              .unionByName(q.reject_report(q.txn_violations(staged["stg_txn"], staged["stg_account"],
+                                                            store.table("mst_account"), store.history(),
+                                                            known_txn_types(tables.read("ref_txn_type")), days,
+                                                            lookback), "TXN")))
     report_path = f"{store.root}/reject_report/batch_id={batch_id}"
     report.drop("batch_id").write.mode("overwrite").parquet(report_path)
     rejected = spark.read.parquet(report_path).agg(F.sum("reject_count").alias("n")).first()["n"] or 0
@@ -70,29 +142,10 @@ def promote_one(store: Store, tables: Tables, batch_id: str, now: dt.datetime) -
     staged_rows = volume["staged_txn"]
     reason = "EMPTY" if staged_rows == 0 else "REJECTS" if rejected > 0 else \
         "VOLUME" if volume["verdict"] == "FAIL" else None
-    ts = F.lit(now).cast("timestamp_ntz")
     if reason is not None:
-        message = {"EMPTY": "Batch has no transactions",
-                   "REJECTS": f"Batch rejected: {rejected} rows failed validation",
-                   "VOLUME": f"Volume check failed: {staged_rows} transactions is below 50% of the 7-day average"}
-        store.put_table("load_batch", ledger.withColumn(
-            "error_msg", F.when(F.col("batch_id") == batch_id, F.lit(message[reason])).otherwise(F.col("error_msg")))
-            .withColumn("status", F.when(F.col("batch_id") == batch_id, F.lit("FAILED")).otherwise(F.col("status"))))
+        fail_batches(store, {batch_id: FAILURE_MESSAGES[reason].format(n=rejected, s=staged_rows)})
         return Outcome(batch_id, business_date, "FAILED", reason)
-    txn_cols = [f.name for f in SCHEMAS["mst_txn"].fields if f.name != "created_ts"]
-    rows = staged["stg_txn"].select(*txn_cols).withColumn("created_ts", ts)
-    store.write_days(rows, [posting_day], {posting_day: staged_rows})
-    store.put_table("mst_account", h.upsert(masters_acc, tables.read("stg_account"), "account_id", batch_id, now))
-    store.put_table("mst_customer", h.upsert(masters_cus, tables.read("stg_customer"), "customer_id", batch_id, now))
-    same_day_live = (F.col("business_date") == F.lit(business_date)) & F.col("status").isin("PROMOTED", "CLEANED") & \
-        (F.col("batch_id") != batch_id)
-    me = F.col("batch_id") == batch_id
-    store.put_table("load_batch", ledger
-                    .withColumn("superseded_by", F.when(same_day_live, F.lit(batch_id)).otherwise(F.col("superseded_by")))
-                    .withColumn("promoted_ts", F.when(me, ts).otherwise(F.col("promoted_ts")))
-                    .withColumn("txn_promoted_cnt", F.when(me, F.lit(staged_rows)).otherwise(F.col("txn_promoted_cnt")))
-                    .withColumn("status", F.when(same_day_live, "SUPERSEDED").when(me, "PROMOTED")
-                                .otherwise(F.col("status"))))
+    commit_batch(store, tables, batch_id, business_date, staged_rows, now)
     return Outcome(batch_id, business_date, "PROMOTED", None)
 
 
@@ -123,35 +176,51 @@ def promote_backlog(spark: SparkSession, data_dir: str, now: dt.datetime | None
 
 def promote_batches(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Per LOADED batch, judged alone against the given tables, and per
-    entity: staged, rejected and promoted rows and the batch status.  Clean
-    batches are then committed to a store in promotion order."""
+    entity: staged, rejected and promoted rows and the batch status.  The
+    reject report is stored for every batch; clean batches are then committed
+    to a store in promotion order and failed ones marked with their reason."""
     now = report_time(spark, now)
     tables = Tables(spark, data_dir)
-    verdict = verdicts(spark, data_dir).select("batch_id", F.col("outcome").alias("status"))
     from vigil.plans import quality_jobs as qj
-    rejects = {"CUSTOMER": qj.customer_violations(tables), "ACCOUNT": qj.account_violations(tables),
-               "TXN": qj.txn_violations(tables)}
+    violations = {"CUSTOMER": qj.customer_violations(tables).checkpoint(),
+                  "ACCOUNT": qj.account_violations(tables).checkpoint(),
+                  "TXN": qj.txn_violations(tables).checkpoint()}
+    rejected = (violations["CUSTOMER"].select("batch_id").unionByName(violations["ACCOUNT"].select("batch_id"))
+                .unionByName(violations["TXN"].select("batch_id"))
+                .groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected_rows")))
+    volume = q.volume_check(tables.read("load_batch"), staged_txn_counts(tables.read("stg_txn")))
+    verdict = q.batch_verdicts(volume, rejected).checkpoint()
     parts = []
     for entity, table, key in ENTITIES:
         staged = tables.read(table).groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("staged_cnt"), F.countDistinct(key).alias("keys"))
-        rej = rejects[entity].groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected_cnt"))
-        rows = (verdict.join(staged, "batch_id", "left").join(rej, "batch_id", "left")
-                .select("batch_id", F.lit(entity).alias("entity"),
-                        F.coalesce("staged_cnt", F.lit(0)).cast("bigint").alias("staged_cnt"),
-                        F.coalesce("rejected_cnt", F.lit(0)).cast("bigint").alias("rejected_cnt"),
-                        F.when(F.col("status") == "FAILED", F.lit(0))
-                        .otherwise(F.coalesce(F.col("staged_cnt") if entity == "TXN" else F.col("keys"), F.lit(0)))
-                        .cast("bigint").alias("promoted_cnt"),
-                        "status"))
-        parts.append(rows)
-    result = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    clean = [r["batch_id"] for r in verdict.where(F.col("status") == "PROMOTED").collect()]
+        rej = violations[entity].groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected_cnt"))
+        parts.append(verdict.join(staged, "batch_id", "left").join(rej, "batch_id", "left")
+                     .select("batch_id", F.lit(entity).alias("entity"),
+                             F.coalesce("staged_cnt", F.lit(0)).cast("bigint").alias("staged_cnt"),
+                             F.coalesce("rejected_cnt", F.lit(0)).cast("bigint").alias("rejected_cnt"),
+                             F.when(F.col("outcome") == "FAILED", F.lit(0))
+                             .otherwise(F.coalesce(F.col("staged_cnt") if entity == "TXN" else F.col("keys"), F.lit(0)))
+                             .cast("bigint").alias("promoted_cnt"),
+                             F.col("outcome").alias("status")))
+    result = parts[0].unionByName(parts[1]).unionByName(parts[2]).checkpoint()
+    store = open_store(spark, data_dir)
+    (q.reject_report(violations["CUSTOMER"], "CUSTOMER").unionByName(q.reject_report(violations["ACCOUNT"], "ACCOUNT"))
+     .unionByName(q.reject_report(violations["TXN"], "TXN"))
+     .write.partitionBy("batch_id").parquet(f"{store.root}/reject_report"))
+    outcomes = {r["batch_id"]: r for r in verdict.join(volume.select("batch_id", "staged_txn"), "batch_id").collect()}
+    failures, clean = {}, []
+    for batch_id, business_date in loaded_batches(tables.read("load_batch")):
+        row = outcomes.get(batch_id)
+        if row is None:
+            continue
+        if row["outcome"] == "PROMOTED":
+            clean.append((batch_id, business_date, row["staged_txn"]))
+        else:
+            failures[batch_id] = FAILURE_MESSAGES[row["reason"]].format(n=row["rejected_rows"], s=row["staged_txn"])
     if clean:
-        store = open_store(spark, data_dir)
-        for batch_id, _ in loaded_batches(tables.read("load_batch")):
-            if batch_id in clean:
-                promote_one(store, tables, batch_id, now)
+        commit_batches(store, tables, clean, now)
+    fail_batches(store, failures)
     return result
 
 
