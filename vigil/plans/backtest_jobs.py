@@ -14,7 +14,7 @@ from vigil.plans.detection_jobs import load_inputs
 from vigil.session import shared_root
 from vigil.sources.tables import Tables
 
-CHUNK_DAYS = 10
+CHUNK_DAYS = 16
 
 
 def month_range(as_of: dt.date) -> tuple[dt.date, dt.date]:
