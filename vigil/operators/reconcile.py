@@ -236,12 +236,19 @@ def confirm(deliveries: DataFrame, alerts: DataFrame, actions: DataFrame, exclud
 
 def reconciliation(deliveries: DataFrame, alerts: DataFrame, actions: DataFrame, now: dt.datetime) -> DataFrame:
     """Per published delivery: expected, acknowledged, pending, rejected and
-    unresolved, excluded, final status and hours unconfirmed."""
+    unresolved, excluded, final status and hours unconfirmed.
+
+    The notices, applied resolutions and delivery states feed several
+    branches; they are small and are checkpointed once, so each branch reads
+    them instead of recomputing them."""
     notices, items = rejection_notices(actions, alerts)
+    notices, items = notices.checkpoint(), items.checkpoint()
     _, applied = resolution_outcomes(actions, notices)
+    applied = applied.checkpoint()
     excluded = exclusions(items, applied)
     _, acked = ack_outcomes(actions, alerts)
     _, state = confirm(deliveries, alerts, actions, excluded)
+    state = state.checkpoint()
     totals = effective_totals(deliveries, alerts, excluded)
     confirmed_now = state.where(F.col("newly_confirmed")).select("delivery_id").withColumn("_c", F.lit(True))
     handed = (alerts.where(F.col("delivery_id").isNotNull()).select("alert_id", "delivery_id", "handed_off_ts")
