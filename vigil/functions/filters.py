@@ -17,7 +17,7 @@ from vigil.functions.sql import in_list, q
 
 
 def cash_types(ref_txn_type: DataFrame) -> tuple[str, ...]:
-    """Transaction types flagged as cash.  The reference table is a short
+    """Transaction types flagged as cash.  The type table is a short
     code list (tens of rows), read once to the driver."""
     rows = ref_txn_type.where(F.col("is_cash") == "Y").select("txn_type").collect()
     return tuple(sorted(r["txn_type"] for r in rows))

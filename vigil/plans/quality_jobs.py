@@ -12,7 +12,7 @@ from vigil.sources.tables import Tables
 
 
 def known_txn_types(ref_txn_type: DataFrame) -> tuple[str, ...]:
-    """Transaction type codes of the reference table (a short code list)."""
+    """Transaction type codes of the type table (a short code list)."""
     return tuple(r["txn_type"] for r in ref_txn_type.select("txn_type").collect())
 
 

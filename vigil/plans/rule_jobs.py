@@ -1,4 +1,4 @@
-"""Jobs over the rule table and the export contract, and the synthetic batch."""
+"""Jobs over the rule table and the export payload schema, and the synthetic batch."""
 
 from __future__ import annotations
 
