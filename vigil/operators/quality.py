@@ -110,12 +110,15 @@ def txn_violations(stg_txn: DataFrame, stg_account: DataFrame, mst_account: Data
         ("TXN-007", blank(F.col("currency"))),
         ("TXN-010", F.col("posting_date").isNotNull() & ~F.col("posting_date").eqNullSafe(F.col("p"))),
     ])
-    known_master = mst_account.select("account_id").distinct().withColumn("_in_master", F.lit(True))
-    known_batch = stg_account.where(F.col("account_id").isNotNull()) \
-        .select("batch_id", "account_id").distinct().withColumn("_in_batch", F.lit(True))
+    # one lookup per account: known in the master, or staged in which batches
+    known = (mst_account.select("account_id", F.lit(True).alias("_m"), F.lit(None).cast("string").alias("_b"))
+             .unionByName(stg_account.where(F.col("account_id").isNotNull())
+                          .select("account_id", F.lit(None).cast("boolean").alias("_m"), F.col("batch_id").alias("_b")))
+             .groupBy("account_id").agg(F.max("_m").alias("_in_master"), F.collect_set("_b").alias("_batches")))
+    # one lookup per (batch, id): repeated inside the batch, or already promoted in the look-back days
     repeated = (stg_txn.where(F.col("transaction_id").isNotNull())
                 .groupBy("batch_id", "transaction_id").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("batch_id", "transaction_id").withColumn("_repeated", F.lit(True)))
+                .where(F.col("_n") > 1).select("batch_id", "transaction_id", F.lit(True).alias("_repeated")))
     history = mst_txn.select("transaction_id", F.col("posting_date").alias("_hist_day"))
     if lookback_days is not None:
         history = history.where(F.col("_hist_day").isin(list(lookback_days)))
@@ -123,12 +126,13 @@ def txn_violations(stg_txn: DataFrame, stg_account: DataFrame, mst_account: Data
         .select("batch_id", "transaction_id", "p").distinct()
     seen = (staged_ids.join(history, "transaction_id")
             .where((F.col("_hist_day") >= F.date_sub("p", DUPLICATE_LOOKBACK_DAYS)) & (F.col("_hist_day") < F.col("p")))
-            .select("batch_id", "transaction_id").distinct().withColumn("_seen", F.lit(True)))
-    flagged = (rows.join(known_master, "account_id", "left")
-               .join(known_batch, ["batch_id", "account_id"], "left")
-               .join(repeated, ["batch_id", "transaction_id"], "left")
-               .join(seen, ["batch_id", "transaction_id"], "left"))
-    orphan = F.col("account_id").isNull() | (F.col("_in_master").isNull() & F.col("_in_batch").isNull())
+            .select("batch_id", "transaction_id", F.lit(True).alias("_seen")))
+    ids = (repeated.unionByName(seen, allowMissingColumns=True)
+           .groupBy("batch_id", "transaction_id").agg(F.max("_repeated").alias("_repeated"), F.max("_seen").alias("_seen")))
+    flagged = rows.join(known, "account_id", "left").join(ids, ["batch_id", "transaction_id"], "left")
+    orphan = F.col("account_id").isNull() | (
+        F.col("_in_master").isNull() &
+        ~F.coalesce(F.array_contains(F.col("_batches"), F.col("batch_id")), F.lit(False)))
     return _explode(flagged, "transaction_id", [
         row_rule,
         F.when(orphan, F.lit("TXN-002")),
