@@ -110,7 +110,9 @@ class Store:
         the rows per day when the caller already knows them."""
         version = self.new_version()
         path = f"{self.root}/{HISTORY}/v={version}"
-        (rows.repartition("posting_date").sortWithinPartitions("account_id")
+        # range partitioning spreads one day over many tasks and gives each
+        # file a disjoint account range (row-group skipping by account)
+        (rows.repartitionByRange("posting_date", "account_id").sortWithinPartitions("posting_date", "account_id")
          .write.partitionBy("posting_date").parquet(path))
         if counts is None:
             counts = {r["posting_date"]: r["n"] for r in self.spark.read.parquet(path).groupBy("posting_date")
