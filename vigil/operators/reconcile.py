@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.checksum import ids_checksum
 from vigil.operators.quality import blank
+from vigil.session import checkpointed
 
 RESOLUTIONS = ("FIXED_REREAD", "HANDLED_MANUALLY")
 REASON_LIMIT = 400
@@ -242,13 +243,13 @@ def reconciliation(deliveries: DataFrame, alerts: DataFrame, actions: DataFrame,
     branches; they are small and are checkpointed once, so each branch reads
     them instead of recomputing them."""
     notices, items = rejection_notices(actions, alerts)
-    notices, items = notices.checkpoint(), items.checkpoint()
+    notices, items = checkpointed(notices), checkpointed(items)
     _, applied = resolution_outcomes(actions, notices)
-    applied = applied.checkpoint()
+    applied = checkpointed(applied)
     excluded = exclusions(items, applied)
     _, acked = ack_outcomes(actions, alerts)
     _, state = confirm(deliveries, alerts, actions, excluded)
-    state = state.checkpoint()
+    state = checkpointed(state)
     totals = effective_totals(deliveries, alerts, excluded)
     confirmed_now = state.where(F.col("newly_confirmed")).select("delivery_id").withColumn("_c", F.lit(True))
     handed = (alerts.where(F.col("delivery_id").isNotNull()).select("alert_id", "delivery_id", "handed_off_ts")

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from vigil.operators.backtest import detect_days, evidence_days
 from vigil.plans.detection_jobs import load_inputs
-from vigil.session import shared_root
+from vigil.session import checkpointed, shared_root
 from vigil.sources.tables import Tables
 
 CHUNK_DAYS = 16
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def month_range(as_of: dt.date) -> tuple[dt.date, dt.date]:
     """From the first day of the as-of day's month to the as-of day."""
     return as_of.replace(day=1), as_of
@@ -46,10 +51,8 @@ def backfill(spark: SparkSession, data_dir: str, start: dt.date | None = None, e
     out = out_dir or f"{shared_root(spark)}/backfill-{_fingerprint(data_dir, start, end, inputs.rules)}"
     progress = f"{out}/_progress"
     done: set[dt.date] = set()
-    try:
+    if _exists(spark, progress):
         done = {r["as_of"] for r in spark.read.parquet(progress).select("as_of").collect()}
-    except Exception:
-        done = set()
     todo = [d for d in _days(start, end) if d not in done]
     for k in range(0, len(todo), CHUNK_DAYS):
         chunk = todo[k:k + CHUNK_DAYS]
@@ -60,10 +63,9 @@ def backfill(spark: SparkSession, data_dir: str, start: dt.date | None = None, e
          .write.mode("append").partitionBy("business_date").parquet(f"{out}/hits"))
         spark.createDataFrame([(d,) for d in chunk], "as_of date").write.mode("append").parquet(progress)
     schema = "rule_code string, account_id string, business_date date"
-    try:
-        stored = spark.read.schema(schema).parquet(f"{out}/hits")
-    except Exception:
+    if not _exists(spark, f"{out}/hits"):
         return spark.createDataFrame([], "business_date date, rule_code string, account_id string")
+    stored = spark.read.schema(schema).parquet(f"{out}/hits")
     lo_b, hi_b = start + dt.timedelta(days=1), end + dt.timedelta(days=1)
     return (stored.where((F.col("business_date") >= F.lit(lo_b)) & (F.col("business_date") <= F.lit(hi_b)))
             .select("business_date", "rule_code", "account_id"))
@@ -108,7 +110,7 @@ def party_rollup(spark: SparkSession, data_dir: str, start: dt.date | None = Non
     if start is None or end is None:
         start, end = month_range(inputs.as_of)
     txn = inputs.txn.where(F.col("posting_date") <= F.lit(end))
-    hits = detect_days(txn, inputs.account, inputs.rules, start, end, inputs.cash).checkpoint()
+    hits = checkpointed(detect_days(txn, inputs.account, inputs.rules, start, end, inputs.cash))
     links = evidence_days(txn, hits, inputs.rules, start, end, inputs.cash)
     per_alert = hits.select("as_of", "rule_code", "account_id", "customer_id")
     txns = (links.join(per_alert, ["as_of", "rule_code", "account_id"])

@@ -23,6 +23,7 @@ from vigil.plans.quality_jobs import known_txn_types, staged_txn_counts
 from vigil.sources.schemas import SCHEMAS
 from vigil.sources.store import Store
 from vigil.sources.tables import Tables
+from vigil.session import checkpointed
 
 ENTITIES = (("CUSTOMER", "stg_customer", "customer_id"), ("ACCOUNT", "stg_account", "account_id"),
             ("TXN", "stg_txn", "transaction_id"))
@@ -182,14 +183,14 @@ def promote_batches(spark: SparkSession, data_dir: str, now: dt.datetime | None
     now = report_time(spark, now)
     tables = Tables(spark, data_dir)
     from vigil.plans import quality_jobs as qj
-    violations = {"CUSTOMER": qj.customer_violations(tables).checkpoint(),
-                  "ACCOUNT": qj.account_violations(tables).checkpoint(),
-                  "TXN": qj.txn_violations(tables).checkpoint()}
+    violations = {"CUSTOMER": checkpointed(qj.customer_violations(tables)),
+                  "ACCOUNT": checkpointed(qj.account_violations(tables)),
+                  "TXN": checkpointed(qj.txn_violations(tables))}
     rejected = (violations["CUSTOMER"].select("batch_id").unionByName(violations["ACCOUNT"].select("batch_id"))
                 .unionByName(violations["TXN"].select("batch_id"))
                 .groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected_rows")))
     volume = q.volume_check(tables.read("load_batch"), staged_txn_counts(tables.read("stg_txn")))
-    verdict = q.batch_verdicts(volume, rejected).checkpoint()
+    verdict = checkpointed(q.batch_verdicts(volume, rejected))
     parts = []
     for entity, table, key in ENTITIES:
         staged = tables.read(table).groupBy("batch_id").agg(
@@ -203,7 +204,7 @@ def promote_batches(spark: SparkSession, data_dir: str, now: dt.datetime | None
                              .otherwise(F.coalesce(F.col("staged_cnt") if entity == "TXN" else F.col("keys"), F.lit(0)))
                              .cast("bigint").alias("promoted_cnt"),
                              F.col("outcome").alias("status")))
-    result = parts[0].unionByName(parts[1]).unionByName(parts[2]).checkpoint()
+    result = checkpointed(parts[0].unionByName(parts[1]).unionByName(parts[2]))
     store = open_store(spark, data_dir)
     (q.reject_report(violations["CUSTOMER"], "CUSTOMER").unionByName(q.reject_report(violations["ACCOUNT"], "ACCOUNT"))
      .unionByName(q.reject_report(violations["TXN"], "TXN"))

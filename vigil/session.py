@@ -73,3 +73,10 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(folder, "vigil"), "zip", os.path.dirname(package_dir), "vigil")
     spark.sparkContext.addPyFile(archive)
     spark.conf.set("spark.vigil.shipped", "true")
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared folder, resolving that folder
+    first so the call also works in a local session that has none set."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
