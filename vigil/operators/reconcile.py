@@ -235,21 +235,33 @@ def confirm(deliveries: DataFrame, alerts: DataFrame, actions: DataFrame, exclud
     return results.drop("_pos", "_confirm_pos"), state
 
 
-def reconciliation(deliveries: DataFrame, alerts: DataFrame, actions: DataFrame, now: dt.datetime) -> DataFrame:
+def fold_pieces(deliveries: DataFrame, alerts: DataFrame, actions: DataFrame) -> dict:
+    """The folds reconciliation builds on, each computed once and
+    checkpointed: notices and their items, applied resolutions with all
+    resolution outcomes, acknowledgement outcomes, and confirmation outcomes
+    with the resulting delivery states."""
+    notices, items = rejection_notices(actions, alerts)
+    notices, items = checkpointed(notices), checkpointed(items)
+    resolved, applied = resolution_outcomes(actions, notices)
+    resolved, applied = checkpointed(resolved), checkpointed(applied)
+    per_ack, acked = ack_outcomes(actions, alerts)
+    confirmed, state = confirm(deliveries, alerts, actions, exclusions(items, applied))
+    confirmed, state = checkpointed(confirmed), checkpointed(state)
+    return {"notices": notices, "items": items, "resolved": resolved, "applied": applied, "per_ack": per_ack,
+            "acked": acked, "confirmed": confirmed, "state": state}
+
+
+def reconciliation(deliveries: DataFrame, alerts: DataFrame, actions: DataFrame, now: dt.datetime,
+                   pieces: dict | None = None) -> DataFrame:
     """Per published delivery: expected, acknowledged, pending, rejected and
     unresolved, excluded, final status and hours unconfirmed.
 
     The notices, applied resolutions and delivery states feed several
     branches; they are small and are checkpointed once, so each branch reads
     them instead of recomputing them."""
-    notices, items = rejection_notices(actions, alerts)
-    notices, items = checkpointed(notices), checkpointed(items)
-    _, applied = resolution_outcomes(actions, notices)
-    applied = checkpointed(applied)
+    pieces = pieces if pieces is not None else fold_pieces(deliveries, alerts, actions)
+    notices, items, applied, acked, state = (pieces[k] for k in ("notices", "items", "applied", "acked", "state"))
     excluded = exclusions(items, applied)
-    _, acked = ack_outcomes(actions, alerts)
-    _, state = confirm(deliveries, alerts, actions, excluded)
-    state = checkpointed(state)
     totals = effective_totals(deliveries, alerts, excluded)
     confirmed_now = state.where(F.col("newly_confirmed")).select("delivery_id").withColumn("_c", F.lit(True))
     handed = (alerts.where(F.col("delivery_id").isNotNull()).select("alert_id", "delivery_id", "handed_off_ts")

@@ -120,15 +120,12 @@ def consumer_action_fold(spark: SparkSession, data_dir: str, now: dt.datetime |
         micro.dropDuplicates(["action_id"]).join(seen, "action_id", "left_anti").write.mode("append").parquet(log_path)
         actions = spark.read.schema(schema).parquet(log_path)
         alerts, deliveries = tables.read("alert"), tables.read("alert_delivery")
-        made, items = r.rejection_notices(actions, alerts)
-        resolved, applied = r.resolution_outcomes(actions, made)
-        acks, _ = r.ack_outcomes(actions, alerts)
-        confirmed, _ = r.confirm(deliveries, alerts, actions, r.exclusions(items, applied))
-        acks.write.mode("overwrite").parquet(f"{work}/outcomes/ack")
-        resolved.write.mode("overwrite").parquet(f"{work}/outcomes/resolve")
-        confirmed.select("action_id", "line_no", "delivery_id", "outcome").write.mode("overwrite") \
+        pieces = r.fold_pieces(deliveries, alerts, actions)
+        pieces["per_ack"].write.mode("overwrite").parquet(f"{work}/outcomes/ack")
+        pieces["resolved"].write.mode("overwrite").parquet(f"{work}/outcomes/resolve")
+        pieces["confirmed"].select("action_id", "line_no", "delivery_id", "outcome").write.mode("overwrite") \
             .parquet(f"{work}/outcomes/confirm")
-        r.reconciliation(deliveries, alerts, actions, now).write.mode("overwrite").parquet(f"{work}/state")
+        r.reconciliation(deliveries, alerts, actions, now, pieces).write.mode("overwrite").parquet(f"{work}/state")
 
     _run(tables.stream("consumer_action"), handle, f"{work}/checkpoint")
     state_schema = T.StructType([
