@@ -236,17 +236,17 @@ def confirm(deliveries: DataFrame, alerts: DataFrame, actions: DataFrame, exclud
 
 
 def fold_pieces(deliveries: DataFrame, alerts: DataFrame, actions: DataFrame) -> dict:
-    """The folds reconciliation builds on, each computed once and
-    checkpointed: notices and their items, applied resolutions with all
-    resolution outcomes, acknowledgement outcomes, and confirmation outcomes
-    with the resulting delivery states."""
+    """The folds reconciliation builds on: notices and their items, applied
+    resolutions with all resolution outcomes, acknowledgement outcomes, and
+    confirmation outcomes with the resulting delivery states.  The pieces
+    read by several branches are checkpointed once."""
     notices, items = rejection_notices(actions, alerts)
     notices, items = checkpointed(notices), checkpointed(items)
     resolved, applied = resolution_outcomes(actions, notices)
-    resolved, applied = checkpointed(resolved), checkpointed(applied)
+    applied = checkpointed(applied)
     per_ack, acked = ack_outcomes(actions, alerts)
     confirmed, state = confirm(deliveries, alerts, actions, exclusions(items, applied))
-    confirmed, state = checkpointed(confirmed), checkpointed(state)
+    state = checkpointed(state)
     return {"notices": notices, "items": items, "resolved": resolved, "applied": applied, "per_ack": per_ack,
             "acked": acked, "confirmed": confirmed, "state": state}
 
