@@ -137,7 +137,7 @@ def promote_one(store: Store, tables: Tables, batch_id: str, now: dt.datetime) -
                                                             known_txn_types(tables.read("ref_txn_type")), days,
                                                             lookback), "TXN")))
     report_path = f"{store.root}/reject_report/batch_id={batch_id}"
-    report.drop("batch_id").write.mode("overwrite").parquet(report_path)
+    report.drop("batch_id").write.parquet(report_path)
     rejected = spark.read.parquet(report_path).agg(F.sum("reject_count").alias("n")).first()["n"] or 0
     volume = q.volume_check(ledger, staged_txn_counts(staged["stg_txn"])).where(F.col("batch_id") == batch_id).first()
     staged_rows = volume["staged_txn"]

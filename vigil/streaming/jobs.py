@@ -4,6 +4,7 @@ consumer action fold."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,20 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete version folder (``v=<epoch>-<tag>`` with a
+    success marker) under ``folder``; state is written once per micro-batch
+    and never overwritten."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+    done = [n for n in names if n.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}/_SUCCESS"))]
+    return f"{folder}/{max(done)}" if done else None
+
+
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -121,11 +136,12 @@ def consumer_action_fold(spark: SparkSession, data_dir: str, now: dt.datetime |
         actions = spark.read.schema(schema).parquet(log_path)
         alerts, deliveries = tables.read("alert"), tables.read("alert_delivery")
         pieces = r.fold_pieces(deliveries, alerts, actions)
-        pieces["per_ack"].write.mode("overwrite").parquet(f"{work}/outcomes/ack")
-        pieces["resolved"].write.mode("overwrite").parquet(f"{work}/outcomes/resolve")
-        pieces["confirmed"].select("action_id", "line_no", "delivery_id", "outcome").write.mode("overwrite") \
-            .parquet(f"{work}/outcomes/confirm")
-        r.reconciliation(deliveries, alerts, actions, now, pieces).write.mode("overwrite").parquet(f"{work}/state")
+        tag = f"v={epoch:012d}-{uuid.uuid4().hex[:8]}"
+        pieces["per_ack"].write.parquet(f"{work}/outcomes/ack/{tag}")
+        pieces["resolved"].write.parquet(f"{work}/outcomes/resolve/{tag}")
+        pieces["confirmed"].select("action_id", "line_no", "delivery_id", "outcome") \
+            .write.parquet(f"{work}/outcomes/confirm/{tag}")
+        r.reconciliation(deliveries, alerts, actions, now, pieces).write.parquet(f"{work}/state/{tag}")
 
     _run(tables.stream("consumer_action"), handle, f"{work}/checkpoint")
     state_schema = T.StructType([
@@ -133,7 +149,8 @@ def consumer_action_fold(spark: SparkSession, data_dir: str, now: dt.datetime |
         T.StructField("acknowledged", T.LongType()), T.StructField("pending", T.LongType()),
         T.StructField("rejected_unresolved", T.LongType()), T.StructField("excluded_count", T.LongType()),
         T.StructField("status", T.StringType()), T.StructField("hours_unconfirmed", T.DecimalType(10, 1))])
-    if not _exists(spark, f"{work}/state"):
+    latest = _latest_version(spark, f"{work}/state")
+    if latest is None:
         return r.reconciliation(tables.read("alert_delivery"), tables.read("alert"),
                                 spark.createDataFrame([], schema), now)
-    return spark.read.schema(state_schema).parquet(f"{work}/state")
+    return spark.read.schema(state_schema).parquet(latest)
