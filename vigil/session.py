@@ -52,11 +52,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A folder under the shared root that no other run uses."""
-    path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A folder under the shared root that no other run uses; whoever writes
+    there first creates it."""
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -69,7 +67,7 @@ def ship_package(spark: SparkSession) -> None:
     import vigil
 
     package_dir = os.path.dirname(os.path.abspath(vigil.__file__))
-    folder = new_work_dir(spark, "package").replace("file:", "", 1)
+    folder = tempfile.mkdtemp(prefix="vigil-")  # read by the driver alone, which hands the archive to the executors
     archive = shutil.make_archive(os.path.join(folder, "vigil"), "zip", os.path.dirname(package_dir), "vigil")
     spark.sparkContext.addPyFile(archive)
     spark.conf.set("spark.vigil.shipped", "true")
