@@ -290,7 +290,7 @@ def test_quality_counts(texts):
 
 def test_documents_of_boilerplate_are_rejected_per_host(spark):
     menu = "Home and news and sport and weather and travel and food and more of all that we have here"
-    rows = [(i, f"{menu} to read\nOwn words {i}", "busy") for i in range(25)] + [(100, f"{menu} to read\nOwn words", "calm")]
+    rows = [(i, f"{menu} to read\nNo {i}", "busy") for i in range(25)] + [(100, f"{menu} to read\nNo", "calm")]
     got = {r["doc_id"]: r["kept"] for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert [i for i, kept in got.items() if kept] == [100]
 

@@ -64,10 +64,11 @@ def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
         hits = found if hits is None else hits.union(found)
     spans = hits.groupBy("key").agg(F.collect_set("span").alias("spans"))
     checked = F.filter("spans", lambda s: F.slice("words", s["at"] + 1, s["length"]) == s["window"])
+    none = F.array().cast(spans.schema["spans"].dataType)
     covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["at"], s["at"] + s["length"] - 1))))
-    return (rows.join(spans, "key", "left")
-            .select("row", "spans", words_of(F.col("text")).alias("words"))
-            .select("row", F.size("words").alias("n_words"), F.coalesce(checked, F.array().cast(hits.select(F.array("span")).dtypes[0][1])).alias("spans"))
+    return (rows.select("row", "key").join(spans, "key", "left")
+            .select("row", "spans", words_of(F.coalesce(F.col("row")[text], F.lit(""))).alias("words"))
+            .select("row", F.size("words").alias("n_words"), F.coalesce(checked, none).alias("spans"))
             .select("row", "n_words", covered.alias("hit"), F.array_distinct(F.flatten(F.col("spans")["items"])).alias("items")))
 
 

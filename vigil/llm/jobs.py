@@ -44,7 +44,7 @@ def vocabulary() -> str:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return drop_repeated_lines(table(spark, folder, "documents")).select(
-        "row.doc_id", "n_lines", "n_removed", F.col("kept_text").alias("text"))
+        "row.doc_id", "n_removed", F.col("kept_text").alias("text"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,24 +20,27 @@ from vigil.llm.rows import keyed, let
 from vigil.session import checkpointed
 
 #: Cuts after a line break or after a sentence; the pieces joined are the text.
-LINE_END = r"(?<=\n|[.!?] )"
+LINE_END = r"(?<=[\n ])(?<=\n|[.!?] )"
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, LINE_END)
 
 
-def _run(hashes: Column, words: Column, at: Column, step: int, min_words: int, max_lines: int) -> Column:
-    """Hash, first line and size of the shortest run with ``min_words`` words
-    that starts (step 1) or ends (step -1) at a line; null if ``max_lines``
-    lines or the text don't hold that many."""
-    total, size = F.lit(0), None
+def _span(words: Column, at: Column, step: int, min_words: int, max_lines: int) -> Column:
+    """The shortest run with ``min_words`` words that starts (step 1) or ends
+    (step -1) at a line, as first line * 64 + number of lines; null if
+    ``max_lines`` lines or the text don't hold that many."""
+    total, span = F.lit(0), None
     for n in range(1, max_lines + 1):
         total = total + F.coalesce(F.get(words, at + step * (n - 1)), F.lit(0))
-        size = F.when(total >= min_words, n) if size is None else size.when(total >= min_words, n)
-    return let(size, lambda n: let(at if step > 0 else at - n + 1, lambda first: F.when(n.isNotNull(), F.struct(
-        F.xxhash64(F.slice(hashes, F.coalesce(first, F.lit(0)) + 1, F.coalesce(n, F.lit(1)))).alias("run"),
-        first.alias("at"), n.alias("size")))))
+        found = (at if step > 0 else at - (n - 1)) * 64 + n
+        span = F.when(total >= min_words, found) if span is None else span.when(total >= min_words, found)
+    return span
+
+
+def _run_hash(hashes: Column, span: Column) -> Column:
+    return F.xxhash64(F.slice(hashes, F.shiftright(span, 6) + 1, span.bitwiseAND(63)))
 
 
 def line_prints(docs: DataFrame, min_words: int, max_lines: int, window: int) -> DataFrame:
@@ -46,40 +49,47 @@ def line_prints(docs: DataFrame, min_words: int, max_lines: int, window: int) ->
     trimmed = F.transform(_lines(F.col("text")), lambda x: F.lower(F.btrim(x, F.lit(" \t\r\n"))))
     lines = docs.select("doc", "key", trimmed.alias("lines")).select(
         "doc", "key", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
-        F.transform("lines", lambda x: F.when(x == "", 0).otherwise(F.size(F.split(x, " ")))).alias("words"))
-    runs = F.transform("hashes", lambda _, i: _run(F.col("hashes"), F.col("words"), i, 1, min_words, max_lines)["run"])
-    return lines.select("doc", "key", "hashes", "words", let(runs, lambda r: F.array_distinct(F.filter(F.transform(
-        r, lambda _, i: let(F.slice(r, i + 1, window), lambda near: let(F.array_min(near), lambda least: F.struct(
-            (i + F.array_position(near, least).cast("int") - 1).alias("at"), least.alias("run"))))),
-        lambda x: x["run"].isNotNull()))).alias("prints"))
+        F.transform("lines", lambda x: F.when(x == "", 0).otherwise(
+            F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1)).alias("words"))
+    spans = F.transform("words", lambda _, i: _span(F.col("words"), i, 1, min_words, max_lines))
+    runs = F.transform(spans, lambda x: F.when(x.isNotNull(), _run_hash(F.col("hashes"), F.coalesce(x, F.lit(1)))))
+
+    def minima(r: Column) -> Column:
+        def place(_, i: Column) -> Column:
+            near = F.slice(r, i + 1, window)
+            return i + F.array_position(near, F.array_min(near)).cast("int") - 1
+        return F.transform(F.array_distinct(F.filter(F.transform(r, place), lambda at: at.isNotNull())),
+                           lambda at: F.struct(at.alias("at"), F.get(r, at).alias("run")))
+    return lines.select("doc", "key", "hashes", "words", let(runs, minima).alias("prints"))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 20, max_lines: int = 12, window: int = 2) -> DataFrame:
     """``key``, ``gone``: the positions of the lines to delete from that text."""
     lines = checkpointed(line_prints(docs, min_words, max_lines, window))
     prints = lines.select("key", F.explode("prints").alias("print")).select("key", "print.at", "print.run")
-    shared = prints.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").select("run")
+    # Written tables on the smaller side let Spark split the tasks of very common runs.
+    shared = checkpointed(prints.groupBy("run").agg(F.count("*").alias("n")).filter("n > 1").select("run"))
     seeds = prints.join(shared, "run").groupBy("key").agg(F.collect_set("at").alias("seeds"))
-    # A run belongs to the next fingerprint if it is further away than this.
-    reach = window + max_lines - 1
     around = F.array_distinct(F.flatten(F.transform(F.col("seeds"), lambda at: F.sequence(
-        F.greatest(at - (window - 1), F.lit(0)), F.least(at + reach, F.size("hashes") - 1)))))
-    both = F.flatten(F.transform("around", lambda at: F.array(*[
-        _run(F.col("hashes"), F.col("words"), at, step, min_words, max_lines) for step in (1, -1)])))
-    runs = (lines.join(seeds, "key").select("doc", "key", "hashes", "words", around.alias("around"))
-            .select("doc", "key", F.explode(F.array_distinct(both)).alias("run")).filter("run IS NOT NULL")
-            .select("doc", "key", "run.*"))
-    first = runs.groupBy("run").agg(F.min(F.struct("doc", "key", "at")).alias("first"), F.count("*").alias("n"))
-    later = runs.join(first.filter("n > 1"), "run").filter(F.struct("doc", "key", "at") != F.col("first"))
-    return (later.groupBy("key").agg(F.collect_set(F.struct("at", "size")).alias("cuts"))
-            .select("key", F.array_distinct(F.flatten(F.transform("cuts", lambda cut: F.sequence(
-                cut["at"], cut["at"] + cut["size"] - 1)))).alias("gone")))
+        F.greatest(at - (window - 1), F.lit(0)), F.least(at + (window + max_lines - 1), F.size("hashes") - 1)))))
+    spans = F.array_distinct(F.flatten(F.transform("around", lambda at: F.array(*[
+        _span(F.col("words"), at, step, min_words, max_lines) for step in (1, -1)]))))
+    runs = checkpointed(
+        lines.join(seeds, "key").select("doc", "key", "hashes", "words", around.alias("around"))
+        .select("doc", "key", F.explode(F.transform(F.filter(spans, lambda x: x.isNotNull()), lambda x: F.struct(
+            _run_hash(F.col("hashes"), x).alias("run"), x.alias("span")))).alias("at")).select("doc", "key", "at.*"))
+    first = checkpointed(runs.groupBy("run").agg(F.min(F.struct("doc", "key", "span")).alias("first"), F.count("*").alias("n"))
+                         .filter("n > 1").select("run", "first"))
+    later = runs.join(first, "run").filter(F.struct("doc", "key", "span") != F.col("first"))
+    return (later.groupBy("key").agg(F.collect_set("span").alias("cuts"))
+            .select("key", F.array_distinct(F.flatten(F.transform("cuts", lambda x: F.sequence(
+                F.shiftright(x, 6), F.shiftright(x, 6) + x.bitwiseAND(63) - 1)))).alias("gone")))
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 20,
                         max_lines: int = 12, window: int = 2) -> DataFrame:
-    """``row`` (the document as it came), ``kept_text``, ``n_lines`` and
-    ``n_removed`` for every row of ``docs``.
+    """``row`` (the document as it came), ``kept_text`` and ``n_removed`` (lines
+    deleted) for every row of ``docs``.
 
     A null text counts as empty and stays null; a text shorter than
     ``min_words`` words stays whole; of equal passages the one with the
@@ -87,10 +97,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     rows = keyed(docs, doc_id, text)
     cuts = repeated_runs(rows, min_words, max_lines, window)
-    joined = rows.join(cuts, "key", "left")
-    kept = let(_lines(F.col("text")), lambda lines: let(
+    kept = let(_lines(F.col("row")[text]), lambda lines: let(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone")),
         lambda left: F.array_join(F.transform(left, lambda i: F.get(lines, i)), "")))
-    return joined.select("row", F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(kept).alias("kept_text"),
-                         F.size(_lines(F.col("text"))).alias("n_lines"),
-                         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
+    return rows.select("row", "key").join(cuts, "key", "left").select(
+        "row", F.when(F.col("gone").isNull(), F.col("row")[text]).otherwise(kept).alias("kept_text"),
+        F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
