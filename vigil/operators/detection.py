@@ -40,7 +40,6 @@ from vigil.functions.sql import case_by_rule, q
 
 TOTAL = T.DecimalType(29, 4)
 AGG_FAMILY = ("AGGREGATE", "FLOW_THROUGH", "BASELINE_DEVIATION")
-UNITS = 10000
 
 # Uniform result of every template, before the account join.
 METRIC_FIELDS: tuple[tuple[str, str], ...] = (
@@ -81,15 +80,9 @@ def metric_columns_sql(values: dict[str, str]) -> list[str]:
     return [f"CAST({values.get(n, 'NULL')} AS {t}) AS {n}" for n, t in METRIC_FIELDS if n != "hit"]
 
 
-def money_units_sql(amount: str = "amount") -> str:
-    """Amount as an exact count of 1/10,000 units: long sums stay exact and
-    run in generated code, where decimal(29,4) sums would use BigDecimal."""
-    return f"CAST({amount} * {UNITS} AS BIGINT)"
-
-
-def units_to_money_sql(col: str) -> str:
-    """Back from units to decimal(29,4), exactly."""
-    return f"CAST(CAST({col} AS DECIMAL(38,0)) / {UNITS} AS DECIMAL(29,4))"
+def money_sql(col: str) -> str:
+    """A sum of sums of money, or a count in its place, as decimal(29,4)."""
+    return f"CAST({col} AS DECIMAL(29,4))"
 
 
 def _exprs(texts: Iterable[str]) -> list:
@@ -121,7 +114,7 @@ class _AggFamily:
         return " OR ".join(preds)
 
     def level1(self) -> list[str]:
-        """Per (account, posting day) measures, on amounts in long units."""
+        """Per (account, posting day) measures."""
         out = []
         for i, r in enumerate(self.rules):
             p = f"r{i}_"
@@ -129,14 +122,14 @@ class _AggFamily:
                 back = r.int_param("window_days") - 1 if r.template == "AGGREGATE" else r.int_param("baseline_days")
                 f = f"{self._f(r)} AND posting_date >= {q(_days(self.day, back))}"
                 out += [f"count(CASE WHEN {f} THEN 1 END) AS {p}cnt",
-                        f"sum(CASE WHEN {f} THEN amount_u END) AS {p}sum"]
+                        f"sum(CASE WHEN {f} THEN amount END) AS {p}sum"]
             elif r.template == "FLOW_THROUGH":
                 win = f"posting_date >= {q(_days(self.day, r.int_param('window_days') - 1))}"
                 fin, fout = f"{self._f(r, 'in')} AND {win}", f"{self._f(r, 'out')} AND {win}"
                 out += [f"count(CASE WHEN {fin} THEN 1 END) AS {p}inc",
-                        f"sum(CASE WHEN {fin} THEN amount_u END) AS {p}in",
+                        f"sum(CASE WHEN {fin} THEN amount END) AS {p}in",
                         f"count(CASE WHEN {fout} THEN 1 END) AS {p}outc",
-                        f"sum(CASE WHEN {fout} THEN amount_u END) AS {p}out"]
+                        f"sum(CASE WHEN {fout} THEN amount END) AS {p}out"]
         return out
 
     def level2(self) -> list[str]:
@@ -155,8 +148,7 @@ class _AggFamily:
             elif r.template == "BASELINE_DEVIATION":
                 in_base = (f"posting_date < {self.d} AND "
                            f"posting_date >= {q(_days(self.day, r.int_param('baseline_days')))}")
-                # a COUNT metric is carried in the same 1/10,000 units as money
-                metric = f"{p}cnt * {UNITS}" if r.config.get("metric", "SUM") == "COUNT" else f"{p}sum"
+                metric = f"{p}cnt" if r.config.get("metric", "SUM") == "COUNT" else f"{p}sum"
                 out += [f"coalesce(sum(CASE WHEN {on_d} THEN {p}cnt END), 0) AS {p}on_d",
                         f"sum(CASE WHEN {on_d} THEN {metric} END) AS {p}today",
                         f"sum(CASE WHEN {in_base} THEN {metric} END) AS {p}base",
@@ -167,7 +159,7 @@ class _AggFamily:
     def results(self) -> list[str]:
         """One metric struct per rule, from the per-account columns."""
         structs = []
-        m = units_to_money_sql
+        m = money_sql
         for i, r in enumerate(self.rules):
             p = f"r{i}_"
             code = q(r.rule_code)
@@ -194,8 +186,7 @@ class _AggFamily:
         start = _days(self.day, self.lookback())
         rows = (txn.where(F.expr(f"posting_date >= {q(start)} AND posting_date <= {self.d} "
                                  f"AND ({self.row_predicate()})"))
-                .select("account_id", "posting_date", "txn_type", "direction", "channel", "amount",
-                        F.expr(f"{money_units_sql()} AS amount_u")))
+                .select("account_id", "posting_date", "txn_type", "direction", "channel", "amount"))
         days = rows.groupBy("account_id", "posting_date").agg(*_exprs(self.level1()))
         accounts = days.groupBy("account_id").agg(*_exprs(self.level2()))
         return (accounts.select("account_id", F.expr(f"explode(array({', '.join(self.results())})) AS m"))

@@ -18,6 +18,7 @@ STUCK_MINUTES = 120
 CONFIRM_HOURS = 12
 REJECTION_HOURS = 24
 BACKLOG_HOURS = 24
+RULE_DAYS = 2
 
 
 def _ts(value: dt.datetime):
@@ -29,9 +30,44 @@ def _finding(df: DataFrame, check: str, subject, severity, message) -> DataFrame
                      severity.alias("severity"), message.cast("string").alias("message"))
 
 
+def failed_rules(runs: DataFrame) -> DataFrame:
+    """FAILED rule runs that no later run of the same rule and date made good."""
+    good = runs.where(F.col("status") == "SUCCESS").groupBy("rule_code", "business_date").agg(F.max("run_id").alias("_good"))
+    return (runs.where(F.col("status") == "FAILED").join(good, ["rule_code", "business_date"], "left")
+            .where(F.col("_good").isNull() | (F.col("_good") < F.col("run_id"))).drop("_good"))
+
+
+def last_steps(runs: DataFrame) -> DataFrame:
+    """Status of the last run of each nightly step per business date, and
+    whether the night is complete."""
+    def last(step: str):
+        return F.max_by("status", F.when(F.col("step") == step, F.col("run_id"))).alias(step.lower()[:7])
+
+    steps = runs.groupBy("business_date").agg(last("PROMOTE"), last("DETECT"), last("RETAIN"))
+    done = F.col("promote").isin("SUCCESS", "SKIPPED") & (F.col("detect") == "SUCCESS")
+    return steps.withColumn("completed", F.coalesce(done, F.lit(False)))
+
+
+def night_status(ledger: DataFrame, nights: DataFrame, runs: DataFrame, deliveries: DataFrame, today: dt.date,
+                 days: int = 45) -> DataFrame:
+    """One row per business date of the last ``days`` days in the batch ledger:
+    its nightly steps, the rules still failed and the latest delivery's status."""
+    dates = ledger.where((F.col("business_date") >= F.lit(today - dt.timedelta(days=days)))
+                         & (F.col("business_date") <= F.lit(today))).select("business_date").distinct()
+    failed = failed_rules(runs).groupBy("business_date").agg(F.array_sort(F.collect_set("rule_code")).alias("failed_rules"))
+    latest = deliveries.groupBy("business_date").agg(
+        F.max_by("status", F.struct("revision", "delivery_id")).alias("delivery_status"))
+    return (dates.join(last_steps(nights), "business_date", "left").join(failed, "business_date", "left")
+            .join(latest, "business_date", "left")
+            .select("business_date", "promote", "detect", "retain", F.coalesce("completed", F.lit(False)).alias("completed"),
+                    F.coalesce("failed_rules", F.array().cast("array<string>")).alias("failed_rules"), "delivery_status"))
+
+
 def health_findings(ledger: DataFrame, alerts: DataFrame, deliveries: DataFrame, notices: DataFrame,
-                    gaps: DataFrame, business_date: dt.date, now: dt.datetime) -> DataFrame:
-    """``notices`` carries the rejection notices with their status."""
+                    gaps: DataFrame, runs: DataFrame, nights: DataFrame, business_date: dt.date,
+                    now: dt.datetime) -> DataFrame:
+    """``notices`` carries the rejection notices with their status, ``runs``
+    and ``nights`` are the logs of rule runs and nightly steps."""
     crit, warn = F.lit("CRITICAL"), F.lit("WARN")
     stuck = ledger.where((F.col("status") == "PROMOTING") &
                          (F.col("loaded_ts") < _ts(now - dt.timedelta(minutes=STUCK_MINUTES))))
@@ -48,6 +84,14 @@ def health_findings(ledger: DataFrame, alerts: DataFrame, deliveries: DataFrame,
                  F.concat(F.lit("delivery "), F.col("delivery_id").cast("string"), F.lit(" ready since "),
                           F.col("ready_ts").cast("string"))),
     ]
+    parts.append(_finding(
+        failed_rules(runs).where(F.col("started_ts") > _ts(now - dt.timedelta(days=RULE_DAYS))).select("rule_code", "business_date").distinct(),
+        "RULE_FAILED", F.concat(F.col("rule_code"), F.lit(":"), F.col("business_date").cast("string")), crit,
+        F.concat(F.lit("rule "), F.col("rule_code"), F.lit(" has no successful run after its failure"))))
+    complete = last_steps(nights).where((F.col("business_date") == F.lit(business_date)) & F.col("completed")).agg(
+        F.count(F.lit(1)).alias("n"))
+    parts.append(_finding(complete.where(F.col("n") == 0), "NIGHTLY_INCOMPLETE", F.lit(business_date.isoformat()), crit,
+                          F.lit(f"promotion or detection of {business_date.isoformat()} has not succeeded")))
     published = (deliveries.where((F.col("business_date") == F.lit(business_date)) &
                                   F.col("status").isin(list(PUBLISHED)))
                  .agg(F.count(F.lit(1)).alias("n")))

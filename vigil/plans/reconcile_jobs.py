@@ -107,7 +107,17 @@ def health_report(spark: SparkSession, data_dir: str, now: dt.datetime | None =
     now = report_time(spark, now)
     t = Tables(spark, data_dir)
     actions, alerts, deliveries = t.read("consumer_action"), t.read("alert"), t.read("alert_delivery")
-    made, _ = r.rejection_notices(actions, alerts)
-    _, applied = r.resolution_outcomes(actions, made)
-    return health_findings(t.read("load_batch"), alerts, deliveries, r.notice_status(made, applied),
-                           calendar_gaps(t.read("mst_txn")), now.date() - dt.timedelta(days=1), now)
+    folded = r.fold_pieces(deliveries, alerts, actions)
+    handed = alerts.join(folded["acked"], "alert_id", "left").withColumn("handed_off_ts", F.coalesce("handed_off_ts", "acked_ts"))
+    return health_findings(t.read("load_batch"), handed, folded["state"], r.notice_status(folded["notices"], folded["applied"]),
+                           calendar_gaps(t.read("mst_txn")), t.read("rule_run"), t.read("nightly_run"),
+                           now.date() - dt.timedelta(days=1), now)
+
+
+def nights(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Whether the night of each recent business date completed."""
+    from vigil.operators.health import night_status
+
+    t = Tables(spark, data_dir)
+    return night_status(t.read("load_batch"), t.read("nightly_run"), t.read("rule_run"), t.read("alert_delivery"),
+                        report_time(spark, now).date())
