@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from vigil.plans import history_jobs, promotion_jobs, quality_jobs
+from vigil.plans import backtest_jobs, history_jobs, nightly_jobs, promotion_jobs, quality_jobs
 from vigil.plans.detection_jobs import all_rule_hits
 from vigil.session import new_work_dir
 from vigil.sources.tables import Tables
@@ -79,3 +81,77 @@ def test_action_stream_ends_where_the_batch_reconciliation_is(spark, sf001):
     assert streamed == batch
     again = sorted(tuple(r) for r in streams.consumer_action_fold(spark, sf001, work_dir=work).collect())
     assert again == batch
+
+
+def _given(tmp_path, folder, **changed):
+    """The folder's tables by link, but for those written anew."""
+    import os
+    for name in os.listdir(folder):
+        if name.endswith(".parquet") and name[:-8] not in changed:
+            os.symlink(f"{folder}/{name}", tmp_path / name)
+    for name, df in changed.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_a_batch_that_finishes_loading_later_is_judged_by_a_later_run(spark, sf001, tmp_path):
+    ledger = Tables(spark, sf001).read("load_batch")
+    late = ledger.where("status = 'LOADED'").agg(F.min("batch_id")).first()[0]
+    loading = ledger.withColumn("status", F.when(F.col("batch_id") == late, "LOADING").otherwise(F.col("status")))
+    before = _given(tmp_path, sf001, load_batch=loading)
+    work = new_work_dir(spark, "late-batch")
+    first = {r["batch_id"] for r in streams.staged_batches(spark, before, work).collect()}
+    # same rows, so the stream itself has nothing new to read
+    (tmp_path / "load_batch.parquet").rename(tmp_path / "old_ledger")
+    ledger.write.parquet(str(tmp_path / "load_batch.parquet"))
+    second = [r["batch_id"] for r in streams.staged_batches(spark, before, work).collect()]
+    assert late not in first and sorted(second) == sorted(first | {late})
+
+
+def test_jobs_that_share_a_store_see_each_others_changes(spark, sf001):
+    spark.conf.set("spark.vigil.store", new_work_dir(spark, "shared"))
+    try:
+        assert history_jobs.retention(spark, sf001).count() > 0
+        assert history_jobs.retention(spark, sf001).count() == 0
+        batch = promotion_jobs.redelivered_batch(Tables(spark, sf001).read("load_batch"))
+        day_rows = promotion_jobs.replace_day(spark, sf001, batch).count()
+        now = Tables(spark, sf001)
+        assert now.read("mst_txn").where(F.col("batch_id") == batch).count() == day_rows > 0
+        assert now.read("stg_txn").where(F.col("batch_id") == batch).count() == 0
+        assert now.read("load_batch").where(F.col("batch_id") == batch).first()["status"] == "PROMOTED"
+    finally:
+        spark.conf.unset("spark.vigil.store")
+
+
+def test_a_promotion_that_stops_halfway_changes_nothing(spark, sf001, monkeypatch):
+    store = history_jobs.open_store(spark, sf001)
+    tables = Tables(spark, sf001)
+    batch = promotion_jobs.redelivered_batch(tables.read("load_batch"))
+    monkeypatch.setattr(store, "clean_staged", lambda ids: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        promotion_jobs.promote_one(store, tables, batch, dt.datetime(2026, 10, 2, 9))
+    for seen in (store, history_jobs.open_store(spark, sf001, store.root)):
+        assert seen.history().where(F.col("batch_id") == batch).count() == 0
+        assert seen.table("load_batch").where(F.col("batch_id") == batch).first()["status"] == "LOADED"
+
+
+def test_a_stopped_backfill_repeats_and_loses_nothing(spark, sf001):
+    out = new_work_dir(spark, "backfill-test")
+    first, middle, last = (dt.date(2026, 9, d) for d in (25, 27, 29))
+    whole = sorted(tuple(r) for r in backtest_jobs.backfill(spark, sf001, first, last).collect())
+    backtest_jobs.backfill(spark, sf001, first, middle, out)
+    # what a write leaves behind that stopped before its end: rows without a success marker
+    spark.createDataFrame([("X", "X")], "rule_code string, account_id string").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/part=2026-09-28_2026-09-29_stopped/business_date=2026-09-29")
+    assert sorted(tuple(r) for r in backtest_jobs.backfill(spark, sf001, first, last, out).collect()) == whole
+
+
+def test_a_broken_rule_leaves_the_others_and_an_open_delivery(spark, sf001, monkeypatch):
+    good = nightly_jobs.load_inputs(spark, sf001)
+    broken = dataclasses.replace(good.rules[0], config={})
+    monkeypatch.setattr(nightly_jobs, "load_inputs", lambda *a: dataclasses.replace(good, rules=[broken, *good.rules[1:]]))
+    out = new_work_dir(spark, "broken-rule")
+    alerts = nightly_jobs.nightly(spark, sf001, out_dir=out).collect()
+    log = {r["rule_code"]: r["status"] for r in spark.read.parquet(f"{out}/rule_run").collect()}
+    assert log.pop(broken.rule_code) == "FAILED" and set(log.values()) == {"SUCCESS"}
+    assert alerts and {r["status"] for r in alerts} == {"OPEN"} and broken.rule_code not in {r["rule_code"] for r in alerts}

@@ -195,9 +195,9 @@ class _AggFamily:
 
 def _dormant_hits(txn: DataFrame, rules: Sequence[Rule], day: dt.date, cash: Iterable[str]) -> DataFrame:
     """DORMANT_REACTIVATION, candidates first: accounts whose filtered total
-    on the as-of day reaches the threshold (a handful) are checked for rows
-    in the quiet period and for their last activity, both lookups reading
-    only those accounts' rows (two columns of the history)."""
+    on the as-of day reaches the threshold (a handful) are looked up once in
+    two columns of the history: their last earlier day tells whether they
+    were quiet for long enough."""
     cash = tuple(cash)
     d = q(day)
     measures, structs = [], []
@@ -212,17 +212,12 @@ def _dormant_hits(txn: DataFrame, rules: Sequence[Rule], day: dt.date, cash: Ite
              .select("account_id", *[f"m.{n}" for n in METRIC_NAMES], F.expr(
                  "CAST(" + case_by_rule({r.rule_code: str(r.int_param("dormant_days")) for r in rules}, "NULL",
                                         "m.rule_code") + " AS INT) AS _quiet_days")))
-    longest = max(r.int_param("dormant_days") for r in rules)
-    accounts = found.select("account_id").distinct()
-    before = (txn.where(F.expr(f"posting_date < {d}")).select("account_id", "posting_date")
-              .join(accounts, "account_id", "left_semi"))
-    recent = (before.where(F.expr(f"posting_date >= {q(_days(day, longest))}"))
-              .groupBy("account_id").agg(F.expr("max(posting_date) AS _recent")))
-    last = before.groupBy("account_id").agg(F.expr("max(posting_date) AS _last"))
+    last = (txn.where(F.expr(f"posting_date < {d}")).select("account_id", "posting_date")
+            .join(found.select("account_id").distinct(), "account_id", "left_semi")
+            .groupBy("account_id").agg(F.expr("max(posting_date) AS _last")))
     names = [n if n != "last_recent" else "_last AS last_recent" for n in METRIC_NAMES]
-    return (found.join(recent, "account_id", "left")
-            .where(F.expr(f"_recent IS NULL OR _recent < date_sub({d}, _quiet_days)"))
-            .join(last, "account_id", "left")
+    return (found.join(last, "account_id", "left")
+            .where(F.expr(f"_last IS NULL OR _last < date_sub({d}, _quiet_days)"))
             .selectExpr("account_id", *names))
 
 
@@ -376,7 +371,8 @@ def evidence_links(txn: DataFrame, hits: DataFrame, rules: Sequence[Rule], as_of
     parts = []
     plain = [r for r in rules if r.template != "NEW_ATTRIBUTE"]
     if plain:
-        start = _days(as_of, max(r.lookback_days() for r in plain))
+        one_day = ("DORMANT_REACTIVATION", "BASELINE_DEVIATION")  # whose evidence lies on the as-of day alone
+        start = _days(as_of, max(0 if r.template in one_day else r.lookback_days() for r in plain))
         parts.append(txn.where(F.expr(f"posting_date >= {q(start)} AND posting_date <= {d}"))
                      .select("account_id", "transaction_id", "posting_date",
                              F.expr(f"explode(array_compact(array({', '.join(tags)}))) AS rule_code"))

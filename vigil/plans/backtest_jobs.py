@@ -3,25 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators.backtest import detect_days, evidence_days
 from vigil.plans.detection_jobs import load_inputs
-from vigil.session import checkpointed, shared_root
+from vigil.session import checkpointed, new_work_dir
+from vigil.sources.files import add_part, finished, read_parts
 from vigil.sources.tables import Tables
 
 CHUNK_DAYS = 16
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def month_range(as_of: dt.date) -> tuple[dt.date, dt.date]:
     """From the first day of the as-of day's month to the as-of day."""
     return as_of.replace(day=1), as_of
@@ -31,10 +25,15 @@ def _days(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
 
 
-def _fingerprint(data_dir: str, start: dt.date, end: dt.date, rules) -> str:
-    text = json.dumps([data_dir, start.isoformat(), end.isoformat(),
-                       [(r.rule_code, r.version, r.config) for r in rules]], sort_keys=True, default=str)
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
+def _chunks(days: list[dt.date]) -> list[list[dt.date]]:
+    """Runs of consecutive days, at most CHUNK_DAYS long."""
+    chunks: list[list[dt.date]] = []
+    for day in days:
+        if chunks and len(chunks[-1]) < CHUNK_DAYS and day - chunks[-1][-1] == dt.timedelta(days=1):
+            chunks[-1].append(day)
+        else:
+            chunks.append([day])
+    return chunks
 
 
 def backfill(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None,
@@ -42,30 +41,26 @@ def backfill(spark: SparkSession, data_dir: str, start: dt.date | None = None, e
     """Hits of all ACTIVE rules for every as-of day of the range, each day
     using only rows up to that day, stored per business date.
 
-    Days are processed in chunks; each finished chunk is recorded, so a
-    restart with the same output folder computes only the missing days.
+    Days are processed in chunks.  A chunk's folder names its days and counts
+    once it is whole, so hits and progress can't disagree.  Calls without
+    ``out_dir`` start afresh; with the folder of a stopped run, which belongs
+    to one history and set of rules, only the missing days are computed.
     """
     inputs = load_inputs(spark, data_dir)
     if start is None or end is None:
         start, end = month_range(inputs.as_of)
-    out = out_dir or f"{shared_root(spark)}/backfill-{_fingerprint(data_dir, start, end, inputs.rules)}"
-    progress = f"{out}/_progress"
+    out = out_dir or new_work_dir(spark, "backfill")
     done: set[dt.date] = set()
-    if _exists(spark, progress):
-        done = {r["as_of"] for r in spark.read.parquet(progress).select("as_of").collect()}
-    todo = [d for d in _days(start, end) if d not in done]
-    for k in range(0, len(todo), CHUNK_DAYS):
-        chunk = todo[k:k + CHUNK_DAYS]
+    for name in finished(spark, out):
+        first, last = name.removeprefix("part=").split("_")[:2]
+        done.update(_days(dt.date.fromisoformat(first), dt.date.fromisoformat(last)))
+    for chunk in _chunks([d for d in _days(start, end) if d not in done]):
         lo, hi = chunk[0], chunk[-1]
         hits = detect_days(inputs.txn.where(F.col("posting_date") <= F.lit(hi)), inputs.account, inputs.rules,
-                           lo, hi, inputs.cash).where(F.col("as_of").isin(chunk))
-        (hits.select(F.date_add("as_of", 1).alias("business_date"), "rule_code", "account_id")
-         .write.mode("append").partitionBy("business_date").parquet(f"{out}/hits"))
-        spark.createDataFrame([(d,) for d in chunk], "as_of date").write.mode("append").parquet(progress)
-    schema = "rule_code string, account_id string, business_date date"
-    if not _exists(spark, f"{out}/hits"):
-        return spark.createDataFrame([], "business_date date, rule_code string, account_id string")
-    stored = spark.read.schema(schema).parquet(f"{out}/hits")
+                           lo, hi, inputs.cash)
+        add_part(hits.select(F.date_add("as_of", 1).alias("business_date"), "rule_code", "account_id"), out,
+                 f"{lo}_{hi}", ("business_date",))
+    stored = read_parts(spark, out, "rule_code string, account_id string, business_date date")
     lo_b, hi_b = start + dt.timedelta(days=1), end + dt.timedelta(days=1)
     return (stored.where((F.col("business_date") >= F.lit(lo_b)) & (F.col("business_date") <= F.lit(hi_b)))
             .select("business_date", "rule_code", "account_id"))

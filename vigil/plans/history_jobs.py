@@ -12,7 +12,7 @@ from vigil.operators import history as h
 from vigil.plans.clock import next_business_date, report_time
 from vigil.plans.quality_jobs import staged_txn_counts, txn_violations
 from vigil.sources.store import Store
-from vigil.sources.tables import Tables
+from vigil.sources.tables import STORE, STORED, Tables
 from vigil.session import new_work_dir
 
 
@@ -62,16 +62,13 @@ def expired(spark: SparkSession, data_dir: str, business_date: dt.date | None =
     return h.expired_days(tables.read("mst_txn"), business_date)
 
 
-BASE_TABLES = ("mst_account", "mst_customer", "load_batch")
-
-
 def open_store(spark: SparkSession, data_dir: str, root: str | None = None) -> Store:
-    """A store over the given history, masters and ledger, recording its
-    changes in a folder of its own under the shared work folder (or
-    ``root``).  Nothing is copied: the given tables are the base."""
+    """A store over the given history, masters and ledger.  Its changes are
+    recorded in ``root``, else in the store that the session names, else in a
+    fresh folder.  Nothing is copied: the given tables are the base."""
     tables = Tables(spark, data_dir)
-    return Store(spark, root or new_work_dir(spark, "store"), tables.read("mst_txn"),
-                 {name: tables.read(name) for name in BASE_TABLES})
+    return Store(spark, root or spark.conf.get(STORE, None) or new_work_dir(spark, "store"), tables.given("mst_txn"),
+                 {name: tables.given(name) for name in STORED})
 
 
 def purge(store: Store, business_date: dt.date, months: int = 13) -> DataFrame:

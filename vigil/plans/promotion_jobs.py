@@ -10,6 +10,7 @@ changes of one promotion are committed together through the store.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from vigil.sources.store import Store
 from vigil.sources.tables import Tables
 from vigil.session import checkpointed
 
+log = logging.getLogger(__name__)
+
 ENTITIES = (("CUSTOMER", "stg_customer", "customer_id"), ("ACCOUNT", "stg_account", "account_id"),
             ("TXN", "stg_txn", "transaction_id"))
 
@@ -50,21 +53,23 @@ def commit_batch(store: Store, tables: Tables, batch_id: str, business_date: dt.
     ts = F.lit(now).cast("timestamp_ntz")
     txn_cols = [f.name for f in SCHEMAS["mst_txn"].fields if f.name != "created_ts"]
     rows = tables.read("stg_txn").where(F.col("batch_id") == batch_id).select(*txn_cols).withColumn("created_ts", ts)
-    store.write_days(rows, [posting_day], {posting_day: staged_rows})
-    store.put_table("mst_account", h.upsert(store.table("mst_account"), tables.read("stg_account"), "account_id",
-                                            batch_id, now))
-    store.put_table("mst_customer", h.upsert(store.table("mst_customer"), tables.read("stg_customer"), "customer_id",
-                                             batch_id, now))
-    ledger = store.table("load_batch")
-    same_day_live = (F.col("business_date") == F.lit(business_date)) & F.col("status").isin("PROMOTED", "CLEANED") & \
-        (F.col("batch_id") != batch_id)
-    me = F.col("batch_id") == batch_id
-    store.put_table("load_batch", ledger
-                    .withColumn("superseded_by", F.when(same_day_live, F.lit(batch_id)).otherwise(F.col("superseded_by")))
-                    .withColumn("promoted_ts", F.when(me, ts).otherwise(F.col("promoted_ts")))
-                    .withColumn("txn_promoted_cnt", F.when(me, F.lit(staged_rows)).otherwise(F.col("txn_promoted_cnt")))
-                    .withColumn("status", F.when(same_day_live, "SUPERSEDED").when(me, "PROMOTED")
-                                .otherwise(F.col("status"))))
+    with store.change():
+        store.write_days(rows, [posting_day], {posting_day: staged_rows})
+        store.put_table("mst_account", h.upsert(store.table("mst_account"), tables.read("stg_account"), "account_id",
+                                                batch_id, now))
+        store.put_table("mst_customer", h.upsert(store.table("mst_customer"), tables.read("stg_customer"), "customer_id",
+                                                 batch_id, now))
+        ledger = store.table("load_batch")
+        same_day_live = (F.col("business_date") == F.lit(business_date)) & F.col("status").isin("PROMOTED", "CLEANED") & \
+            (F.col("batch_id") != batch_id)
+        me = F.col("batch_id") == batch_id
+        store.put_table("load_batch", ledger
+                        .withColumn("superseded_by", F.when(same_day_live, F.lit(batch_id)).otherwise(F.col("superseded_by")))
+                        .withColumn("promoted_ts", F.when(me, ts).otherwise(F.col("promoted_ts")))
+                        .withColumn("txn_promoted_cnt", F.when(me, F.lit(staged_rows)).otherwise(F.col("txn_promoted_cnt")))
+                        .withColumn("status", F.when(same_day_live, "SUPERSEDED").when(me, "PROMOTED")
+                                    .otherwise(F.col("status"))))
+        store.clean_staged([batch_id])
 
 
 def commit_batches(store: Store, tables: Tables, batches: list[tuple[str, dt.date, int]], now: dt.datetime) -> None:
@@ -80,30 +85,32 @@ def commit_batches(store: Store, tables: Tables, batches: list[tuple[str, dt.dat
     ts = F.lit(now).cast("timestamp_ntz")
     txn_cols = [f.name for f in SCHEMAS["mst_txn"].fields if f.name != "created_ts"]
     rows = tables.read("stg_txn").where(F.col("batch_id").isin(ids)).select(*txn_cols).withColumn("created_ts", ts)
-    store.write_days(rows, days, {d: n for d, (_, _, n) in zip(days, batches)})
-    store.put_table("mst_account", h.upsert_batches(store.table("mst_account"), tables.read("stg_account"),
-                                                    "account_id", ids, now))
-    store.put_table("mst_customer", h.upsert_batches(store.table("mst_customer"), tables.read("stg_customer"),
-                                                     "customer_id", ids, now))
-    by_date = {business_date: batch_id for batch_id, business_date, _ in batches}
-    winner = F.lit(None).cast("string")
-    count = F.lit(None).cast("bigint")
-    for batch_id, business_date, staged_rows in batches:
-        winner = F.when(F.col("business_date") == F.lit(business_date), F.lit(batch_id)).otherwise(winner)
-        count = F.when(F.col("batch_id") == batch_id, F.lit(staged_rows)).otherwise(count)
-    ledger = store.table("load_batch")
-    mine = F.col("batch_id").isin(ids)
-    superseded = F.col("business_date").isin(list(by_date)) & F.col("status").isin("PROMOTED", "CLEANED") & ~mine
-    store.put_table("load_batch", ledger
-                    .withColumn("superseded_by", F.when(superseded, winner).otherwise(F.col("superseded_by")))
-                    .withColumn("promoted_ts", F.when(mine, ts).otherwise(F.col("promoted_ts")))
-                    .withColumn("txn_promoted_cnt", F.when(mine, count).otherwise(F.col("txn_promoted_cnt")))
-                    .withColumn("status", F.when(superseded, "SUPERSEDED").when(mine, "PROMOTED")
-                                .otherwise(F.col("status"))))
+    with store.change():
+        store.write_days(rows, days, {d: n for d, (_, _, n) in zip(days, batches)})
+        store.put_table("mst_account", h.upsert_batches(store.table("mst_account"), tables.read("stg_account"),
+                                                        "account_id", ids, now))
+        store.put_table("mst_customer", h.upsert_batches(store.table("mst_customer"), tables.read("stg_customer"),
+                                                         "customer_id", ids, now))
+        by_date = {business_date: batch_id for batch_id, business_date, _ in batches}
+        winner = F.lit(None).cast("string")
+        count = F.lit(None).cast("bigint")
+        for batch_id, business_date, staged_rows in batches:
+            winner = F.when(F.col("business_date") == F.lit(business_date), F.lit(batch_id)).otherwise(winner)
+            count = F.when(F.col("batch_id") == batch_id, F.lit(staged_rows)).otherwise(count)
+        ledger = store.table("load_batch")
+        mine = F.col("batch_id").isin(ids)
+        superseded = F.col("business_date").isin(list(by_date)) & F.col("status").isin("PROMOTED", "CLEANED") & ~mine
+        store.put_table("load_batch", ledger
+                        .withColumn("superseded_by", F.when(superseded, winner).otherwise(F.col("superseded_by")))
+                        .withColumn("promoted_ts", F.when(mine, ts).otherwise(F.col("promoted_ts")))
+                        .withColumn("txn_promoted_cnt", F.when(mine, count).otherwise(F.col("txn_promoted_cnt")))
+                        .withColumn("status", F.when(superseded, "SUPERSEDED").when(mine, "PROMOTED")
+                                    .otherwise(F.col("status"))))
+        store.clean_staged(ids)
 
 
 FAILURE_MESSAGES = {"EMPTY": "Batch has no transactions", "REJECTS": "Batch rejected: {n} rows failed validation",
-                    "VOLUME": "Volume check failed: {s} transactions is below 50% of the 7-day average"}
+                    "VOLUME": "Too few transactions: {s} staged, under half of the average of the {d} latest live batches"}
 
 
 def fail_batches(store: Store, failures: dict[str, str]) -> None:
@@ -136,7 +143,7 @@ def promote_one(store: Store, tables: Tables, batch_id: str, now: dt.datetime) -
                                                             store.table("mst_account"), store.history(),
                                                             known_txn_types(tables.read("ref_txn_type")), days,
                                                             lookback), "TXN")))
-    report_path = f"{store.root}/reject_report/batch_id={batch_id}"
+    report_path = f"{store.root}/reject_report/v={store.new_version()}/batch_id={batch_id}"
     report.drop("batch_id").write.parquet(report_path)
     rejected = spark.read.parquet(report_path).agg(F.sum("reject_count").alias("n")).first()["n"] or 0
     volume = q.volume_check(ledger, staged_txn_counts(staged["stg_txn"])).where(F.col("batch_id") == batch_id).first()
@@ -144,7 +151,8 @@ def promote_one(store: Store, tables: Tables, batch_id: str, now: dt.datetime) -
     reason = "EMPTY" if staged_rows == 0 else "REJECTS" if rejected > 0 else \
         "VOLUME" if volume["verdict"] == "FAIL" else None
     if reason is not None:
-        fail_batches(store, {batch_id: FAILURE_MESSAGES[reason].format(n=rejected, s=staged_rows)})
+        fail_batches(store, {batch_id: FAILURE_MESSAGES[reason].format(
+            n=rejected, s=staged_rows, d=volume["trailing_days"])})
         return Outcome(batch_id, business_date, "FAILED", reason)
     commit_batch(store, tables, batch_id, business_date, staged_rows, now)
     return Outcome(batch_id, business_date, "PROMOTED", None)
@@ -208,8 +216,8 @@ def promote_batches(spark: SparkSession, data_dir: str, now: dt.datetime | None
     store = open_store(spark, data_dir)
     (q.reject_report(violations["CUSTOMER"], "CUSTOMER").unionByName(q.reject_report(violations["ACCOUNT"], "ACCOUNT"))
      .unionByName(q.reject_report(violations["TXN"], "TXN"))
-     .write.partitionBy("batch_id").parquet(f"{store.root}/reject_report"))
-    outcomes = {r["batch_id"]: r for r in verdict.join(volume.select("batch_id", "staged_txn"), "batch_id").collect()}
+     .write.partitionBy("batch_id").parquet(f"{store.root}/reject_report/v={store.new_version()}"))
+    outcomes = {r["batch_id"]: r for r in verdict.join(volume.select("batch_id", "staged_txn", "trailing_days"), "batch_id").collect()}
     failures, clean = {}, []
     for batch_id, business_date in loaded_batches(tables.read("load_batch")):
         row = outcomes.get(batch_id)
@@ -218,7 +226,8 @@ def promote_batches(spark: SparkSession, data_dir: str, now: dt.datetime | None
         if row["outcome"] == "PROMOTED":
             clean.append((batch_id, business_date, row["staged_txn"]))
         else:
-            failures[batch_id] = FAILURE_MESSAGES[row["reason"]].format(n=row["rejected_rows"], s=row["staged_txn"])
+            failures[batch_id] = FAILURE_MESSAGES[row["reason"]].format(
+                n=row["rejected_rows"], s=row["staged_txn"], d=row["trailing_days"])
     if clean:
         commit_batches(store, tables, clean, now)
     fail_batches(store, failures)
@@ -238,8 +247,9 @@ def redelivered_batch(ledger: DataFrame) -> str:
 
 def replace_day(spark: SparkSession, data_dir: str, batch_id: str | None = None,
                 now: dt.datetime | None = None) -> DataFrame:
-    """Promote a corrected re-delivery of a promoted business date and
-    return the rows of its posting day after the replacement."""
+    """Promote a corrected re-delivery of a promoted business date and return
+    the rows of its posting day afterwards.  A re-delivery that fails its
+    checks is marked FAILED and leaves the day as it was."""
     now = report_time(spark, now)
     tables = Tables(spark, data_dir)
     ledger = tables.read("load_batch")
@@ -247,7 +257,7 @@ def replace_day(spark: SparkSession, data_dir: str, batch_id: str | None = None,
     store = open_store(spark, data_dir)
     result = promote_one(store, tables, batch_id, now)
     if result.outcome != "PROMOTED":
-        raise RuntimeError(f"batch {batch_id} failed: {result.reason}")
+        log.warning("re-delivery %s failed (%s); its posting day stays as it was", batch_id, result.reason)
     day = result.business_date - dt.timedelta(days=1)
     return (store.history().where(F.col("posting_date") == F.lit(day))
             .select("transaction_id", "posting_date", "account_id", "txn_type", "direction", "amount", "txn_ts",

@@ -21,17 +21,21 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.sources.files import exists
+
 MANIFEST = T.StructType([
     T.StructField("table", T.StringType()), T.StructField("posting_date", T.DateType()),
     T.StructField("version", T.StringType()), T.StructField("dropped", T.BooleanType()),
     T.StructField("rows", T.LongType()), T.StructField("committed_ts", T.TimestampNTZType()),
 ])
 HISTORY = "txn"
+CLEANED = "cleaned/"  # followed by the id of a batch whose staged rows are no longer live
 
 
 class Store:
@@ -42,6 +46,7 @@ class Store:
         self.base_history = base_history
         self.base_tables = dict(base_tables or {})
         self._seq = 0
+        self._changing = False
         self._entries: list[tuple] | None = None
 
     # manifest --------------------------------------------------------------
@@ -51,22 +56,36 @@ class Store:
         are made."""
         if self._entries is None:
             path = f"{self.root}/manifest"
-            rows = self.spark.read.schema(MANIFEST).parquet(path).collect() if self._exists(path) else []
+            rows = self.spark.read.schema(MANIFEST).parquet(path).collect() if exists(self.spark, path) else []
             self._entries = [tuple(r) for r in rows]
         return self._entries
 
     def _commit(self, rows: list[tuple]) -> None:
         now = dt.datetime.now()
         entries = [(*r, now) for r in rows]
-        df = self.spark.createDataFrame(entries, MANIFEST)
-        df.coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
+        if not self._changing:
+            self._append(entries)
         self._manifest_rows().extend(entries)
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+    def _append(self, entries: list[tuple]) -> None:
+        if entries:
+            self.spark.createDataFrame(entries, MANIFEST).coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
+
+    @contextmanager
+    def change(self):
+        """Makes all changes inside visible to readers together, by one
+        manifest file; an error leaves the store as it was."""
+        entries = self._manifest_rows()
+        before = len(entries)
+        self._changing = True
+        try:
+            yield
+            self._append(entries[before:])
+        except BaseException:
+            del entries[before:]
+            raise
+        finally:
+            self._changing = False
 
     def new_version(self) -> str:
         """Versions sort in commit order within a store."""
@@ -110,9 +129,9 @@ class Store:
         the rows per day when the caller already knows them."""
         version = self.new_version()
         path = f"{self.root}/{HISTORY}/v={version}"
-        # range partitioning spreads one day over many tasks and gives each
-        # file a disjoint account range (row-group skipping by account)
-        (rows.repartitionByRange("posting_date", "account_id").sortWithinPartitions("posting_date", "account_id")
+        # range partitioning spreads one day, and one busy account, over many tasks
+        # and keeps accounts together for row-group skipping
+        (rows.repartitionByRange("posting_date", "account_id", "transaction_id").sortWithinPartitions("posting_date", "account_id")
          .write.partitionBy("posting_date").parquet(path))
         if counts is None:
             counts = {r["posting_date"]: r["n"] for r in self.spark.read.parquet(path).groupBy("posting_date")
@@ -128,6 +147,17 @@ class Store:
         if rows:
             self._commit(rows)
 
+    # staging ---------------------------------------------------------------
+    def clean_staged(self, batch_ids: Iterable[str]) -> None:
+        """Take the staged rows of promoted batches out of the readers' sight."""
+        version = self.new_version()
+        self._commit([(CLEANED + b, None, version, True, 0) for b in batch_ids])
+
+    def staged(self, rows: DataFrame) -> DataFrame:
+        """Staged rows without those of cleaned batches."""
+        gone = [e[0].removeprefix(CLEANED) for e in self._manifest_rows() if e[0].startswith(CLEANED)]
+        return rows.where(F.col("batch_id").isNull() | ~F.col("batch_id").isin(gone)) if gone else rows
+
     # whole-table snapshots -------------------------------------------------
     def put_table(self, name: str, df: DataFrame) -> str:
         version = self.new_version()

@@ -7,6 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.sources.schemas import SCHEMAS
+from vigil.sources.store import Store
+
+#: Session setting with the folder of the store that jobs share.
+STORE = "spark.vigil.store"
+STORED = ("mst_account", "mst_customer", "load_batch")
 
 
 @dataclass(frozen=True)
@@ -25,6 +30,19 @@ class Tables:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        """The table as it is now: as given, or, if the session names a shared
+        store, with the changes that promotion and retention made there."""
+        given, root = self.given(name), self.spark.conf.get(STORE, None)
+        if root is None:
+            return given
+        store = Store(self.spark, root, given, {name: given})
+        if name == "mst_txn":
+            return store.history()
+        if name.startswith("stg_"):
+            return store.staged(given)
+        return store.table(name) if name in STORED else given
+
+    def given(self, name: str) -> DataFrame:
         schema = SCHEMAS.get(name)
         reader = self.spark.read
         if schema is not None:

@@ -17,35 +17,17 @@ from vigil.operators.delivery import control_totals
 from vigil.plans.clock import report_time
 from vigil.plans.quality_jobs import known_txn_types, lookback_days
 from vigil.session import new_work_dir
+from vigil.sources.files import add_part, exists, finished, read_parts
 from vigil.sources.schemas import SCHEMAS
 from vigil.sources.tables import Tables
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if _exists(spark, path):
+    if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
-def _latest_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest complete version folder (``v=<epoch>-<tag>`` with a
-    success marker) under ``folder``; state is written once per micro-batch
-    and never overwritten."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    names = [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
-    done = [n for n in names if n.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}/_SUCCESS"))]
-    return f"{folder}/{max(done)}" if done else None
-
-
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -58,37 +40,33 @@ PROCESSED = "batch_id string, staged_rows bigint, rejected_rows bigint"
 def staged_batches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Validate each staged batch exactly once, when it has finished loading.
 
-    The stream tells which batches have rows; each micro-batch validates
-    the LOADED ones not processed yet from the whole staging table, so a
-    batch whose rows arrive over several micro-batches is still judged as
-    a whole.  Batches still loading are picked up by a later run.
+    The stream tells which batches have rows and notes them durably.  Once
+    the available rows are read, every noted batch that is LOADED and not
+    judged yet is validated as a whole.  A batch still loading stays noted,
+    so a later run judges it even if no further rows arrive.
     """
     tables = Tables(spark, data_dir)
     work = work_dir or new_work_dir(spark, "staged-batches")
-    out = f"{work}/processed"
-    types = known_txn_types(tables.read("ref_txn_type"))
 
-    def handle(micro: DataFrame, epoch: int) -> None:
-        ledger = tables.read("load_batch")
-        arrived = micro.select("batch_id").distinct()
-        done = _read_or_empty(spark, out, PROCESSED).select("batch_id")
-        ready = (arrived.join(ledger.where(F.col("status") == "LOADED").select("batch_id"), "batch_id", "left_semi")
-                 .join(done, "batch_id", "left_anti"))
-        ids = [row["batch_id"] for row in ready.collect()]
-        if not ids:
-            return
+    def note(micro: DataFrame, epoch: int) -> None:
+        add_part(micro.select("batch_id").distinct(), f"{work}/arrived")
+
+    _run(tables.stream("stg_txn"), note, f"{work}/checkpoint")
+    ledger = tables.read("load_batch")
+    ready = (read_parts(spark, f"{work}/arrived", "batch_id string").distinct()
+             .join(ledger.where(F.col("status") == "LOADED").select("batch_id"), "batch_id", "left_semi")
+             .join(read_parts(spark, f"{work}/processed", PROCESSED), "batch_id", "left_anti"))
+    ids = [row["batch_id"] for row in ready.collect()]
+    if ids:
         stg = tables.read("stg_txn").where(F.col("batch_id").isin(ids))
-        violations = q.txn_violations(stg, tables.read("stg_account"), tables.read("mst_account"),
-                                      tables.read("mst_txn"), types, q.posting_days(ledger),
+        violations = q.txn_violations(stg, tables.read("stg_account"), tables.read("mst_account"), tables.read("mst_txn"),
+                                      known_txn_types(tables.read("ref_txn_type")), q.posting_days(ledger),
                                       lookback_days(ledger, stg))
         rejected = violations.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected_rows"))
-        (stg.groupBy("batch_id").agg(F.count(F.lit(1)).alias("staged_rows"))
-         .join(rejected, "batch_id", "left")
-         .select("batch_id", "staged_rows", F.coalesce("rejected_rows", F.lit(0)).cast("bigint").alias("rejected_rows"))
-         .write.mode("append").parquet(out))
-
-    _run(tables.stream("stg_txn"), handle, f"{work}/checkpoint")
-    return _read_or_empty(spark, out, PROCESSED)
+        add_part(stg.groupBy("batch_id").agg(F.count(F.lit(1)).alias("staged_rows")).join(rejected, "batch_id", "left")
+                 .select("batch_id", "staged_rows", F.coalesce("rejected_rows", F.lit(0)).cast("bigint").alias("rejected_rows")),
+                 f"{work}/processed")
+    return read_parts(spark, f"{work}/processed", PROCESSED)
 
 
 NOTIFIED = "delivery_id bigint, business_date date, revision int, alert_count bigint"
@@ -149,8 +127,8 @@ def consumer_action_fold(spark: SparkSession, data_dir: str, now: dt.datetime |
         T.StructField("acknowledged", T.LongType()), T.StructField("pending", T.LongType()),
         T.StructField("rejected_unresolved", T.LongType()), T.StructField("excluded_count", T.LongType()),
         T.StructField("status", T.StringType()), T.StructField("hours_unconfirmed", T.DecimalType(10, 1))])
-    latest = _latest_version(spark, f"{work}/state")
-    if latest is None:
+    versions = finished(spark, f"{work}/state")
+    if not versions:
         return r.reconciliation(tables.read("alert_delivery"), tables.read("alert"),
                                 spark.createDataFrame([], schema), now)
-    return spark.read.schema(state_schema).parquet(latest)
+    return spark.read.schema(state_schema).parquet(f"{work}/state/{versions[-1]}")
