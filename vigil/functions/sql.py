@@ -11,6 +11,9 @@ import datetime as dt
 from collections.abc import Iterable
 from decimal import Decimal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def q(value) -> str:
     """A SQL literal for a Python value."""
@@ -43,3 +46,8 @@ def case_by_rule(values: dict[str, str], otherwise: str = "NULL", key: str = "ru
         return otherwise
     branches = " ".join(f"WHEN {key} = {q(code)} THEN {expr}" for code, expr in values.items())
     return f"CASE {branches} ELSE {otherwise} END"
+
+
+def wall_clock(ts: dt.datetime) -> Column:
+    """A zone-less timestamp literal that reads as given in any session time zone."""
+    return F.expr(q(ts))

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.sql import wall_clock
+
 LIVE = ("PROMOTED", "CLEANED")
 PENDING = ("LOADING", "LOADED", "PROMOTING")
 
@@ -33,8 +35,8 @@ def upsert(master: DataFrame, staged: DataFrame, key: str, batch_id: str, now: d
     created = master.select(key, F.col("created_ts").alias("_old_created"))
     changed = (rows.join(created, key, "left")
                .select(key, *payload, F.lit(batch_id).alias("batch_id"),
-                       F.coalesce(F.col("_old_created"), F.lit(now).cast("timestamp_ntz")).alias("created_ts"),
-                       F.lit(now).cast("timestamp_ntz").alias("updated_ts")))
+                       F.coalesce(F.col("_old_created"), wall_clock(now)).alias("created_ts"),
+                       wall_clock(now).alias("updated_ts")))
     kept = master.join(rows.select(key), key, "left_anti")
     return kept.select(*master.columns).unionByName(changed.select(*master.columns))
 
@@ -53,8 +55,8 @@ def upsert_batches(master: DataFrame, staged: DataFrame, key: str, batch_order:
     created = master.select(key, F.col("created_ts").alias("_old_created"))
     changed = (latest.join(created, key, "left")
                .select(key, *payload, "batch_id",
-                       F.coalesce(F.col("_old_created"), F.lit(now).cast("timestamp_ntz")).alias("created_ts"),
-                       F.lit(now).cast("timestamp_ntz").alias("updated_ts")))
+                       F.coalesce(F.col("_old_created"), wall_clock(now)).alias("created_ts"),
+                       wall_clock(now).alias("updated_ts")))
     kept = master.join(latest.select(key), key, "left_anti")
     return kept.select(*master.columns).unionByName(changed.select(*master.columns))
 

@@ -37,8 +37,8 @@ def payload_violations(export: DataFrame) -> DataFrame:
     def any_txn(cond) -> F.Column:
         return F.exists(txns, cond)
 
-    checks = {f"missing_{k}": F.get_json_object("payload", f"$.{k}").isNull() &
-              ~F.col("payload").contains(f'"{k}":') for k in REQUIRED}
+    keys = F.json_object_keys("payload")
+    checks = {f"missing_{k}": ~F.coalesce(F.array_contains(keys, k), F.lit(False)) for k in REQUIRED}
     checks.update({
         "unparsable_payload": F.col("p").isNull(),
         "alert_id_below_1": F.col("p.alert_id") < 1,

@@ -1,8 +1,7 @@
 """Data-quality gates for staged batches.
 
-Every entity's rules become one pass over its staged rows that yields a
-long table of violations (batch_id, rule_id, key), one row per counted
-(row, rule).  Row-local rules count a row once, under the first rule it
+Every entity's rules yield a long table of violations (batch_id, rule_id,
+key, n), where ``n`` staged rows with that key count under the rule.  Row-local rules count a row once, under the first rule it
 breaks; rules that look at other tables (parents, reference codes,
 duplicates) count on their own, so a row may count under several rules.
 Counts, the reject report and the batch verdict all derive from that table.
@@ -61,7 +60,8 @@ def _first_failing(checks: Sequence[tuple[str, Column]]) -> Column:
 
 
 def _explode(rows: DataFrame, key: str, rule_cols: Sequence[Column]) -> DataFrame:
-    return (rows.select("batch_id", F.col(key).alias("key"),
+    n = F.col("n") if "n" in rows.columns else F.lit(1).cast("bigint").alias("n")
+    return (rows.select("batch_id", F.col(key).alias("key"), n,
                         F.explode(F.array_compact(F.array(*rule_cols))).alias("rule_id")))
 
 
@@ -92,16 +92,46 @@ def account_violations(stg_account: DataFrame, stg_customer: DataFrame, mst_cust
     return _explode(rows, "account_id", [row_rule, F.when(orphan, F.lit("ACC-003"))])
 
 
+def _unknown_accounts(stg_txn: DataFrame, stg_account: DataFrame, mst_account: DataFrame) -> DataFrame:
+    """(batch_id, account_id, n) of accounts that neither the master nor the
+    batch has.  Rows are counted per account before the look-ups, so an
+    account with very many rows costs no more than any other."""
+    return (stg_txn.where(F.col("account_id").isNotNull())
+            .groupBy("batch_id", "account_id").agg(F.count(F.lit(1)).alias("n"))
+            .join(stg_account.select("batch_id", "account_id"), ["batch_id", "account_id"], "left_anti")
+            .join(mst_account.select("account_id"), "account_id", "left_anti"))
+
+
+def _repeated_ids(stg_txn: DataFrame, mst_txn: DataFrame, posting_days: DataFrame,
+                  lookback_days: Sequence[dt.date] | None) -> DataFrame:
+    """(batch_id, transaction_id, n, seen) of ids on several rows of a batch,
+    or seen in the history days before it.  Both questions are answered by one
+    grouping of staged and earlier ids."""
+    looks_at = (posting_days.join(stg_txn.select("batch_id").distinct(), "batch_id", "left_semi")
+                .select("batch_id", F.explode(F.sequence(F.date_sub("p", DUPLICATE_LOOKBACK_DAYS), F.date_sub("p", 1)))
+                        .alias("posting_date")))
+    history = mst_txn.select("transaction_id", "posting_date")
+    if lookback_days is not None:
+        history = history.where(F.col("posting_date").isin(list(lookback_days)))
+    earlier = history.join(looks_at, "posting_date").select(
+        "batch_id", "transaction_id", F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("seen"))
+    return (stg_txn.select("batch_id", "transaction_id", F.lit(1).cast("bigint").alias("n"), F.lit(False).alias("seen"))
+            .unionByName(earlier).where(F.col("transaction_id").isNotNull())
+            .groupBy("batch_id", "transaction_id").agg(F.sum("n").alias("n"), F.max("seen").alias("seen"))
+            .where((F.col("n") > 1) | (F.col("seen") & (F.col("n") > 0))))
+
+
 def txn_violations(stg_txn: DataFrame, stg_account: DataFrame, mst_account: DataFrame, mst_txn: DataFrame,
                    txn_types: Iterable[str], posting_days: DataFrame,
-                   lookback_days: Sequence[dt.date] | None = None) -> DataFrame:
+                   lookback_days: Sequence[dt.date] | None = None, with_keys: bool = True) -> DataFrame:
     """Violations of staged transactions.
 
     ``posting_days`` maps batch_id to its expected posting day ``p``.
     ``lookback_days`` lists the history days the duplicate look-back may
-    touch, so the history scan reads only those partitions.
+    touch, so the history scan reads only those partitions.  Callers that only
+    count pass ``with_keys=False``: rows of unknown accounts then come as one
+    count per account with a null key, which saves a join of all rows.
     """
-    rows = stg_txn.join(posting_days.select("batch_id", "p"), "batch_id", "left")
     row_rule = _first_failing([
         ("TXN-001", blank(F.col("transaction_id"))),
         ("TXN-003", F.col("txn_ts").isNull() | F.col("posting_date").isNull()),
@@ -110,52 +140,39 @@ def txn_violations(stg_txn: DataFrame, stg_account: DataFrame, mst_account: Data
         ("TXN-007", blank(F.col("currency"))),
         ("TXN-010", F.col("posting_date").isNotNull() & ~F.col("posting_date").eqNullSafe(F.col("p"))),
     ])
-    # one lookup per account: known in the master, or staged in which batches
-    known = (mst_account.select("account_id", F.lit(True).alias("_m"), F.lit(None).cast("string").alias("_b"))
-             .unionByName(stg_account.where(F.col("account_id").isNotNull())
-                          .select("account_id", F.lit(None).cast("boolean").alias("_m"), F.col("batch_id").alias("_b")))
-             .groupBy("account_id").agg(F.max("_m").alias("_in_master"), F.collect_set("_b").alias("_batches")))
-    # one lookup per (batch, id): repeated inside the batch, or already promoted in the look-back days
-    repeated = (stg_txn.where(F.col("transaction_id").isNotNull())
-                .groupBy("batch_id", "transaction_id").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("batch_id", "transaction_id", F.lit(True).alias("_repeated")))
-    history = mst_txn.select("transaction_id", F.col("posting_date").alias("_hist_day"))
-    if lookback_days is not None:
-        history = history.where(F.col("_hist_day").isin(list(lookback_days)))
-    staged_ids = rows.where(F.col("transaction_id").isNotNull() & F.col("p").isNotNull()) \
-        .select("batch_id", "transaction_id", "p").distinct()
-    seen = (staged_ids.join(history, "transaction_id")
-            .where((F.col("_hist_day") >= F.date_sub("p", DUPLICATE_LOOKBACK_DAYS)) & (F.col("_hist_day") < F.col("p")))
-            .select("batch_id", "transaction_id", F.lit(True).alias("_seen")))
-    ids = (repeated.unionByName(seen, allowMissingColumns=True)
-           .groupBy("batch_id", "transaction_id").agg(F.max("_repeated").alias("_repeated"), F.max("_seen").alias("_seen")))
-    flagged = rows.join(known, "account_id", "left").join(ids, ["batch_id", "transaction_id"], "left")
-    orphan = F.col("account_id").isNull() | (
-        F.col("_in_master").isNull() &
-        ~F.coalesce(F.array_contains(F.col("_batches"), F.col("batch_id")), F.lit(False)))
-    return _explode(flagged, "transaction_id", [
+    in_row = _explode(stg_txn.join(posting_days.select("batch_id", "p"), "batch_id", "left"), "transaction_id", [
         row_rule,
-        F.when(orphan, F.lit("TXN-002")),
+        F.when(F.col("account_id").isNull(), F.lit("TXN-002")),
         F.when(_not_in(F.col("txn_type"), txn_types), F.lit("TXN-006")),
-        F.when(F.col("_repeated").isNotNull(), F.lit("TXN-008")),
-        F.when(F.col("_seen").isNotNull(), F.lit("TXN-009")),
     ])
+    orphans = _unknown_accounts(stg_txn, stg_account, mst_account)
+    if with_keys:
+        orphans = stg_txn.select("batch_id", "account_id", "transaction_id").join(
+            orphans.drop("n"), ["batch_id", "account_id"], "left_semi")
+    else:
+        orphans = orphans.withColumn("transaction_id", F.lit(None).cast("string"))
+    ids = _repeated_ids(stg_txn, mst_txn, posting_days, lookback_days)
+    return (in_row.unionByName(_explode(orphans, "transaction_id", [F.lit("TXN-002")]))
+            .unionByName(_explode(ids, "transaction_id", [F.when(F.col("n") > 1, F.lit("TXN-008")),
+                                                          F.when(F.col("seen"), F.lit("TXN-009"))])))
 
 
 def reject_counts(violations: DataFrame) -> DataFrame:
     """(batch_id, rule_id, reject_count) with reject_count > 0."""
-    return violations.groupBy("batch_id", "rule_id").agg(F.count(F.lit(1)).alias("reject_count"))
+    return violations.groupBy("batch_id", "rule_id").agg(F.sum("n").alias("reject_count"))
 
 
 def reject_report(violations: DataFrame, entity: str, sample_size: int = 100) -> DataFrame:
     """Per (batch, rule): count, readable reason and the smallest
     ``sample_size`` distinct non-null keys, ascending.  The sample is a
-    per-group top-N, applied inside each task before the shuffle."""
-    counts = reject_counts(violations)
-    keys = violations.where(F.col("key").isNotNull()).select("batch_id", "rule_id", "key").distinct()
-    ranked = keys.withColumn("_r", F.row_number().over(Window.partitionBy("batch_id", "rule_id").orderBy("key")))
-    samples = (ranked.where(F.col("_r") <= sample_size).groupBy("batch_id", "rule_id")
-               .agg(F.array_sort(F.collect_list("key")).alias("sample")))
+    per-group top-N, applied inside each task before the shuffle.  Counts and
+    sample start from the same grouping by key, so the rules run once."""
+    keys = violations.groupBy("batch_id", "rule_id", "key").agg(F.sum("n").alias("n"))
+    counts = reject_counts(keys)
+    by_key = Window.partitionBy("batch_id", "rule_id").orderBy(F.col("key").asc_nulls_last())
+    samples = (keys.withColumn("_r", F.row_number().over(by_key)).where(F.col("_r") <= sample_size)
+               .groupBy("batch_id", "rule_id")
+               .agg(F.array_sort(F.collect_list(F.when(F.col("n") > 0, F.col("key")))).alias("sample")))
     reason = F.lit(None).cast("string")
     for rule_id, text in REASONS.items():
         reason = F.when(F.col("rule_id") == rule_id, F.lit(f"{rule_id}: {text}")).otherwise(reason)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.checksum import ids_checksum
+from vigil.functions.sql import wall_clock
 from vigil.operators.quality import blank
 from vigil.session import checkpointed
 
@@ -25,8 +26,9 @@ NOTE_LIMIT = 1000
 
 
 def hours_since(now: dt.datetime, ts: Column) -> Column:
-    """(now - ts) in hours, rounded half up to one decimal."""
-    seconds = F.lit(now).cast("timestamp_ntz").cast("timestamp").cast("long") - ts.cast("timestamp").cast("long")
+    """(now - ts) in hours, rounded half up to one decimal.  Both are wall-clock
+    times, so a change of the session's clock between them does not count."""
+    seconds = (wall_clock(now) - ts.cast("timestamp_ntz")).cast("interval second").cast("long")
     return F.round(seconds.cast("decimal(20,0)") / F.lit(3600), 1).cast("decimal(10,1)")
 
 

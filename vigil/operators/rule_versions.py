@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.ids import with_dense_ids
 from vigil.functions.rules import config_problems
+from vigil.functions.sql import wall_clock
 from vigil.session import ship_package
 
 CONTENT = ("name", "description", "template_code", "status", "suppress_days")
@@ -48,7 +49,7 @@ def load_specs(rule_def: DataFrame, specs: DataFrame, now: dt.datetime, loaded_b
                        "name", F.col("description") if "description" in specs.columns else F.lit(None).cast("string").alias("description"),
                        "template_code", "status", F.col("suppress_days").cast("int").alias("suppress_days"), "config"),
         "rule_id", ["rule_code"], base)
-    new_rows = (new_rows.withColumn("created_ts", F.lit(now).cast("timestamp_ntz"))
+    new_rows = (new_rows.withColumn("created_ts", wall_clock(now))
                 .withColumn("created_by", F.lit(loaded_by)).select(*rule_def.columns))
     activated = changed.where(F.col("status") == "ACTIVE").select("rule_code").withColumn("_retire", F.lit(True))
     kept = (rule_def.join(activated, "rule_code", "left")

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.sql import wall_clock
 from vigil.operators import history as h
 from vigil.plans.clock import next_business_date, report_time
 from vigil.plans.quality_jobs import staged_txn_counts, txn_violations
@@ -95,7 +96,7 @@ def ops_batches(spark: SparkSession, data_dir: str, now: dt.datetime | None = No
     today = report_time(spark, now).date()
     ledger = tables.read("load_batch").where(
         (F.col("business_date") >= F.lit(today - dt.timedelta(days=days))) & (F.col("business_date") <= F.lit(today)))
-    rejected = txn_violations(tables).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected_txn"))
+    rejected = txn_violations(tables, with_keys=False).groupBy("batch_id").agg(F.sum("n").alias("rejected_txn"))
     return (ledger.join(staged_txn_counts(tables.read("stg_txn")), "batch_id", "left")
             .join(rejected, "batch_id", "left")
             .select("batch_id", "business_date", "status",
@@ -108,7 +109,7 @@ def ops_failures(spark: SparkSession, data_dir: str, now: dt.datetime | None = N
     """Failed batches of the last seven days with their messages."""
     since = report_time(spark, now) - dt.timedelta(days=7)
     ledger = Tables(spark, data_dir).read("load_batch")
-    return ledger.where((F.col("status") == "FAILED") & (F.col("registered_ts") >= F.lit(since).cast("timestamp_ntz"))) \
+    return ledger.where((F.col("status") == "FAILED") & (F.col("registered_ts") >= wall_clock(since))) \
         .select(F.lit("BATCH").alias("kind"), F.col("batch_id").alias("ref"), "business_date",
                 F.col("error_msg").alias("message"))
 

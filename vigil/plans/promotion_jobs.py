@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.sql import wall_clock
 from vigil.operators import history as h
 from vigil.operators import quality as q
 from vigil.plans.clock import report_time
@@ -50,7 +51,7 @@ def commit_batch(store: Store, tables: Tables, batch_id: str, business_date: dt.
     """Commit a validated batch: replace its posting day, upsert both masters
     and make it the live batch of its business date."""
     posting_day = business_date - dt.timedelta(days=1)
-    ts = F.lit(now).cast("timestamp_ntz")
+    ts = wall_clock(now)
     txn_cols = [f.name for f in SCHEMAS["mst_txn"].fields if f.name != "created_ts"]
     rows = tables.read("stg_txn").where(F.col("batch_id") == batch_id).select(*txn_cols).withColumn("created_ts", ts)
     with store.change():
@@ -82,7 +83,7 @@ def commit_batches(store: Store, tables: Tables, batches: list[tuple[str, dt.dat
             commit_batch(store, tables, batch_id, business_date, staged_rows, now)
         return
     ids = [b for b, _, _ in batches]
-    ts = F.lit(now).cast("timestamp_ntz")
+    ts = wall_clock(now)
     txn_cols = [f.name for f in SCHEMAS["mst_txn"].fields if f.name != "created_ts"]
     rows = tables.read("stg_txn").where(F.col("batch_id").isin(ids)).select(*txn_cols).withColumn("created_ts", ts)
     with store.change():
@@ -135,7 +136,7 @@ def promote_one(store: Store, tables: Tables, batch_id: str, now: dt.datetime) -
     posting_day = business_date - dt.timedelta(days=1)
     staged = _staged(tables, batch_id)
     lookback = [posting_day - dt.timedelta(days=k) for k in range(1, q.DUPLICATE_LOOKBACK_DAYS + 1)]
-    days = spark.createDataFrame([(batch_id, posting_day)], "batch_id string, p date")
+    days = q.posting_days(ledger.where(F.col("batch_id") == batch_id))
     report = (q.reject_report(q.customer_violations(staged["stg_customer"]), "CUSTOMER")
               .unionByName(q.reject_report(q.account_violations(staged["stg_account"], staged["stg_customer"],
                                                                 store.table("mst_customer")), "ACCOUNT"))
@@ -194,16 +195,15 @@ def promote_batches(spark: SparkSession, data_dir: str, now: dt.datetime | None
     violations = {"CUSTOMER": checkpointed(qj.customer_violations(tables)),
                   "ACCOUNT": checkpointed(qj.account_violations(tables)),
                   "TXN": checkpointed(qj.txn_violations(tables))}
-    rejected = (violations["CUSTOMER"].select("batch_id").unionByName(violations["ACCOUNT"].select("batch_id"))
-                .unionByName(violations["TXN"].select("batch_id"))
-                .groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected_rows")))
+    rejected = (violations["CUSTOMER"].unionByName(violations["ACCOUNT"]).unionByName(violations["TXN"])
+                .groupBy("batch_id").agg(F.sum("n").alias("rejected_rows")))
     volume = q.volume_check(tables.read("load_batch"), staged_txn_counts(tables.read("stg_txn")))
     verdict = checkpointed(q.batch_verdicts(volume, rejected))
     parts = []
     for entity, table, key in ENTITIES:
         staged = tables.read(table).groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("staged_cnt"), F.countDistinct(key).alias("keys"))
-        rej = violations[entity].groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected_cnt"))
+        rej = violations[entity].groupBy("batch_id").agg(F.sum("n").alias("rejected_cnt"))
         parts.append(verdict.join(staged, "batch_id", "left").join(rej, "batch_id", "left")
                      .select("batch_id", F.lit(entity).alias("entity"),
                              F.coalesce("staged_cnt", F.lit(0)).cast("bigint").alias("staged_cnt"),

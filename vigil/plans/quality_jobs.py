@@ -34,11 +34,11 @@ def account_violations(tables: Tables) -> DataFrame:
     return q.account_violations(tables.read("stg_account"), tables.read("stg_customer"), tables.read("mst_customer"))
 
 
-def txn_violations(tables: Tables) -> DataFrame:
+def txn_violations(tables: Tables, with_keys: bool = True) -> DataFrame:
     ledger, stg = tables.read("load_batch"), tables.read("stg_txn")
     return q.txn_violations(stg, tables.read("stg_account"), tables.read("mst_account"), tables.read("mst_txn"),
                             known_txn_types(tables.read("ref_txn_type")), q.posting_days(ledger),
-                            lookback_days(ledger, stg))
+                            lookback_days(ledger, stg), with_keys)
 
 
 def customer_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def account_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def txn_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged transaction rows breaking the transaction rules, per batch and rule."""
-    return q.reject_counts(txn_violations(Tables(spark, data_dir)))
+    return q.reject_counts(txn_violations(Tables(spark, data_dir), with_keys=False))
 
 
 def rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +76,10 @@ def volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(tables: Tables) -> DataFrame:
     """Sum of all reject counts per batch over the three entities."""
-    allv = (customer_violations(tables).select("batch_id")
-            .unionByName(account_violations(tables).select("batch_id"))
-            .unionByName(txn_violations(tables).select("batch_id")))
-    return allv.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected_rows"))
+    allv = (customer_violations(tables).select("batch_id", "n")
+            .unionByName(account_violations(tables).select("batch_id", "n"))
+            .unionByName(txn_violations(tables, with_keys=False).select("batch_id", "n")))
+    return allv.groupBy("batch_id").agg(F.sum("n").alias("rejected_rows"))
 
 
 def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

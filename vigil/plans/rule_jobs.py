@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigil.operators.delivery import export_alerts
 from vigil.operators.payload import payload_violations
@@ -24,10 +25,14 @@ def payload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_violations(export_alerts(t.read("alert"), t.read("alert_delivery"), t.read("rule_def")))
 
 
-def synthetic_transactions(spark: SparkSession, data_dir: str, per_account: int = 10, seed: int = 42) -> DataFrame:
-    """A generated staged transaction batch for the next business date, ten
-    transactions per account of the master."""
+def synthetic_rows(spark: SparkSession, data_dir: str, per_account: int = 10, seed: int = 42) -> DataFrame:
+    """A generated staged batch for the next business date: ten transactions
+    per account of the master, the accounts and their customers.  ``entity``
+    names the staging table's kind; columns of the other kinds are null."""
     t = Tables(spark, data_dir)
-    txn, _, _ = synthetic_batch(t.read("mst_account"), known_txn_types(t.read("ref_txn_type")),
-                                next_business_date(t.read("load_batch")), per_account, seed)
-    return txn
+    parts = synthetic_batch(t.read("mst_account"), known_txn_types(t.read("ref_txn_type")),
+                            next_business_date(t.read("load_batch")), per_account, seed)
+    txn, accounts, customers = (part.withColumn("entity", F.lit(entity))
+                                for part, entity in zip(parts, ("TXN", "ACCOUNT", "CUSTOMER")))
+    return (txn.unionByName(accounts, allowMissingColumns=True)
+            .unionByName(customers, allowMissingColumns=True))
