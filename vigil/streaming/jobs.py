@@ -61,8 +61,8 @@ def staged_batches(spark: SparkSession, data_dir: str, work_dir: str | None = No
         stg = tables.read("stg_txn").where(F.col("batch_id").isin(ids))
         violations = q.txn_violations(stg, tables.read("stg_account"), tables.read("mst_account"), tables.read("mst_txn"),
                                       known_txn_types(tables.read("ref_txn_type")), q.posting_days(ledger),
-                                      lookback_days(ledger, stg))
-        rejected = violations.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected_rows"))
+                                      lookback_days(ledger, stg), with_keys=False)
+        rejected = violations.groupBy("batch_id").agg(F.sum("n").alias("rejected_rows"))
         add_part(stg.groupBy("batch_id").agg(F.count(F.lit(1)).alias("staged_rows")).join(rejected, "batch_id", "left")
                  .select("batch_id", "staged_rows", F.coalesce("rejected_rows", F.lit(0)).cast("bigint").alias("rejected_rows")),
                  f"{work}/processed")
