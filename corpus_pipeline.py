@@ -39,9 +39,21 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of every near-duplicate group."""
-    groups = near_duplicates(docs, shingle=4, distance=4).filter("doc = component").select(F.col("doc").alias("kept_id"))
-    return docs.join(groups.distinct(), F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """Keeps one row of every near-duplicate group: one with the smallest id,
+    or with a null id if the group has no other.
+
+    Rows are told apart by a key of their own, since ids may be null, shared by
+    different texts or repeated.  The keys are written with the rows, because
+    Spark may number them differently when it reads the input again.
+    """
+    path = new_work_dir(spark, "keyed")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates(rows.select("key", "row.text"), "key", shingle=4, distance=4)
+    ids = rows.select("key", F.col("row.doc_id").alias("id"))
+    kept = groups.join(ids, F.col("doc") == F.col("key")).groupBy("component").agg(
+        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first")).select("first.key")
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -352,3 +352,13 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, folder):
         assert after.columns == docs.columns and 0.6 * docs.count() <= after.count() <= docs.count()
         docs = after
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).count() == docs.count()
+
+
+def test_one_row_of_every_near_duplicate_group_stays(spark):
+    import corpus_pipeline
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(60)) for name in ("sun", "moon", "star", "sky"))
+    rows = [(None, one), (None, two), (7, two), (5, three), (5, four), (3, three), (9, "rain " + LONG), (9, "rain " + LONG), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(
+        [(None, one), (7, two), (3, three), (5, four), (9, "rain " + LONG), (None, None)], key=repr)
