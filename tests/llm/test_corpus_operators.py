@@ -61,7 +61,14 @@ def texts(spark, folder, odd):
 # Line dedup
 
 def sentences(text):
-    return [x for x in re.split(r"(?<=\n)|(?<=[.!?] )", text or "")]
+    """Lines and sentences, each with the blank lines after it."""
+    pieces = []
+    for piece in re.split(r"(?<=\n)|(?<=[.!?] )", text or ""):
+        if pieces and not piece.split("\n")[0].strip():
+            pieces[-1] += piece
+        else:
+            pieces.append(piece)
+    return pieces
 
 
 PASSAGE = ("The first sentence of the passage has a number of words. Then a second one follows it with rather more of "
@@ -78,15 +85,24 @@ def test_passages_stay_once_and_are_found_inside_paragraphs(spark):
     assert got[3]["kept_text"] == "" and got[3]["n_removed"] == 6
 
 
+@pytest.mark.parametrize("passage", [
+    "".join(f"item{i}\n" for i in range(60)), "".join(f"verse {i}\n \n\n" for i in range(30)),
+    "".join(f"{i}\t{i * i}\t\tcell{i}\n" for i in range(20)), "".join(f"\u4e2d\u6587\u5b57{chr(0x4e00 + i)}\n" for i in range(15))])
+def test_passages_of_short_lines_are_found(spark, passage):
+    docs = documents(spark, ["Own start.\n" + passage + "Own end.", "\n\nAnother start.\n" + passage + "Another end."])
+    got = {r["row"]["doc_id"]: r["kept_text"] for r in drop_repeated_lines(docs).collect()}
+    assert got == {0: "Own start.\n" + passage + "Own end.", 1: "\n\nAnother start.\nAnother end."}
+
+
 def test_line_dedup_deletes_exactly_the_later_runs(texts):
     docs, given = texts
     runs, gone = {}, {doc: set() for doc in given}
     for doc, text in given.items():
         norm = [x.strip(" \t\r\n").lower() for x in sentences(text)]
-        words = [len(x.split(" ")) if x else 0 for x in norm]
+        words = [len(re.findall(r"[\u3040-\u30ff\u4e00-\u9fff]|[^\s\u3040-\u30ff\u4e00-\u9fff]+", x)) for x in norm]
         for i in range(len(norm)):
-            ahead = next((n for n in range(1, 13) if i + n <= len(norm) and sum(words[i:i + n]) >= 20), None)
-            behind = next((n for n in range(1, 13) if i + 1 >= n and sum(words[i + 1 - n:i + 1]) >= 20), None)
+            ahead = next((n for n in range(1, len(norm) - i + 1) if sum(words[i:i + n]) >= 20), None)
+            behind = next((n for n in range(1, i + 2) if sum(words[i + 1 - n:i + 1]) >= 20), None)
             for first, size in ((i, ahead), (i + 1 - (behind or 0), behind)):
                 if size:
                     runs.setdefault(tuple(norm[first:first + size]), set()).add((doc, first))
