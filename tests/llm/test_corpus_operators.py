@@ -94,6 +94,17 @@ def test_passages_of_short_lines_are_found(spark, passage):
     assert got == {0: "Own start.\n" + passage + "Own end.", 1: "\n\nAnother start.\nAnother end."}
 
 
+def test_every_repeated_passage_of_fifty_words_is_found(spark):
+    def line(name, n):
+        return " ".join(f"{name}x{i}" for i in range(n)) + "\n"
+    passages = [passage for k in range(20) for passage in (line(f"a{k}", 50), line(f"b{k}", 40) + line(f"c{k}", 15), line(f"d{k}", 30) + line(f"e{k}", 20))]
+    docs = documents(spark, [line(f"{side}{k}", 25) + passage + line(f"{side}end{k}", 25) for side in ("left", "right") for k, passage in enumerate(passages)])
+    got = {r["row"]["doc_id"]: r["kept_text"] for r in drop_repeated_lines(docs).collect()}
+    for k, passage in enumerate(passages):
+        assert passage in got[k]
+        assert got[len(passages) + k] == line(f"right{k}", 25) + line(f"rightend{k}", 25)
+
+
 def test_line_dedup_deletes_exactly_the_later_runs(texts):
     docs, given = texts
     runs, gone = {}, {doc: set() for doc in given}

@@ -4,12 +4,14 @@ Winnowing over line hashes.  A line ends at a line break or after a sentence,
 so a passage pasted into the middle of a paragraph is found too; blank lines
 belong to the line before them.  From every line on, the shortest run of lines
 with ``min_words`` words is hashed, however many lines that takes; the smallest
-hash of each ``window`` neighbouring runs is a fingerprint.  Any repeated
-stretch of ``window`` runs therefore shares a fingerprint.  Equal fingerprints
-are joined, the match is extended to the equal runs on both sides, and every
-run but its first occurrence (by document id, then position) is deleted.  Only
-runs near a shared fingerprint are compared, and a run is held against its
-first occurrence only, so no pairs of documents arise.
+hash of each ``window`` neighbouring runs is a fingerprint, and so is every run
+that begins with a line of over 1.5 times ``min_words`` words.  With a window of
+two, any repeated passage of whole lines with 2.5 times ``min_words`` words
+therefore shares a fingerprint: it holds two runs or begins with such a line.
+Equal fingerprints are joined, the match is extended to the equal runs on both
+sides, and every run but its first occurrence (by document id, then position)
+is deleted.  Only runs near a shared fingerprint are compared, and a run is
+held against its first occurrence only, so no pairs of documents arise.
 """
 
 from __future__ import annotations
@@ -78,13 +80,14 @@ def line_prints(docs: DataFrame, min_words: int, window: int) -> DataFrame:
         _last(line, start, i, min_words), lambda last: F.when(last.isNotNull(), _run_hash(
             F.col("hashes"), i, F.coalesce(last - i + 1, F.lit(1)))))))
 
-    def minima(r: Column) -> Column:
+    def chosen(r: Column) -> Column:
         def place(_, i: Column) -> Column:
             near = F.slice(r, i + 1, window)
             return i + F.array_position(near, F.array_min(near)).cast("int") - 1
-        return F.transform(F.array_distinct(F.filter(F.transform(r, place), lambda at: at.isNotNull())),
+        long = F.transform("words", lambda n, i: F.when(2 * n > 3 * min_words, i))
+        return F.transform(F.array_distinct(F.filter(F.concat(F.transform(r, place), long), lambda at: at.isNotNull())),
                            lambda at: F.struct(at.alias("at"), F.get(r, at).alias("run")))
-    return lines.select("doc", "key", "hashes", "words", let(runs, minima).alias("prints"))
+    return lines.select("doc", "key", "hashes", "words", let(runs, chosen).alias("prints"))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 20, window: int = 2) -> DataFrame:
