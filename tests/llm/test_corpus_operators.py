@@ -317,11 +317,18 @@ def test_quality_counts(texts):
 
 def test_documents_of_boilerplate_are_rejected_per_host(spark):
     menu = "Home and news and sport and weather and travel and food and more of all that we have here"
-    rows = [(i, f"{menu} to read\nNo {i}", "busy") for i in range(25)] + [(100, f"{menu} to read\nNo", "calm")]
+    rows = [(i, f"{menu} to read\nOwn words {i}", "busy") for i in range(25)] + [(100, f"{menu} to read\nOwn words", "calm")]
     got = {r["doc_id"]: r["kept"] for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert [i for i, kept in got.items() if kept] == [100]
 
 
+def test_copies_of_a_page_count_as_documents_of_their_host(spark):
+    page = " ".join(f"login{i}" for i in range(30))
+    rows = [(i, page, "many") for i in range(21)] + [(100 + i, page, "few") for i in range(20)] + [(200, page, "one")] * 30
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(got) == len(rows) and all(r["kept"] == (r["doc_id"] >= 100) for r in got)
+
+
 # BPE
 
 def test_tokens_equal_the_library(texts):

@@ -38,7 +38,7 @@ def repeated_words(words: Column, size: int = 8) -> Column:
 
 def line_profile(docs: DataFrame, host: str) -> DataFrame:
     """Counts of every text, and per line the hash of host and normalised line
-    with its number of word characters.  ``key`` is one per host and text."""
+    with its number of word characters.  ``key`` is one per host and document."""
     def solid(x: Column) -> Column:
         return F.length(F.translate(x, _BLANKS, ""))
 
@@ -47,7 +47,7 @@ def line_profile(docs: DataFrame, host: str) -> DataFrame:
     shared = F.transform("lines", lambda x: F.struct(
         F.xxhash64("host", F.lower(F.btrim(x, F.lit(_BLANKS)))).alias("line"), solid(x).alias("chars")))
     site = F.coalesce(F.col("row")[host].cast("string"), F.lit(""))
-    return (docs.select("doc", F.xxhash64(site, "text").alias("key"), site.alias("host"), "text",
+    return (docs.select("doc", F.xxhash64(site, "key").alias("key"), site.alias("host"), "text",
                         lines.alias("lines"), F.when(F.btrim("text", F.lit(_BLANKS)) == "", F.array().cast("array<string>"))
                         .otherwise(words).alias("words"))
             .select("doc", "key", "host", F.size("words").alias("n_words"), solid(F.col("text")).alias("word_chars"),
@@ -57,14 +57,15 @@ def line_profile(docs: DataFrame, host: str) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
-                  max_docs: int = 20, least_left: float = 0.1) -> DataFrame:
+                  max_docs: int = 20, least_left: float = 0.3) -> DataFrame:
     """One row per document: ``doc_id``, its counts, ``base_failed`` (under 20
     words, or over 30 % of them in repeated windows), ``left_share`` (share of
-    its characters outside lines that over ``max_docs`` different texts of its
-    host have) and ``kept`` (no base failure and at least ``least_left`` left).
+    its characters outside lines that over ``max_docs`` documents of its host
+    have) and ``kept`` (no base failure and at least ``least_left`` left).
 
     Null and blank texts have no words and fail; a null host is a host of its
-    own; copies of a text count once, since they are no boilerplate.
+    own; copies of one text under several ids count as several documents, and
+    repeated rows of one id once.
     """
     profile = checkpointed(line_profile(keyed(docs, doc_id, text), host))
     once = profile.select("key", "lines").dropDuplicates(["key"])
