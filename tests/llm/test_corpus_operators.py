@@ -322,6 +322,14 @@ def test_documents_of_boilerplate_are_rejected_per_host(spark):
     assert [i for i, kept in got.items() if kept] == [100]
 
 
+def test_common_lines_are_taken_out_of_the_text(spark):
+    own = " ".join(f"own{i}" for i in range(30))
+    rows = [(i, f"Home | News\n\n{own} {i}\n  home | NEWS\nend {i}", "busy") for i in range(21)]
+    rows += [(100, f"Home | News\n{own}", "calm"), (101, None, "busy"), (102, "Home | News", "busy")]
+    got = {r["doc_id"]: r["kept_text"] for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: f"\n{own} {i}\nend {i}" for i in range(21)} | {100: f"Home | News\n{own}", 101: None, 102: ""}
+
+
 def test_copies_of_a_page_count_as_documents_of_their_host(spark):
     page = " ".join(f"login{i}" for i in range(30))
     rows = [(i, page, "many") for i in range(21)] + [(100 + i, page, "few") for i in range(20)] + [(200, page, "one")] * 30

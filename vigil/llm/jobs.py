@@ -74,8 +74,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and verdict of the quality rules for every document."""
-    return judge_quality(table(spark, folder, "documents"))
+    """Counts and verdict of the quality rules for every document, and its text
+    without the lines that many documents of its host share."""
+    return judge_quality(table(spark, folder, "documents")).withColumnRenamed("kept_text", "text")
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Boilerplate such as menus and notices repeats over the documents of one host.
 Lines are normalised and hashed, the distinct documents per host and line are
-counted, and lines above the limit are taken out; a document of which too
-little is left is rejected.
+counted, and lines above the limit are taken out of the text; a document of
+which too little is left is rejected.
 """
 
 from __future__ import annotations
@@ -36,21 +36,23 @@ def repeated_words(words: Column, size: int = 8) -> Column:
         F.size(F.array_distinct(g)) == F.size(g), 0).otherwise(let(marked(g), covered))))
 
 
-def line_profile(docs: DataFrame, host: str) -> DataFrame:
-    """Counts of every text, and per line the hash of host and normalised line
-    with its number of word characters.  ``key`` is one per host and document."""
+def _line_hash(host: Column, line: Column) -> Column:
+    return F.xxhash64(host, F.lower(F.btrim(line, F.lit(_BLANKS))))
+
+
+def line_profile(docs: DataFrame) -> DataFrame:
+    """Counts of every document (``key``), and per line the hash of host and
+    normalised line with its number of word characters."""
     def solid(x: Column) -> Column:
         return F.length(F.translate(x, _BLANKS, ""))
 
     lines = F.filter(F.split(F.col("text"), "\n"), lambda x: F.btrim(x, F.lit(_BLANKS)) != "")
     words = F.split(F.btrim("text", F.lit(_BLANKS)), f"[{SPACES}]+")
-    shared = F.transform("lines", lambda x: F.struct(
-        F.xxhash64("host", F.lower(F.btrim(x, F.lit(_BLANKS)))).alias("line"), solid(x).alias("chars")))
-    site = F.coalesce(F.col("row")[host].cast("string"), F.lit(""))
-    return (docs.select("doc", F.xxhash64(site, "key").alias("key"), site.alias("host"), "text",
-                        lines.alias("lines"), F.when(F.btrim("text", F.lit(_BLANKS)) == "", F.array().cast("array<string>"))
+    shared = F.transform("lines", lambda x: F.struct(_line_hash(F.col("host"), x).alias("line"), solid(x).alias("chars")))
+    return (docs.select("key", "host", "text", lines.alias("lines"),
+                        F.when(F.btrim("text", F.lit(_BLANKS)) == "", F.array().cast("array<string>"))
                         .otherwise(words).alias("words"))
-            .select("doc", "key", "host", F.size("words").alias("n_words"), solid(F.col("text")).alias("word_chars"),
+            .select("key", F.size("words").alias("n_words"), solid(F.col("text")).alias("word_chars"),
                     (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).alias("n_symbols"),
                     (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
                     repeated_words(F.col("words")).alias("n_repeat_words"), shared.alias("lines")))
@@ -61,23 +63,28 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", h
     """One row per document: ``doc_id``, its counts, ``base_failed`` (under 20
     words, or over 30 % of them in repeated windows), ``left_share`` (share of
     its characters outside lines that over ``max_docs`` documents of its host
-    have) and ``kept`` (no base failure and at least ``least_left`` left).
+    have), ``kept`` (no base failure and at least ``least_left`` left) and
+    ``kept_text`` (the text without those lines).
 
-    Null and blank texts have no words and fail; a null host is a host of its
-    own; copies of one text under several ids count as several documents, and
-    repeated rows of one id once.
+    Null and blank texts have no words and fail; a null text stays null; a null
+    host is a host of its own; copies of one text under several ids count as
+    several documents, and repeated rows of one id once.
     """
-    profile = checkpointed(line_profile(keyed(docs, doc_id, text), host))
-    once = profile.select("key", "lines").dropDuplicates(["key"])
-    per_doc = once.select(F.explode(F.array_distinct(F.col("lines")["line"])).alias("line"))
+    site = F.coalesce(F.col("row")[host].cast("string"), F.lit(""))
+    rows = keyed(docs, doc_id, text).select("doc", F.xxhash64(site, "key").alias("key"), site.alias("host"), "text",
+                                            F.col("row")[text].alias("given"))
+    profile = checkpointed(line_profile(rows)).dropDuplicates(["key"])
+    per_doc = profile.select(F.explode(F.array_distinct(F.col("lines")["line"])).alias("line"))
     common = per_doc.groupBy("line").agg(F.count("*").alias("n")).filter(F.col("n") > max_docs).select("line")
-    lines = once.select("key", F.explode("lines").alias("at")).select("key", "at.line", "at.chars")
-    removed = lines.join(common, "line").groupBy("key").agg(F.sum("chars").alias("removed"))
+    lines = profile.select("key", F.explode("lines").alias("at")).select("key", "at.line", "at.chars")
+    removed = lines.join(common, "line").groupBy("key").agg(F.sum("chars").alias("removed"), F.collect_set("line").alias("gone"))
     left = 1 - F.coalesce("removed", F.lit(0)) / F.greatest("word_chars", F.lit(1))
+    kept_text = F.when(F.col("gone").isNull(), F.col("given")).otherwise(F.array_join(F.filter(
+        F.split("text", "\n"), lambda x: ~F.array_contains("gone", _line_hash(F.col("host"), x))), "\n"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return (profile.join(removed, "key", "left")
+    return (rows.join(profile.drop("lines").join(removed, "key", "left"), "key")
             .select(F.col("doc").alias("doc_id"), *[F.col(c).cast("long").alias(c) for c in counts],
-                    failed.alias("base_failed"), left.alias("left_share"))
+                    failed.alias("base_failed"), left.alias("left_share"), kept_text.alias("kept_text"))
             .select("doc_id", *counts, "base_failed", (~F.col("base_failed") & (F.col("left_share") >= least_left)).alias("kept"),
-                    "left_share"))
+                    "left_share", "kept_text"))
