@@ -17,7 +17,7 @@ from vigil.llm.bpe import encode_texts
 from vigil.llm.chat_format import PART, chat_digests, format_chats
 from vigil.llm.decontaminate import contamination, find_passages, without_passages
 from vigil.llm.language_id import codewords, identify, train_languages
-from vigil.llm.licenses import NOTICES, TEXTS, scan_licenses
+from vigil.llm.licenses import NOTICES, TEXTS, license_texts, scan_licenses
 from vigil.llm.line_dedup import drop_repeated_lines
 from vigil.llm.quality_classifier import score_quality, train_quality
 from vigil.llm.quality_rules import judge_quality
@@ -373,6 +373,27 @@ def test_licences_are_found_in_any_spelling(spark):
                    4: ([], 0, None), 5: (["CC-BY-4.0", "CC-BY-NC-4.0"], 2, None)}
 
 
+def test_full_licences_and_file_headers_are_found(spark):
+    full = license_texts()
+    bsd = next(text for name, text in full if name == "BSD-3-Clause")
+    bsd = bsd.replace("the University", "Some Company").replace("REGENTS AND", "COPYRIGHT HOLDERS AND").replace("REGENTS OR", "COPYRIGHT OWNER OR")
+    header = """/*
+ * Copyright 2020 Someone
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ */
+package some.thing;"""
+    cases = [*((text, [name], name) for name, text in full), ("ISC License\n\nCopyright (c) 2020 Someone\n\n" + TEXTS[1][1], ["ISC"], "ISC"),
+             ("BSD 3-Clause License\n\nCopyright (c) 2020, Someone\n" + bsd, ["BSD-3-Clause"], "BSD-3-Clause"), (header, ["Apache-2.0"], None),
+             (header.replace(" *", "#").replace("2020 Someone\n#", "2020 Someone"), ["Apache-2.0"], None)]
+    got = {r["doc_id"]: (r["licenses"], r["whole_license"]) for r in scan_licenses(documents(spark, [c[0] for c in cases])).collect()}
+    assert got == {i: c[1:] for i, c in enumerate(cases)}
+
+
 # Empty tables and the whole pipeline
 
 def test_empty_tables_give_empty_results(spark, odd):
