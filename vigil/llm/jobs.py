@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from vigil.llm.bpe import encode_texts, read_vocabulary
 from vigil.llm.decontaminate import contamination
+from vigil.llm.fill_middle import fill_in_middle
+from vigil.llm.filter_audit import audit_orders, failure_masks
 from vigil.llm.language_id import identify, train_languages
 from vigil.llm.licenses import scan_licenses
 from vigil.llm.line_dedup import drop_repeated_lines
 from vigil.llm.quality_classifier import score_quality, train_quality
 from vigil.llm.quality_rules import judge_quality
 from vigil.llm.simhash import near_duplicates
+from vigil.llm.substring_dedup import drop_repeated_passages
 from vigil.llm.url_filter import Rule, judge_urls
 
 #: Site policy: English pages of example.com are blocked except on its main
@@ -94,3 +97,20 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that every document names or consists of."""
     return scan_licenses(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes in every order, per language."""
+    return audit_orders(failure_masks(table(spark, folder, "documents"), table(spark, folder, "labels")))
+
+
+def middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut and rearranged for fill-in-the-middle training, as
+    digests of the output and of the text rebuilt from it."""
+    return fill_in_middle(table(spark, folder, "documents"), digests=True)
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the words of any passage of 35 words that occurs
+    anywhere else, as a digest."""
+    return drop_repeated_passages(table(spark, folder, "documents"), digests=True)
