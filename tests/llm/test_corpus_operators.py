@@ -339,6 +339,16 @@ def test_copies_of_a_page_count_as_documents_of_their_host(spark):
 
 # BPE
 
+
+def test_common_lines_go_from_every_text_and_all_other_lines_stay_in_place(spark):
+    menu, own = ["Home | About us", "", "  Contact  "], [f"line {k} of a long own text" for k in range(20_000)]
+    texts = {i: "\n".join([menu[0], f"own {i}", menu[1], menu[2].upper(), f"end {i}", menu[0]]) for i in range(30)}
+    texts[30] = "\n".join(line for o in own for line in (o, menu[0]))
+    rows = [(i, t, "one host") for i, t in texts.items()]
+    got = {r["doc_id"]: r["kept_text"] for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: f"own {i}\n\nend {i}" for i in range(30)} | {30: "\n".join(own)}
+
+
 def test_tokens_equal_the_library(texts):
     tokenizers = pytest.importorskip("tokenizers")
     docs, given = texts
