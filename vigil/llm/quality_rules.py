@@ -107,7 +107,7 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", h
     # Most texts lose no line; they go straight out instead of through the join.
     marked = _marked(profile.drop("lines", "host"), removed.select("key"))
     whole = marked.filter("NOT marked").withColumns({"removed": F.lit(0).cast("long"), "gone": F.lit(None).cast("array<int>")})
-    joined = whole.unionByName(marked.filter("marked").join(removed, "key", "left"))
+    joined = whole.unionByName(marked.filter("marked").join(removed.hint("merge"), "key", "left"))
     left = 1 - F.coalesce("removed", F.lit(0)) / F.greatest("word_chars", F.lit(1))
     pieces = F.split("text", "\n")
     stay = let(pieces, lambda p: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(p) - 1), F.col("gone")),
