@@ -91,7 +91,7 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", h
     spark, work = docs.sparkSession, new_work_dir(docs.sparkSession, "lines")
 
     def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{work}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
     site = F.coalesce(F.col("row")[host].cast("string"), F.lit(""))
