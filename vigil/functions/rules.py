@@ -15,6 +15,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.templates import ADDED
+
 TEMPLATES = (
     "AGGREGATE", "FLOW_THROUGH", "SEQUENCE", "DORMANT_REACTIVATION", "BASELINE_DEVIATION", "NEW_ATTRIBUTE",
 )
@@ -112,6 +114,8 @@ class Rule:
     def lookback_days(self) -> int:
         """How many posting days before the as-of day the rule reads."""
         t = self.template
+        if t in ADDED:
+            return ADDED[t].lookback(self)
         if t in ("AGGREGATE", "FLOW_THROUGH"):
             return self.int_param("window_days") - 1
         if t == "SEQUENCE":
@@ -149,11 +153,13 @@ def active_rules(rule_def: DataFrame) -> list[Rule]:
 def config_problems(template: str, config: Any) -> list[str]:
     """Plain-language problems of one configuration for its template."""
     problems: list[str] = []
-    if template not in TEMPLATES:
+    added = ADDED.get(template)
+    if template not in TEMPLATES and added is None:
         return [f"unknown template {template}"]
     if not isinstance(config, dict):
         return ["config is not a JSON object"]
-    for key in sorted(set(config) - KEYS[template]):
+    keys = KEYS[template] if added is None else {"product_types", "filter", *added.keys}
+    for key in sorted(set(config) - keys):
         problems.append(f"unknown key {key}")
     products = config.get("product_types")
     if products is not None:
@@ -163,7 +169,7 @@ def config_problems(template: str, config: Any) -> list[str]:
             for p in products:
                 if p not in PRODUCT_TYPES:
                     problems.append(f"unknown product type {p}")
-    for role in ROLES[template]:
+    for role in ROLES.get(template, ("filter",)):
         raw = config.get(role)
         if raw is None:
             if role != "filter":
@@ -200,7 +206,9 @@ def config_problems(template: str, config: Any) -> list[str]:
         elif value < minimum:
             problems.append(f"{key} must be at least {minimum}")
 
-    if template == "AGGREGATE":
+    if added is not None:
+        problems.extend(added.problems(config))
+    elif template == "AGGREGATE":
         need_int("window_days", 1)
         need_int("min_count", 1, required=False)
         problems.extend(_number_problem("min_sum", config.get("min_sum", 0), minimum=0))
@@ -245,6 +253,13 @@ def config_problems(template: str, config: Any) -> list[str]:
     return problems
 
 
+def check_config(rule: Rule) -> None:
+    """Refuses a rule that its template cannot run, naming the rule."""
+    problems = config_problems(rule.template, rule.config)
+    if problems:
+        raise RuleConfigError(f"rule {rule.rule_code} v{rule.version}: {'; '.join(problems)}")
+
+
 def _number_problem(key: str, value: Any, minimum: float | None = None, strict: bool = False) -> list[str]:
     try:
         number = _decimal(value)

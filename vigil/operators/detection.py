@@ -7,7 +7,8 @@ All rules of one run share work:
   (account, posting day) and then per account.  Every rule contributes
   conditional sums and counts to the same two aggregations.  The first level
   bounds what a very busy account sends through the shuffle to one row per
-  day, whatever its number of transactions.  Sums run on exact long units.
+  day, whatever its number of transactions.  Templates added by the user
+  contribute their aggregates to the same scan.
 * DORMANT_REACTIVATION starts from the as-of day: the few accounts whose
   total reaches the threshold are then looked up in the history (quiet
   period, last activity), so the long dormancy period never widens the
@@ -37,6 +38,7 @@ from pyspark.sql import types as T
 from vigil.functions.filters import filter_sql
 from vigil.functions.rules import Rule
 from vigil.functions.sql import case_by_rule, q
+from vigil.functions.templates import ADDED
 
 TOTAL = T.DecimalType(29, 4)
 AGG_FAMILY = ("AGGREGATE", "FLOW_THROUGH", "BASELINE_DEVIATION")
@@ -56,6 +58,7 @@ METRIC_FIELDS: tuple[tuple[str, str], ...] = (
     ("then_total", "DECIMAL(29,4)"),
     ("last_recent", "DATE"),
     ("new_values", "ARRAY<STRING>"),
+    ("measures", "STRING"),  # of a template added by the user, as JSON
 )
 METRIC_NAMES = tuple(name for name, _ in METRIC_FIELDS if name != "hit")
 
@@ -130,6 +133,10 @@ class _AggFamily:
                         f"sum(CASE WHEN {fin} THEN amount END) AS {p}in",
                         f"count(CASE WHEN {fout} THEN 1 END) AS {p}outc",
                         f"sum(CASE WHEN {fout} THEN amount END) AS {p}out"]
+            else:
+                f = f"{self._f(r)} AND posting_date >= {q(_days(self.day, r.lookback_days()))}"
+                out += [f"count(CASE WHEN {f} THEN 1 END) AS {p}cnt",
+                        *(f"{e} FILTER (WHERE {f}) AS {p}d_{name}" for name, e in ADDED[r.template].days(r).items())]
         return out
 
     def level2(self) -> list[str]:
@@ -154,6 +161,10 @@ class _AggFamily:
                         f"sum(CASE WHEN {in_base} THEN {metric} END) AS {p}base",
                         f"coalesce(sum(CASE WHEN {in_base} THEN {p}cnt END), 0) AS {p}base_rows",
                         f"count(CASE WHEN {in_base} AND {p}cnt > 0 THEN 1 END) AS {p}active"]
+            else:
+                days = {name: f"{p}d_{name}" for name in ADDED[r.template].days(r)}
+                out += [f"coalesce(sum({p}cnt), 0) AS {p}cnt", f"coalesce(sum(CASE WHEN {on_d} THEN {p}cnt END), 0) AS {p}on_d",
+                        *(f"{e.format(**days)} AS {p}{name}" for name, e in ADDED[r.template].accounts(r).items())]
         return out
 
     def results(self) -> list[str]:
@@ -180,13 +191,17 @@ class _AggFamily:
                        f"AND {m(p + 'today')} * {n} >= {q(r.dec_param('multiplier'))} * {m(p + 'base')}")
                 structs.append(metric_struct_sql({"rule_code": code, "hit": hit, "today": m(p + "today"),
                                                   "base": m(p + "base"), "active_days": f"{p}active"}))
+            else:
+                found = {name: p + name for name in ADDED[r.template].accounts(r)}
+                pairs = ", ".join(f"'{name}', {column}" for name, column in found.items())
+                structs.append(metric_struct_sql({
+                    "rule_code": code, "hit": f"{p}on_d > 0 AND ({ADDED[r.template].hit(r).format(**found)})",
+                    "txn_count": f"{p}cnt", "measures": f"to_json(named_struct({pairs}))"}))
         return structs
 
     def hits(self, txn: DataFrame) -> DataFrame:
         start = _days(self.day, self.lookback())
-        rows = (txn.where(F.expr(f"posting_date >= {q(start)} AND posting_date <= {self.d} "
-                                 f"AND ({self.row_predicate()})"))
-                .select("account_id", "posting_date", "txn_type", "direction", "channel", "amount"))
+        rows = txn.where(F.expr(f"posting_date >= {q(start)} AND posting_date <= {self.d} AND ({self.row_predicate()})"))
         days = rows.groupBy("account_id", "posting_date").agg(*_exprs(self.level1()))
         accounts = days.groupBy("account_id").agg(*_exprs(self.level2()))
         return (accounts.select("account_id", F.expr(f"explode(array({', '.join(self.results())})) AS m"))
@@ -314,7 +329,7 @@ def detect(txn: DataFrame, account: DataFrame, rules: Sequence[Rule], as_of: dt.
     """
     cash = tuple(cash)
     parts: list[DataFrame] = []
-    family = [r for r in rules if r.template in AGG_FAMILY]
+    family = [r for r in rules if r.template in AGG_FAMILY or r.template in ADDED]
     if family:
         parts.append(_AggFamily(family, as_of, cash).hits(txn))
     dormant = [r for r in rules if r.template == "DORMANT_REACTIVATION"]
@@ -354,9 +369,8 @@ def evidence_links(txn: DataFrame, hits: DataFrame, rules: Sequence[Rule], as_of
     for r in rules:
         if r.template == "NEW_ATTRIBUTE":
             continue
-        if r.template == "AGGREGATE":
-            e = (f"{filter_sql(r.filter(), cash)} AND "
-                 f"posting_date >= {q(_days(as_of, r.int_param('window_days') - 1))}")
+        if r.template == "AGGREGATE" or r.template in ADDED:
+            e = f"{filter_sql(r.filter(), cash)} AND posting_date >= {q(_days(as_of, r.lookback_days()))}"
         elif r.template == "FLOW_THROUGH":
             e = (f"({filter_sql(r.filter('in'), cash)} OR {filter_sql(r.filter('out'), cash)}) "
                  f"AND posting_date >= {q(_days(as_of, r.int_param('window_days') - 1))}")

@@ -7,17 +7,22 @@ posting day of the history and the business date is the day after.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.filters import cash_types, filter_column
-from vigil.functions.rules import ROLES, Rule, active_rules
+from vigil.functions.rules import ROLES, Rule, active_rules, check_config
+from vigil.functions.templates import ADDED
 from vigil.operators.detection import detect, evidence_links, latest_posting_day
 from vigil.rulebook import shipped_rule
+from vigil.session import new_work_dir
 from vigil.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class DetectionInputs:
@@ -44,6 +49,45 @@ def load_inputs(spark: SparkSession, data_dir: str, templates: tuple[str, ...] |
         rules=rules, as_of=as_of or latest_posting_day(txn))
 
 
+def run_rules(inputs: DetectionInputs, out: str) -> tuple[DataFrame, dict[str, str]]:
+    """Hits of all rules, and the error of each rule that failed.
+
+    All rules share one scan.  Only if that fails do they run one by one, so
+    that a broken rule costs no hits but its own.
+    """
+    spark = inputs.txn.sparkSession
+
+    def run(rules: list[Rule], name: str) -> DataFrame:
+        for rule in rules:
+            if rule.template in ADDED:
+                check_config(rule)
+        path = f"{out}/hits/{name}"
+        detect(inputs.txn, inputs.account, rules, inputs.as_of, inputs.cash).write.parquet(path)
+        return spark.read.parquet(path)
+
+    try:
+        return run(inputs.rules, "all"), {}
+    except Exception as error:
+        log.warning("the shared scan failed, running rule by rule: %s", error)
+    hits, failed = detect(inputs.txn, inputs.account, [], inputs.as_of, inputs.cash), {}
+    for rule in inputs.rules:
+        try:
+            hits = hits.unionByName(run([rule], rule.rule_code))
+        except Exception as error:
+            log.error("rule %s failed: %s", rule.rule_code, error)
+            failed[rule.rule_code] = str(error)[:1000]
+    return hits, failed
+
+
+def scan_with(spark: SparkSession, data_dir: str, rules: list[Rule]) -> DataFrame:
+    """Hits of all ACTIVE rules and of further ``rules``, such as those of added
+    templates, in one scan.  A rule that fails costs no hits but its own."""
+    inputs = load_inputs(spark, data_dir)
+    every = replace(inputs, rules=[*inputs.rules, *rules])
+    hits, _ = run_rules(every, new_work_dir(spark, "scan"))
+    return _with_version(hits, every.rules)
+
+
 def _pct(numerator: Column, denominator: Column, scale: int, precision: int) -> Column:
     return F.round(F.try_divide(numerator, denominator), scale).cast(f"decimal({precision},{scale})")
 

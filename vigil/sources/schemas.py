@@ -72,6 +72,24 @@ SCHEMAS: dict[str, T.StructType] = {
         ("note", _S), ("channel", _S), ("received_count", _L), ("received_checksum", _S),
         ("reference", _S), ("file_name", _S), ("line_no", _I), ("raw_line", _S),
     ),
+    "alert_txn": _schema(("alert_id", _L), ("transaction_id", _S), ("posting_date", _D)),
+    "rule_run": _schema(
+        ("run_id", _L), ("rule_id", _L), ("rule_code", _S), ("business_date", _D), ("status", _S),
+        ("started_ts", _TS), ("ended_ts", _TS), ("alerts_created", _L), ("error_msg", _S),
+    ),
+    "nightly_run": _schema(
+        ("run_id", _L), ("business_date", _D), ("batch_id", _S), ("step", _S), ("status", _S),
+        ("started_ts", _TS), ("ended_ts", _TS), ("message", _S),
+    ),
+    # kept by the jobs themselves, so a folder of tables need not have them
+    "alert_event": _schema(
+        ("event_id", _L), ("event_type", _S), ("alert_id", _L), ("rule_code", _S), ("account_id", _S),
+        ("business_date", _D), ("delivery_id", _L), ("reason", _S), ("created_ts", _TS),
+    ),
+    "delivery_total": _schema(
+        ("delivery_id", _L), ("alert_count", _L), ("rule_counts", _S), ("checksum", _S), ("published_ts", _TS),
+    ),
 }
 
-ALERT_LINK = _schema(("alert_id", _L), ("transaction_id", _S), ("posting_date", _D))
+#: Tables that start empty where the folder has none.
+MADE_HERE = ("alert_event", "delivery_total")

@@ -13,7 +13,7 @@ Layout under the store root::
 
     manifest/                          append-only: table, posting_date, version, dropped, rows, committed_ts
     txn/v=<n>/posting_date=<day>/...   history rows written by one change
-    <table>/v=<n>/...                  full snapshots of a master or the ledger
+    <table>/v=<n>/...                  a full snapshot of a table, or rows added to it
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ MANIFEST = T.StructType([
 ])
 HISTORY = "txn"
 CLEANED = "cleaned/"  # followed by the id of a batch whose staged rows are no longer live
+ADDED = "added/"  # followed by the name of a table that got more rows
 
 
 class Store:
@@ -74,7 +75,11 @@ class Store:
     @contextmanager
     def change(self):
         """Makes all changes inside visible to readers together, by one
-        manifest file; an error leaves the store as it was."""
+        manifest file; an error leaves the store as it was.  A change within
+        another one becomes visible with the outer one."""
+        if self._changing:
+            yield
+            return
         entries = self._manifest_rows()
         before = len(entries)
         self._changing = True
@@ -158,16 +163,35 @@ class Store:
         gone = [e[0].removeprefix(CLEANED) for e in self._manifest_rows() if e[0].startswith(CLEANED)]
         return rows.where(F.col("batch_id").isNull() | ~F.col("batch_id").isin(gone)) if gone else rows
 
-    # whole-table snapshots -------------------------------------------------
-    def put_table(self, name: str, df: DataFrame) -> str:
+    # whole tables ----------------------------------------------------------
+    def put_table(self, name: str, df: DataFrame) -> None:
+        """Replace a table by a new snapshot."""
+        self._write(name, df, name)
+
+    def add_rows(self, name: str, df: DataFrame) -> DataFrame:
+        """Append rows to a table; returns them as they were written."""
+        return self._write(name, df, ADDED + name)
+
+    def _write(self, name: str, df: DataFrame, entry: str) -> DataFrame:
         version = self.new_version()
-        df.write.parquet(f"{self.root}/{name}/v={version}")
-        self._commit([(name, None, version, False, None)])
-        return version
+        path = f"{self.root}/{name}/v={version}"
+        df.write.parquet(path)
+        self._commit([(entry, None, version, False, None)])
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _versions(self, entry: str) -> list[str]:
+        return sorted(e[2] for e in self._manifest_rows() if e[0] == entry)
+
+    def added(self, name: str) -> DataFrame:
+        """Rows appended since the last snapshot of a table, or since its base."""
+        schema, snapshots = self.base_tables[name].schema, self._versions(name)
+        paths = [f"{self.root}/{name}/v={v}" for v in self._versions(ADDED + name) if not snapshots or v > snapshots[-1]]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def table(self, name: str) -> DataFrame:
-        """Latest committed snapshot of a table, else its base."""
-        latest = max((e[2] for e in self._manifest_rows() if e[0] == name), default=None)
-        if latest is None:
-            return self.base_tables[name]
-        return self.spark.read.schema(self.base_tables[name].schema).parquet(f"{self.root}/{name}/v={latest}")
+        """Latest committed snapshot of a table, else its base, with all rows added since."""
+        base, snapshots = self.base_tables[name], self._versions(name)
+        if snapshots:
+            base = self.spark.read.schema(base.schema).parquet(f"{self.root}/{name}/v={snapshots[-1]}")
+        since = [v for v in self._versions(ADDED + name) if not snapshots or v > snapshots[-1]]
+        return base.unionByName(self.added(name)) if since else base

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigil.sources.schemas import SCHEMAS
+from vigil.sources.files import exists
+from vigil.sources.schemas import MADE_HERE, SCHEMAS
 from vigil.sources.store import Store
 
 #: Session setting with the folder of the store that jobs share.
 STORE = "spark.vigil.store"
-STORED = ("mst_account", "mst_customer", "load_batch")
+STORED = ("mst_account", "mst_customer", "load_batch", "alert", "alert_delivery", "alert_txn", "alert_event",
+          "delivery_total", "rule_run", "nightly_run")
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,8 @@ class Tables:
 
     def given(self, name: str) -> DataFrame:
         schema = SCHEMAS.get(name)
+        if name in MADE_HERE and not exists(self.spark, self.path(name)):
+            return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
