@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.operators.alerts import published_alerts
+from vigil.operators.alerts import event_feed, fold_new_alerts, published_alerts
 from vigil.operators.delivery import control_totals
-from vigil.plans import alert_jobs, history_jobs, nightly_jobs
+from vigil.plans import alert_jobs, backtest_jobs, history_jobs, nightly_jobs
 from vigil.session import new_work_dir
 
 NOW = dt.datetime(2026, 10, 2, 9)
@@ -99,3 +100,45 @@ def test_a_second_rerun_changes_nothing(spark, sf001):
     events = store.table("alert_event").orderBy("event_id").collect()
     assert [e["event_id"] for e in events] == list(range(1, len(events) + 1)) and all(e["reason"] for e in events)
     assert {e["alert_id"] for e in events} == {r["alert_id"] for r in first if r["change"] == "WITHDRAWN"}
+
+
+def test_a_month_at_once_gives_what_its_dates_give_in_turn(spark, sf001):
+    first, last = dt.date(2026, 9, 24), dt.date(2026, 9, 28)
+    root, single = new_work_dir(spark, "month"), new_work_dir(spark, "days")
+    month = backtest_jobs.rerun_month(spark, sf001, first, last, NOW, root).collect()
+    days = []
+    for k in range(5):
+        date = first + dt.timedelta(days=k)
+        days += [(date, *r) for r in rows(alert_jobs.rerun_diff(spark, sf001, date, NOW, single))]
+
+    def known(found):  # all but the ids of new alerts, which are free
+        return sorted((r[0], r[1], r[2], r[3], r[4] if r[1] == "WITHDRAWN" else None, r[5], r[6]) for r in found)
+
+    assert {r["change"] for r in month} == {"NEW", "WITHDRAWN"} and known(month) == known(days)
+    one, other = (history_jobs.open_store(spark, sf001, folder) for folder in (root, single))
+    events = one.table("alert_event")
+    assert [r["event_id"] for r in events.orderBy("business_date", "alert_id").collect()] == list(range(1, events.count() + 1))
+    seen = event_feed(events, one.table("alert"), one.table("alert_delivery"), after_id=1).collect()
+    assert [r["event_id"] for r in seen] == list(range(2, events.count() + 1)) and all(r["summary"] and r["revision"] for r in seen)
+    compared = ["rule_code", "business_date", "account_id", "evidence", "summary", "customer_snapshot", "delivery_id"]
+    assert rows(one.added("alert").select(*compared)) == rows(other.added("alert").select(*compared))
+
+    def linked(store):
+        return rows(store.added("alert_txn").join(store.added("alert"), "alert_id")
+                    .select("business_date", "rule_code", "account_id", "transaction_id", "posting_date"))
+
+    assert linked(one) == linked(other)
+    assert backtest_jobs.rerun_month(spark, sf001, first, last, NOW, root).collect() == []
+
+
+def test_an_alert_added_for_one_date_suppresses_the_next(spark):
+    day = dt.date(2026, 5, 4)
+    rules = [SimpleNamespace(rule_code="R", suppress_days=3), SimpleNamespace(rule_code="S", suppress_days=0)]
+    hits = spark.createDataFrame([(r, a, day + dt.timedelta(days=k)) for r, a, days in [
+        ("R", "often", range(8)), ("S", "often", range(3)), ("R", "before", range(3)), ("R", "known", range(3))] for k in days],
+        "rule_code string, account_id string, business_date date")
+    alerts = spark.createDataFrame([(1, "R", "before", day - dt.timedelta(days=2), 9), (2, "R", "known", day, 9)],
+                                   "alert_id long, rule_code string, account_id string, business_date date, delivery_id long")
+    sent = spark.createDataFrame([(9, "READY")], "delivery_id long, status string")
+    found = {(r["rule_code"], r["account_id"], (r["business_date"] - day).days) for r in fold_new_alerts(hits, alerts, sent, rules).collect()}
+    assert found == {("R", "often", 0), ("R", "often", 4), ("S", "often", 0), ("S", "often", 1), ("S", "often", 2), ("R", "before", 2)}

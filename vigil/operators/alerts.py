@@ -28,7 +28,7 @@ def _per_rule(rules: Sequence[Rule], value, otherwise=None) -> Column:
     return expr
 
 
-def build_alerts(hits: DataFrame, rules: Sequence[Rule], customer: DataFrame, business_date: dt.date) -> DataFrame:
+def build_alerts(hits: DataFrame, rules: Sequence[Rule], customer: DataFrame, business_date: dt.date | Column) -> DataFrame:
     """Alert rows for hits: rule id and version of the ACTIVE rule, the rule
     name as summary, and the primary customer's details frozen as a snapshot
     (all null when the customer is unknown)."""
@@ -97,16 +97,58 @@ def new_alerts(candidates: DataFrame, alerts: DataFrame, deliveries: DataFrame,
     return with_dense_ids(placed, "alert_id", ["rule_code", "account_id"], base).withColumn("business_date", d)
 
 
-def withdrawals(hits: DataFrame, alerts: DataFrame, deliveries: DataFrame, rules: Sequence[Rule],
-                business_date: dt.date, events: DataFrame | None = None) -> DataFrame:
-    """Published alerts of the date whose rule ran and no longer hits the
-    account, one WITHDRAWN event each, never repeated."""
-    d = F.lit(business_date).cast("date")
-    ran = [r.rule_code for r in rules]
-    out = (published_alerts(alerts, deliveries)
-           .where((F.col("business_date") == d) & F.col("rule_code").isin(ran))
-           .join(hits.select("rule_code", "account_id"), ["rule_code", "account_id"], "left_anti"))
+def fold_new_alerts(hits: DataFrame, alerts: DataFrame, deliveries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Which hits (``business_date``, ``rule_code``, ``account_id``) of many
+    dates become alerts if the dates run one after another, each suppressed by
+    the alerts that those before it added.
+
+    Whether a hit is suppressed depends on the last alert before it alone, so
+    the days of one rule and account are folded in order.  Such a group has at
+    most one entry per day.
+    """
+    keys = ["rule_code", "account_id", "business_date"]
+    no = F.lit(False)
+    published = published_alerts(alerts, deliveries).select(*keys, no.alias("hit"), F.lit(True).alias("known"))
+    other = alerts.select(*keys, no.alias("hit"), no.alias("known"))
+    involved = hits.select("rule_code", "account_id").distinct()
+    known = published.unionByName(other).join(involved, ["rule_code", "account_id"], "left_semi").withColumn("alert", F.lit(True))
+    days = (hits.select(*keys, F.lit(True).alias("hit"), no.alias("known"), no.alias("alert")).unionByName(known)
+            .groupBy(*keys).agg(*[F.max(c).alias(c) for c in ("hit", "known", "alert")])
+            .groupBy("rule_code", "account_id").agg(F.array_sort(F.collect_list(F.struct("business_date", "hit", "known", "alert"))).alias("days")))
+    quiet = _per_rule(rules, lambda r: r.suppress_days, 0)
+    fresh = """day.hit AND NOT day.known AND (quiet = 0 OR seen.last IS NULL OR seen.last < date_sub(day.business_date, quiet))"""
+    folded = F.expr(f"""aggregate(days, named_struct('last', CAST(NULL AS DATE), 'new', CAST(array() AS array<date>)),
+        (seen, day) -> named_struct('last', if(day.alert OR ({fresh}), day.business_date, seen.last),
+                                    'new', if({fresh}, array_append(seen.new, day.business_date), seen.new)), seen -> seen.new)""")
+    return (days.withColumn("quiet", quiet.cast("int")).select("rule_code", "account_id", F.explode(folded).alias("business_date")))
+
+
+def withdrawals_of(hits: DataFrame, alerts: DataFrame, deliveries: DataFrame, rules: Sequence[Rule],
+                   events: DataFrame | None = None) -> DataFrame:
+    """Published alerts whose rule ran for their business date and no longer
+    hits the account, one WITHDRAWN event each, never repeated.  ``hits`` and
+    ``alerts`` carry a ``business_date``; alerts of other dates are left out
+    by the caller."""
+    out = (published_alerts(alerts, deliveries).where(F.col("rule_code").isin([r.rule_code for r in rules]))
+           .join(hits.select("rule_code", "account_id", "business_date"), ["rule_code", "account_id", "business_date"], "left_anti"))
     if events is not None:
         out = out.join(events.where(F.col("event_type") == "WITHDRAWN").select("alert_id"), "alert_id", "left_anti")
     return out.select("alert_id", "rule_code", "account_id", "business_date", "delivery_id",
                       F.lit("WITHDRAWN").alias("event_type"))
+
+
+def withdrawals(hits: DataFrame, alerts: DataFrame, deliveries: DataFrame, rules: Sequence[Rule],
+                business_date: dt.date, events: DataFrame | None = None) -> DataFrame:
+    """Withdrawals of a run for one business date."""
+    d = F.lit(business_date).cast("date")
+    return withdrawals_of(hits.withColumn("business_date", d), alerts.where(F.col("business_date") == d), deliveries, rules, events)
+
+
+def event_feed(events: DataFrame, alerts: DataFrame, deliveries: DataFrame, after_id: int = 0) -> DataFrame:
+    """Events after the last one that a consumer has seen, oldest first, with
+    the alert, rule, account and delivery they are about."""
+    details = alerts.select("alert_id", "rule_version", "customer_id", "product_type", "summary")
+    return (events.where(F.col("event_id") > after_id).join(details, "alert_id", "left")
+            .join(deliveries.select("delivery_id", "revision"), "delivery_id", "left")
+            .select("event_id", "event_type", "created_ts", "reason", "alert_id", "business_date", "rule_code", "rule_version",
+                    "account_id", "customer_id", "product_type", "summary", "delivery_id", "revision").orderBy("event_id"))

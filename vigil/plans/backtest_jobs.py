@@ -7,10 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.ids import with_dense_ids
+from vigil.functions.sql import case_by_rule, wall_clock
+from vigil.operators.alerts import fold_new_alerts, withdrawals_of
 from vigil.operators.backtest import detect_days, evidence_days
+from vigil.operators.delivery import control_totals
+from vigil.plans.clock import latest_published_date, report_time
 from vigil.plans.detection_jobs import load_inputs
+from vigil.plans.history_jobs import open_store
+from vigil.plans.nightly_jobs import alert_rows, largest, store_events
 from vigil.session import checkpointed, new_work_dir
 from vigil.sources.files import add_part, finished, read_parts
+from vigil.sources.schemas import SCHEMAS
 from vigil.sources.tables import Tables
 
 CHUNK_DAYS = 16
@@ -126,3 +134,57 @@ def party_rollup(spark: SparkSession, data_dir: str, start: dt.date | None = Non
                     F.col("total_in").cast("decimal(29,4)").alias("total_in"),
                     F.col("total_out").cast("decimal(29,4)").alias("total_out"),
                     "first_business_date", "last_business_date"))
+
+
+def rerun_month(spark: SparkSession, data_dir: str, first: dt.date | None = None, last: dt.date | None = None,
+                now: dt.datetime | None = None, root: str | None = None) -> DataFrame:
+    """Re-run the published business dates of a month (by default that of the
+    latest one) after a correction, and store what changes: new alerts in a new
+    revision per date, and a withdrawal event per published alert that no
+    longer hits.
+
+    All dates run in one job and give what they would one after another, each
+    suppressed by the alerts that earlier dates added.  Dates with an OPEN
+    delivery are left to the nightly run.  On the same store (``root`` or the
+    session's) a second run changes nothing.
+    """
+    now, store, inputs = report_time(spark, now), open_store(spark, data_dir, root), load_inputs(spark, data_dir)
+    alerts, deliveries = store.table("alert"), store.table("alert_delivery")
+    last = last or latest_published_date(deliveries)
+    first = first or last.replace(day=1)
+    begin, end = (d - dt.timedelta(days=1) for d in (first, last))
+    rules, txn = inputs.rules, store.history().where(F.col("posting_date") <= F.lit(end))
+    opened = deliveries.where("status = 'OPEN'").select("business_date")
+    hits = checkpointed(detect_days(txn, store.table("mst_account"), rules, begin, end, inputs.cash)
+                        .withColumn("business_date", F.date_add("as_of", 1)).join(opened, "business_date", "left_anti"))
+    keys = ["rule_code", "account_id", "business_date"]
+    fresh = hits.join(fold_new_alerts(hits, alerts.where(F.col("business_date") <= F.lit(last)), deliveries, rules), keys, "left_semi")
+    fresh = with_dense_ids(fresh, "alert_id", ["business_date", "rule_code", "account_id"], largest(alerts, "alert_id"))
+
+    # One small row per date that gains alerts.
+    revisions = {r["business_date"]: r["n"] for r in deliveries.groupBy("business_date").agg(F.max("revision").alias("n")).collect()}
+    dates, next_id = sorted(r[0] for r in fresh.select("business_date").distinct().collect()), largest(deliveries, "delivery_id") + 1
+    added = spark.createDataFrame([(next_id + i, d, revisions.get(d, 0) + 1, "READY", now, now, None, None, None, None)
+                                   for i, d in enumerate(dates)], SCHEMAS["alert_delivery"])
+    placed = fresh.join(F.broadcast(added.select("business_date", "delivery_id", "revision")), "business_date")
+    first_run, order = largest(store.table("rule_run"), "run_id") + 1, F.expr(case_by_rule({r.rule_code: str(i) for i, r in enumerate(rules)}))
+    run_id = first_run + F.datediff("business_date", F.lit(first)) * len(rules) + order
+    in_range = alerts.where(F.col("business_date").between(F.lit(first), F.lit(last))).join(opened, "business_date", "left_anti")
+    gone = withdrawals_of(hits, in_range, deliveries, rules, store.table("alert_event"))
+    with store.change():
+        stored = store.add_rows("alert", alert_rows(placed, rules, store.table("mst_customer"), run_id, now))
+        links = evidence_days(txn, fresh.select("as_of", "rule_code", "account_id"), rules, begin, end, inputs.cash)
+        store.add_rows("alert_txn", links.join(fresh.select("as_of", "rule_code", "account_id", "alert_id"),
+                                               ["as_of", "rule_code", "account_id"]).select("alert_id", "transaction_id", "posting_date"))
+        events = store_events(store, gone, f"no longer hit by the re-run of {first} to {last}", now)
+        store.add_rows("alert_delivery", added)
+        store.add_rows("delivery_total", control_totals(stored, added).withColumn("published_ts", wall_clock(now)))
+        counts = {(r["business_date"], r["rule_code"]): r["count"] for r in stored.groupBy("business_date", "rule_code").count().collect()}
+        store.add_rows("rule_run", spark.createDataFrame(
+            [(first_run + k * len(rules) + i, r.rule_id, r.rule_code, d, "SUCCESS", now, now, counts.get((d, r.rule_code), 0), None)
+             for k, d in enumerate(_days(first, last)) for i, r in enumerate(rules)], SCHEMAS["rule_run"]))
+    columns = ["rule_code", "account_id", "alert_id", "delivery_id"]
+    changes = (stored.select("business_date", F.lit("NEW").alias("change"), *columns, F.lit(None).cast("bigint").alias("event_id"))
+               .unionByName(events.select("business_date", F.lit("WITHDRAWN").alias("change"), *columns, "event_id")))
+    return changes.join(store.table("alert_delivery").select("delivery_id", "revision"), "delivery_id", "left").select(
+        "business_date", "change", *columns, "revision", "event_id")
