@@ -130,7 +130,6 @@ def fail_batches(store: Store, failures: dict[str, str]) -> None:
 def promote_one(store: Store, tables: Tables, batch_id: str, now: dt.datetime) -> Outcome:
     """Validate one batch against the store's current state and, when clean,
     commit it.  The reject report and the ledger change are stored either way."""
-    spark = store.spark
     ledger = store.table("load_batch")
     business_date = ledger.where(F.col("batch_id") == batch_id).select("business_date").first()["business_date"]
     posting_day = business_date - dt.timedelta(days=1)
@@ -144,9 +143,7 @@ def promote_one(store: Store, tables: Tables, batch_id: str, now: dt.datetime) -
                                                             store.table("mst_account"), store.history(),
                                                             known_txn_types(tables.read("ref_txn_type")), days,
                                                             lookback), "TXN")))
-    report_path = f"{store.root}/reject_report/v={store.new_version()}/batch_id={batch_id}"
-    report.drop("batch_id").write.parquet(report_path)
-    rejected = spark.read.parquet(report_path).agg(F.sum("reject_count").alias("n")).first()["n"] or 0
+    rejected = store.add_rows("reject_report", report).agg(F.sum("reject_count").alias("n")).first()["n"] or 0
     volume = q.volume_check(ledger, staged_txn_counts(staged["stg_txn"])).where(F.col("batch_id") == batch_id).first()
     staged_rows = volume["staged_txn"]
     reason = "EMPTY" if staged_rows == 0 else "REJECTS" if rejected > 0 else \
@@ -214,9 +211,9 @@ def promote_batches(spark: SparkSession, data_dir: str, now: dt.datetime | None
                              F.col("outcome").alias("status")))
     result = checkpointed(parts[0].unionByName(parts[1]).unionByName(parts[2]))
     store = open_store(spark, data_dir)
-    (q.reject_report(violations["CUSTOMER"], "CUSTOMER").unionByName(q.reject_report(violations["ACCOUNT"], "ACCOUNT"))
-     .unionByName(q.reject_report(violations["TXN"], "TXN"))
-     .write.partitionBy("batch_id").parquet(f"{store.root}/reject_report/v={store.new_version()}"))
+    store.add_rows("reject_report", q.reject_report(violations["CUSTOMER"], "CUSTOMER")
+                   .unionByName(q.reject_report(violations["ACCOUNT"], "ACCOUNT"))
+                   .unionByName(q.reject_report(violations["TXN"], "TXN")))
     outcomes = {r["batch_id"]: r for r in verdict.join(volume.select("batch_id", "staged_txn", "trailing_days"), "batch_id").collect()}
     failures, clean = {}, []
     for batch_id, business_date in loaded_batches(tables.read("load_batch")):
@@ -262,3 +259,63 @@ def replace_day(spark: SparkSession, data_dir: str, batch_id: str | None = None,
     return (store.history().where(F.col("posting_date") == F.lit(day))
             .select("transaction_id", "posting_date", "account_id", "txn_type", "direction", "amount", "txn_ts",
                     "batch_id"))
+
+
+# Housekeeping
+
+STUCK_MINUTES = 120
+
+
+class BatchRefused(ValueError):
+    """A batch isn't in a state that allows what was asked for."""
+
+
+def reopen_batches(store: Store, batch_ids: list[str]) -> None:
+    """Return batches whose promotion crashed, or that failed, to the queue.
+    What their last attempt left in the ledger and the reject report is
+    cleared.  A batch whose staged rows are cleaned can't be promoted again."""
+    mine = F.col("batch_id").isin(batch_ids)
+    state = {r["batch_id"]: r for r in store.table("load_batch").where(mine).collect()}
+    for batch_id in batch_ids:
+        row = state.get(batch_id)
+        if row is None or row["cleaned_ts"] is not None or row["status"] not in ("PROMOTING", "FAILED"):
+            raise BatchRefused(f"batch {batch_id} can't be reopened: " + (
+                "unknown" if row is None else "its staged rows are cleaned" if row["cleaned_ts"] else f"it is {row['status']}"))
+    cleared = {c: F.when(mine, None).otherwise(F.col(c)) for c in ("error_msg", "promoted_ts", "superseded_by", "txn_promoted_cnt")}
+    with store.change():
+        store.put_table("load_batch", store.table("load_batch").withColumns(
+            cleared | {"status": F.when(mine, "LOADED").otherwise(F.col("status"))}))
+        report = store.table("reject_report")
+        if not report.where(mine).isEmpty():
+            store.put_table("reject_report", report.where(~mine))
+
+
+def clean_and_reopen(spark: SparkSession, data_dir: str, now: dt.datetime | None = None, root: str | None = None) -> DataFrame:
+    """Drop the staged rows of finished batches and return crashed promotions
+    to the queue.  A promotion counts as crashed if its batch was loaded over
+    two hours ago.  Returns one row per batch with the staged rows removed; a
+    second run on the same store finds nothing to do."""
+    now, tables, store = report_time(spark, now), Tables(spark, data_dir), open_store(spark, data_dir, root)
+    ledger = store.table("load_batch").where("cleaned_ts IS NULL")
+    finished = ledger.where(F.col("status").isin("FAILED", "PROMOTED")).select(
+        "batch_id", F.lit("CLEANED").alias("action"), F.when(F.col("status") == "PROMOTED", "CLEANED").otherwise("FAILED").alias("status"))
+    crashed = ledger.where((F.col("status") == "PROMOTING") & (F.col("loaded_ts") < wall_clock(now - dt.timedelta(minutes=STUCK_MINUTES)))) \
+        .select("batch_id", F.lit("REOPENED").alias("action"), F.lit("LOADED").alias("status"))
+    todo = checkpointed(finished.unionByName(crashed))
+    clean, reopen = ([r["batch_id"] for r in todo.where(F.col("action") == a).collect()] for a in ("CLEANED", "REOPENED"))
+    result = todo
+    for _, table, _ in ENTITIES:
+        name = "removed_" + table.removeprefix("stg_")
+        removed = store.staged(tables.given(table)).where(F.col("batch_id").isin(clean)).groupBy("batch_id").agg(F.count("*").alias(name))
+        result = result.join(removed, "batch_id", "left").withColumn(name, F.coalesce(name, F.lit(0)))
+    result = checkpointed(result.select("batch_id", "action", "status", "removed_txn", "removed_account", "removed_customer"))
+    with store.change():
+        if clean:
+            mine = F.col("batch_id").isin(clean)
+            store.clean_staged(clean)
+            store.put_table("load_batch", store.table("load_batch").withColumns({
+                "cleaned_ts": F.when(mine, wall_clock(now)).otherwise(F.col("cleaned_ts")),
+                "status": F.when(mine & (F.col("status") == "PROMOTED"), "CLEANED").otherwise(F.col("status"))}))
+        if reopen:
+            reopen_batches(store, reopen)
+    return result
