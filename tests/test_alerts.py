@@ -6,9 +6,14 @@ import datetime as dt
 import json
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
 from vigil.operators import alerts as a
+from vigil.operators.delivery import export_alerts
 from vigil.operators.payload import payload_violations
 from vigil.operators.reconcile import hours_since
+from vigil.plans import rule_jobs
+from vigil.sources.tables import Tables
 
 DAY = dt.date(2026, 5, 4)
 RULES = [SimpleNamespace(rule_code="R", rule_id=7, version=3, name="Rule R", suppress_days=5),
@@ -83,3 +88,37 @@ def test_ages_ignore_changes_of_the_clock(spark):
         assert float(rows.select(hours_since(dt.datetime(2026, 11, 1, 12), rows["t"])).first()[0]) == 24.0
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def exported(transactions, **changes):
+    """A payload without faults, made up for the tests."""
+    payload = {"alert_id": 1, "business_date": "2026-05-04", "summary": "s", "delivery": {"id": 1, "revision": 1},
+               "rule": {"code": "R", "name": "Rule", "version": 1}, "account": {"id": "a", "product_type": "CARD"},
+               "customer": {"id": "c", "name": None}, "evidence": {}, "transactions": transactions}
+    return json.dumps(payload | changes)
+
+
+def test_every_check_of_transactions_counts(spark):
+    good = {"transaction_id": "t", "posting_date": "2026-05-03", "txn_ts": None, "txn_type": "WIRE", "direction": "DEBIT", "amount": 1.5}
+    payloads = [exported([good]), exported([]), exported([good] * 200), exported([good] * 201), exported([good, good | {"amount": 0}]),
+                exported([good | {"direction": "debit"}]), exported([{k: v for k, v in good.items() if k != "txn_type"}]),
+                exported([good], evidence=None)]
+    found = {r["check"]: r["violations"] for r in payload_violations(spark.createDataFrame([(p,) for p in payloads], "payload string")).collect()}
+    assert {c: n for c, n in found.items() if n} == {
+        "too_many_transactions": 1, "transaction_amount_not_positive": 1, "transaction_direction_unknown": 1,
+        "transaction_incomplete": 1, "evidence_not_object": 1}
+
+
+def test_the_payload_check_reads_what_the_export_writes(spark, sf001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(rule_jobs, "payload_violations", lambda df: seen.extend(df.collect()))
+    rule_jobs.payload_check(spark, sf001)
+    linked = [json.loads(r["payload"])["transactions"] for r in seen]
+    assert any(linked) and "revision" not in seen[0].asDict()
+
+
+def test_one_broken_evidence_text_does_not_stop_the_export(spark, sf001):
+    tables = Tables(spark, sf001)
+    stored = tables.read("alert").withColumn("evidence", F.when(F.col("alert_id") % 2 == 0, "{broken").otherwise(F.col("evidence")))
+    rows = export_alerts(stored, tables.read("alert_delivery"), tables.read("rule_def")).collect()
+    assert rows and all((json.loads(r["payload"])["evidence"] is None) == (r["alert_id"] % 2 == 0) for r in rows)

@@ -138,7 +138,7 @@ def parse_confirmation_lines(actions: DataFrame) -> DataFrame:
     delivery_id, received_count, checksum, reference, parse_ok).  Blank lines
     and header lines are skipped."""
     lines = actions.where((F.col("kind") == "CONFIRM") & (F.col("channel") == "FILE")).select(
-        "action_id", "action_ts", "file_name", "line_no", F.trim(F.coalesce("raw_line", F.lit(""))).alias("line"))
+        "action_id", "action_ts", "actor", "file_name", "line_no", F.trim(F.coalesce("raw_line", F.lit(""))).alias("line"))
     lines = lines.where((F.col("line") != "") & ~F.lower(F.col("line")).startswith("delivery_id"))
     parts = F.split(F.col("line"), ",", -1)
     first, second = F.trim(F.get(parts, 0)), F.trim(F.get(parts, 1))
@@ -146,7 +146,7 @@ def parse_confirmation_lines(actions: DataFrame) -> DataFrame:
     ok = (F.size(parts) >= 3) & first.rlike(integer) & second.rlike(integer)
     ref = F.trim(F.get(parts, 3))
     return lines.select(
-        "action_id", "action_ts", "file_name", "line_no",
+        "action_id", "action_ts", "actor", "file_name", "line_no",
         F.when(ok, first.try_cast("bigint")).alias("delivery_id"),
         F.when(ok, second.try_cast("bigint")).alias("received_count"),
         F.when(ok, F.trim(F.get(parts, 2))).alias("received_checksum"),
@@ -158,10 +158,10 @@ def confirmations(actions: DataFrame) -> DataFrame:
     """All confirmations: DB and OPERATOR rows plus parsed FILE lines."""
     direct = actions.where((F.col("kind") == "CONFIRM") & F.col("channel").isin("DB", "OPERATOR")).select(
         "action_id", "action_ts", F.lit(None).cast("int").alias("line_no"), "delivery_id", "received_count",
-        "received_checksum", "reference", "channel", F.lit(True).alias("parse_ok"))
+        "received_checksum", "reference", "channel", "actor", F.lit(True).alias("parse_ok"))
     files = parse_confirmation_lines(actions).select(
         "action_id", "action_ts", "line_no", "delivery_id", "received_count", "received_checksum", "reference",
-        F.lit("FILE").alias("channel"), "parse_ok")
+        F.lit("FILE").alias("channel"), "actor", "parse_ok")
     return direct.unionByName(files)
 
 
@@ -218,11 +218,11 @@ def confirm(deliveries: DataFrame, alerts: DataFrame, actions: DataFrame, exclud
                .when(same_as_confirmer, "CONFIRMED")
                .otherwise("ERROR"))
     rows = rows.withColumn("outcome", outcome)
-    results = rows.select("action_id", "line_no", "delivery_id", "outcome", "channel", "reference", "action_ts",
+    results = rows.select("action_id", "line_no", "delivery_id", "outcome", "channel", "reference", "actor", "action_ts",
                           "received_count", "_pos", "_confirm_pos")
     newly = (results.where(F.col("_pos") == F.col("_confirm_pos"))
              .select("delivery_id", F.col("action_ts").alias("n_ts"), F.col("channel").alias("n_channel"),
-                     F.col("reference").alias("n_reference")))
+                     F.col("reference").alias("n_reference"), F.col("actor").alias("n_actor")))
     mismatched = results.where(F.col("outcome") == "MISMATCH").select("delivery_id").distinct() \
         .withColumn("_mismatch", F.lit(True))
     state = (deliveries.join(newly, "delivery_id", "left").join(mismatched, "delivery_id", "left")
@@ -231,7 +231,7 @@ def confirm(deliveries: DataFrame, alerts: DataFrame, actions: DataFrame, exclud
                      .when((F.col("status") != "CONFIRMED") & F.col("_mismatch").isNotNull(), "MISMATCH")
                      .otherwise(F.col("status")).alias("status"),
                      F.col("n_channel").isNotNull().alias("newly_confirmed"),
-                     F.coalesce("n_ts", "confirmed_ts").alias("confirmed_ts"),
+                     F.coalesce("n_ts", "confirmed_ts").alias("confirmed_ts"), F.coalesce("n_actor", "confirmed_by").alias("confirmed_by"),
                      F.coalesce("n_channel", "confirmation_channel").alias("confirmation_channel"),
                      F.coalesce("n_reference", "confirmation_reference").alias("confirmation_reference")))
     return results.drop("_pos", "_confirm_pos"), state

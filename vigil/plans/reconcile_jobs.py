@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from vigil.operators import reconcile as r
 from vigil.plans.clock import report_time
+from vigil.plans.history_jobs import open_store
+from vigil.session import checkpointed
+from vigil.sources.store import Store
 from vigil.sources.tables import Tables
 
 
@@ -18,10 +21,25 @@ def _inputs(spark: SparkSession, data_dir: str):
     return t.read("consumer_action"), t.read("alert"), t.read("alert_delivery")
 
 
-def acks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts each acknowledgement newly handed off."""
-    actions, alerts, _ = _inputs(spark, data_dir)
-    return r.ack_outcomes(actions, alerts)[0]
+def _hand_off(store: Store, sent: DataFrame) -> None:
+    """Marks alerts (``alert_id``, ``ts``, ``actor``) as handed off unless they are already."""
+    alerts = store.table("alert")
+    open_ = F.col("handed_off_ts").isNull() & F.col("ts").isNotNull()
+    if not sent.join(alerts.where("handed_off_ts IS NULL"), "alert_id", "left_semi").isEmpty():
+        store.put_table("alert", alerts.join(sent, "alert_id", "left").withColumns({
+            "handed_off_by": F.when(open_, F.col("actor")).otherwise(F.col("handed_off_by")),
+            "handed_off_ts": F.coalesce("handed_off_ts", "ts")}).select(*alerts.columns))
+
+
+def acks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Alerts each acknowledgement newly handed off; the store keeps the hand-off."""
+    store = open_store(spark, data_dir, root)
+    actions, alerts = Tables(spark, data_dir).read("consumer_action"), store.table("alert")
+    outcomes, acked = r.ack_outcomes(actions, alerts)
+    by = actions.where("kind = 'ACK'").select(F.explode("alert_ids").alias("alert_id"), F.col("action_ts").alias("acked_ts"), "actor")
+    actors = by.join(acked, ["alert_id", "acked_ts"]).groupBy("alert_id", F.col("acked_ts").alias("ts")).agg(F.min("actor").alias("actor"))
+    _hand_off(store, checkpointed(actors))
+    return outcomes
 
 
 def notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,23 +88,39 @@ def consumer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.effective_totals(deliveries, alerts, r.exclusions(items, applied))
 
 
-def _confirmed(spark: SparkSession, data_dir: str):
-    actions, alerts, deliveries = _inputs(spark, data_dir)
+def _confirm(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
+    """Applies all confirmations to the store: the status of deliveries, who
+    confirmed a newly confirmed one and how, and the hand-off of its alerts."""
+    store, actions = open_store(spark, data_dir, root), Tables(spark, data_dir).read("consumer_action")
+    alerts, deliveries = store.table("alert"), store.table("alert_delivery")
     made, items = r.rejection_notices(actions, alerts)
     _, applied = r.resolution_outcomes(actions, made)
-    return r.confirm(deliveries, alerts, actions, r.exclusions(items, applied))
-
-
-def confirmation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every confirmation classified as CONFIRMED, MISMATCH or ERROR."""
-    results, _ = _confirmed(spark, data_dir)
+    results, state = r.confirm(deliveries, alerts, actions, r.exclusions(items, applied))
+    results, state = checkpointed(results), checkpointed(state)
+    ledger = deliveries.select("delivery_id", F.col("status").alias("before"))
+    changed = state.join(ledger, "delivery_id").where("status != before").drop("before")
+    if not changed.isEmpty():
+        new = ["status", "confirmed_ts", "confirmed_by", "confirmation_channel", "confirmation_reference"]
+        kept = deliveries.join(changed.select("delivery_id"), "delivery_id", "left_anti").select(*deliveries.columns)
+        confirmed = changed.where("newly_confirmed").select(
+            "delivery_id", F.col("confirmed_ts").alias("ts"), F.col("confirmed_by").alias("actor"))
+        with store.change():
+            store.put_table("alert_delivery", kept.unionByName(
+                deliveries.drop(*new).join(changed.select("delivery_id", *new), "delivery_id").select(*deliveries.columns)))
+            _hand_off(store, alerts.join(confirmed, "delivery_id").select("alert_id", "ts", "actor"))
+    return results
+
+
+def confirmation_outcomes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every confirmation classified as CONFIRMED, MISMATCH or ERROR, and applied."""
+    results = _confirm(spark, data_dir, root)
     return results.select("action_id", "line_no", "delivery_id", "outcome")
 
 
-def confirmation_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def confirmation_file_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Outcome of every non-blank, non-header line of the confirmation files."""
     actions = Tables(spark, data_dir).read("consumer_action")
-    results, _ = _confirmed(spark, data_dir)
+    results = _confirm(spark, data_dir, root)
     lines = r.parse_confirmation_lines(actions).select("action_id", "file_name", "line_no", "delivery_id",
                                                        "received_count", "reference")
     return (lines.join(results.select("action_id", "outcome"), "action_id", "left")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators.delivery import export_alerts
 from vigil.operators.payload import payload_violations
 from vigil.operators.rule_versions import config_report
 from vigil.operators.synthetic import synthetic_batch
+from vigil.plans.alert_jobs import export
 from vigil.plans.clock import next_business_date
 from vigil.plans.quality_jobs import known_txn_types
 from vigil.sources.tables import Tables
@@ -20,9 +20,8 @@ def rule_config_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations of the payload schema among the exported alerts."""
-    t = Tables(spark, data_dir)
-    return payload_violations(export_alerts(t.read("alert"), t.read("alert_delivery"), t.read("rule_def")))
+    """Violations of the payload schema in what the export writes."""
+    return payload_violations(export(spark, data_dir))
 
 
 def synthetic_rows(spark: SparkSession, data_dir: str, per_account: int = 10, seed: int = 42) -> DataFrame:
