@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from tests.test_store_and_streams import _given
 from vigil.functions.checksum import EMPTY_DIGEST
 from vigil.operators import reconcile as r
+from vigil.plans import history_jobs, reconcile_jobs
+from vigil.session import new_work_dir
 
 ALERT = ("alert_id bigint, rule_code string, account_id string, customer_id string, business_date date, "
          "handed_off_ts timestamp_ntz, delivery_id bigint, created_ts timestamp_ntz")
@@ -122,3 +125,42 @@ def test_acknowledging_twice_marks_nothing_the_second_time(spark):
     alerts, _, frame = tables(spark, acts)
     per_ack, _ = r.ack_outcomes(frame, alerts)
     assert {x["action_id"]: x["newly_marked"] for x in per_ack.collect()} == {1: 2, 2: 1, 3: 0, 4: 0}
+
+
+def folder_with(spark, tmp_path, sf001, actions):
+    """The given tables with the small alerts, deliveries and actions of these tests."""
+    alerts, deliveries, acts = tables(spark, actions)
+    return _given(tmp_path, sf001, alert=alerts, alert_delivery=deliveries, consumer_action=acts)
+
+
+def test_hand_offs_are_kept(spark, tmp_path, sf001):
+    folder, root = folder_with(spark, tmp_path, sf001, [
+        action(2, 9, "ACK", alert_ids=[16, 30]), action(1, 8, "ACK", alert_ids=[16, 999])]), new_work_dir(spark, "acks")
+    assert {x["action_id"]: x["newly_marked"] for x in reconcile_jobs.acks(spark, folder, root).collect()} == {1: 1, 2: 0}
+    stored = {x["alert_id"]: (x["handed_off_ts"], x["handed_off_by"]) for x in history_jobs.open_store(spark, folder, root).table("alert").collect()}
+    assert stored == {16: (ts(8), "case"), 20: (None, None), 24: (None, None), 30: (ts(5), None)}
+    assert {x["newly_marked"] for x in reconcile_jobs.acks(spark, folder, root).collect()} == {0}
+
+
+def test_confirmation_files_are_taken_once_and_applied(spark, tmp_path, sf001):
+    (tmp_path / "tables").mkdir(), (tmp_path / "in").mkdir()
+    folder, root = folder_with(spark, tmp_path / "tables", sf001, [action(7, 8, "ACK", alert_ids=[16])]), new_work_dir(spark, "files")
+    (tmp_path / "in" / "b + 1%.csv").write_bytes(b"delivery_id,count,checksum\r\n\r\n1,3," + CHECK_16_20_24.encode() + b",ref 9\r\n1;3\r\n")
+    (tmp_path / "in" / "a.csv").write_text("1,2,abc\n99,0,x")
+    (tmp_path / "in" / "notes.txt").write_text("1,3,not a confirmation file")
+
+    def imported():
+        found = reconcile_jobs.import_confirmations(spark, folder, str(tmp_path / "in"), ts(12), root).collect()
+        return sorted(((x["file_name"], x["line_no"], x["outcome"], x["reference"]) for x in found), key=str)
+
+    assert imported() == [("a.csv", 1, "MISMATCH", "a.csv"), ("a.csv", 2, "ERROR", "a.csv"),
+                          ("b + 1%.csv", 3, "CONFIRMED", "ref 9"), ("b + 1%.csv", 4, "ERROR", None)]
+    store = history_jobs.open_store(spark, folder, root)
+    state = store.table("alert_delivery").where("delivery_id = 1").first()
+    assert (state["status"], state["confirmed_ts"], state["confirmed_by"], state["confirmation_channel"], state["confirmation_reference"]) == (
+        "CONFIRMED", ts(12), "file import", "FILE", "ref 9")
+    assert {x["alert_id"]: x["handed_off_ts"] for x in store.table("alert").collect()} == {16: ts(12), 20: ts(12), 24: ts(12), 30: ts(5)}
+    ids = [x["action_id"] for x in store.table("consumer_action").where("kind = 'CONFIRM'").orderBy("file_name", "line_no").collect()]
+    assert ids == list(range(8, 8 + len(ids)))
+    (tmp_path / "in" / "c.csv").write_text(f"1,3,{CHECK_16_20_24.upper()}")
+    assert imported() == [("c.csv", 1, "CONFIRMED", "c.csv")]

@@ -12,6 +12,7 @@ from vigil.operators import reconcile as r
 from vigil.plans.clock import report_time
 from vigil.plans.history_jobs import open_store
 from vigil.session import checkpointed
+from vigil.sources.confirmations import read_confirmation_files
 from vigil.sources.store import Store
 from vigil.sources.tables import Tables
 
@@ -34,7 +35,7 @@ def _hand_off(store: Store, sent: DataFrame) -> None:
 def acks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Alerts each acknowledgement newly handed off; the store keeps the hand-off."""
     store = open_store(spark, data_dir, root)
-    actions, alerts = Tables(spark, data_dir).read("consumer_action"), store.table("alert")
+    actions, alerts = store.table("consumer_action"), store.table("alert")
     outcomes, acked = r.ack_outcomes(actions, alerts)
     by = actions.where("kind = 'ACK'").select(F.explode("alert_ids").alias("alert_id"), F.col("action_ts").alias("acked_ts"), "actor")
     actors = by.join(acked, ["alert_id", "acked_ts"]).groupBy("alert_id", F.col("acked_ts").alias("ts")).agg(F.min("actor").alias("actor"))
@@ -91,7 +92,8 @@ def consumer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def _confirm(spark: SparkSession, data_dir: str, root: str | None) -> DataFrame:
     """Applies all confirmations to the store: the status of deliveries, who
     confirmed a newly confirmed one and how, and the hand-off of its alerts."""
-    store, actions = open_store(spark, data_dir, root), Tables(spark, data_dir).read("consumer_action")
+    store = open_store(spark, data_dir, root)
+    actions = store.table("consumer_action")
     alerts, deliveries = store.table("alert"), store.table("alert_delivery")
     made, items = r.rejection_notices(actions, alerts)
     _, applied = r.resolution_outcomes(actions, made)
@@ -117,16 +119,29 @@ def confirmation_outcomes(spark: SparkSession, data_dir: str, root: str | None =
     return results.select("action_id", "line_no", "delivery_id", "outcome")
 
 
-def confirmation_file_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Outcome of every non-blank, non-header line of the confirmation files."""
-    actions = Tables(spark, data_dir).read("consumer_action")
-    results = _confirm(spark, data_dir, root)
+def _file_outcomes(actions: DataFrame, results: DataFrame) -> DataFrame:
     lines = r.parse_confirmation_lines(actions).select("action_id", "file_name", "line_no", "delivery_id",
                                                        "received_count", "reference")
     return (lines.join(results.select("action_id", "outcome"), "action_id", "left")
             .select("file_name", "line_no", "delivery_id", "received_count", "reference", "outcome"))
 
 
+def confirmation_file_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Outcome of every non-blank, non-header line of the confirmation files in the action log."""
+    return _file_outcomes(Tables(spark, data_dir).read("consumer_action"), _confirm(spark, data_dir, root))
+
+
+def import_confirmations(spark: SparkSession, data_dir: str, folder: str, now: dt.datetime | None = None,
+                         root: str | None = None) -> DataFrame:
+    """Take the new confirmation files of a folder, each once, apply them and
+    return the outcome of their lines."""
+    store = open_store(spark, data_dir, root)
+    known = store.table("consumer_action")
+    last = known.agg(F.max("action_id")).first()[0] or 0
+    added = store.add_rows("consumer_action", read_confirmation_files(spark, folder, known, report_time(spark, now), last))
+    return _file_outcomes(added, _confirm(spark, data_dir, store.root))
+
+
 def delivery_reconciliation(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Per published delivery: sent, acknowledged, rejected, excluded, confirmed."""
     actions, alerts, deliveries = _inputs(spark, data_dir)
