@@ -3,8 +3,9 @@
 A turn holds parts of kind text, image, audio or document.  One visitor per
 kind flattens them in order: text is escaped, everything else leaves a
 placeholder and a record of what it stands for and how many tokens it takes.
-Markers start with ``<|``, and escaping keeps that pair out of every text, so
-the formatted conversation can be split and read back exactly.
+Markers start with ``<|``.  Escaping puts something behind every ``<`` of a
+text, so that neither a text nor neighbouring parts together make that pair,
+and the formatted conversation can be split and read back exactly.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ PART = "struct<kind:string,text:string,ref:string,width:int,height:int,seconds:d
 
 
 def escape(text: Column) -> Column:
-    """Double every backslash and break up every ``<|``."""
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    """Double every backslash and write ``\\;`` behind every ``<``."""
+    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<"), F.lit("<\\;"))
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"\\([\\|])", "$1")
+    return F.regexp_replace(text, r"\\(\\)|\\;", "$1")
 
 
 def text_part(text: Column) -> Column:
