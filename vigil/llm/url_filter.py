@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from vigil.llm.rows import ascii_lower
 
-#: The rule list is copied to every executor; longer lists are refused.
+#: Rule lists up to this length are copied to every executor; longer ones are
+#: joined by a shuffle.
 MAX_RULES = 200_000
 
 
@@ -54,15 +55,17 @@ def path_of(url: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", url: str = "url",
-               default: str = "allow") -> DataFrame:
+               default: str = "allow", copied: int = MAX_RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` (host and path prefix) and
     ``verdict`` for every row of ``pages``.
 
     The longest fitting rule wins; of two equal ones, block.  No fitting rule,
     a null URL or one without ``://`` gives a null rule and the default.
+    ``copied`` is the longest rule list that is copied to the executors.
     """
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"{len(rules)} rules; at most {MAX_RULES} can be copied to the executors")
+    def bounded(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if len(rules) <= copied else df.hint("shuffle_merge")
+
     spark = pages.sparkSession
     listed = [(i, r.verdict, r.host.lower() + r.path, r.pattern, r.tokens) for i, r in enumerate(rules)]
     table = spark.createDataFrame(listed, "id int, verdict string, rule string, pattern string, tokens array<string>")
@@ -72,11 +75,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], page_id: str = "page_id", ur
     words = F.array_append(F.filter(F.split(F.concat("host", "path"), "[^A-Za-z0-9]+"), lambda t: t != ""), F.lit(""))
     tokens = places.select("host", "path", F.explode(F.array_distinct(words)).alias("token"))
     literals = table.select("id", F.explode("tokens").alias("token"))
-    seen = (tokens.join(F.broadcast(literals.select("token").distinct()), "token").groupBy("token").agg(F.count("*").alias("seen")))
+    seen = (tokens.join(bounded(literals.select("token").distinct()), "token").groupBy("token").agg(F.count("*").alias("seen")))
     index = (literals.join(seen, "token", "left").groupBy("id")
              .agg(F.min(F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "token"))["token"].alias("token"))
              .join(table.drop("tokens"), "id"))
-    fits = tokens.join(F.broadcast(index), "token").filter(F.rlike(F.concat("host", "path"), F.col("pattern")))
+    fits = tokens.join(bounded(index), "token").filter(F.rlike(F.concat("host", "path"), F.col("pattern")))
     best = fits.groupBy("host", "path").agg(F.max(F.struct(
         F.length("rule").alias("length"), F.col("verdict").alias("verdict"), F.col("rule").alias("rule"))).alias("best"))
     return parsed.join(best, ["host", "path"], "left").select(
