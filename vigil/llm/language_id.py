@@ -8,19 +8,19 @@ whose best two languages are close is flagged as ambiguous.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.ngrams import hashed
 
 BITS, ORDERS = 16, (1, 2, 3)
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Margins are means over n-grams; this brings them to the scale of log-odds.
 SHARPNESS = 12.0
 
@@ -71,14 +71,10 @@ def train_languages(docs: DataFrame, per_language: int = 400) -> LanguageModel:
     are counted on the executors; one row of counts per task and language
     reaches the driver.  Rows without a language are left out."""
     known = docs.filter("lang IS NOT NULL")
-    names = sorted(r["lang"] for r in known.select("lang").distinct().collect())
-    if not names:
-        return LanguageModel([], np.zeros((0, 0)), np.zeros((1 << BITS, 0)))
-    chosen = None
-    for name in names:
-        some = known.filter(F.col("lang") == name).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_language)
-        chosen = some if chosen is None else chosen.union(some)
-    picked = (known.select("doc_id", "text", "lang").join(F.broadcast(chosen.distinct()), "doc_id")
+    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = (known.select("lang", "doc_id").withColumn("place", F.row_number().over(first)).filter(F.col("place") <= per_language)
+              .select("doc_id").distinct())
+    picked = (known.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
               .select("lang", F.coalesce("text", F.lit("")).alias("text")).repartition(8))
 
     def count(batches):
@@ -89,10 +85,13 @@ def train_languages(docs: DataFrame, per_language: int = 400) -> LanguageModel:
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.array(
             [v.tolist() for v in totals.values()], pa.list_(pa.float64()))], names=["lang", "counts"])
 
-    per_lang = {name: np.ones(1 << BITS) for name in names}
+    per_lang = {}
     for row in picked.mapInArrow(count, "lang string, counts array<double>").toArrow().to_batches():
         for lang, counts in zip(row.column("lang").to_pylist(), row.column("counts"), strict=True):
-            per_lang[lang] = per_lang[lang] + np.asarray(counts.values)
+            per_lang[lang] = per_lang.get(lang, 1.0) + np.asarray(counts.values)
+    names = sorted(per_lang)
+    if not names:
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((1 << BITS, 0)))
     shares = np.stack([per_lang[name] / per_lang[name].sum() for name in names])
     codes = codewords(len(names))
     ones, rest = np.maximum(codes, 0), np.maximum(-codes, 0)
