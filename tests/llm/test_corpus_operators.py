@@ -4,6 +4,7 @@ tables and on odd rows that are made up for the tests."""
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
 from collections import Counter
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 
 from vigil.llm import jobs
 from vigil.llm.bpe import encode_texts
-from vigil.llm.chat_format import PART, chat_digests, format_chats
+from vigil.llm.chat_format import PART, chat_digests, format_chats, read_trained, read_turns
 from vigil.llm.decontaminate import contamination, find_passages, without_passages
-from vigil.llm.language_id import codewords, identify, train_languages
+from vigil.llm.language_id import BITS, ORDERS, codewords, identify, train_languages
 from vigil.llm.licenses import NOTICES, TEXTS, license_texts, scan_licenses
 from vigil.llm.line_dedup import drop_repeated_lines
+from vigil.llm.ngrams import hashed
 from vigil.llm.quality_classifier import score_quality, train_quality
 from vigil.llm.quality_rules import judge_quality
 from vigil.llm.simhash import fingerprint, near_duplicates
@@ -150,6 +152,16 @@ def test_chats_read_back_exactly(spark):
         assert (got[conv]["loss_chars"], got[conv]["loss_sha256"]) == (len(trained), sha(trained))
 
 
+def test_neighbouring_parts_cannot_forge_a_marker(spark):
+    # Markers cut in two at every place, as texts of neighbouring parts.
+    cuts = [(m[:i], m[i:]) for m in ("<|turn|>", "<|says|>", "<|end|>", "<|image|>", "<\\;|end|>") for i in range(len(m) + 1)]
+    part = dict.fromkeys(["kind", "text", "ref", "width", "height", "seconds", "pages"])
+    rows = [(i, 0, "assistant", [tuple((part | {"kind": "text", "text": t}).values()) for t in cut]) for i, cut in enumerate(cuts)]
+    docs = format_chats(spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts array<{PART}>"))
+    got = docs.select("conv_id", read_turns(F.col("formatted")).alias("turns"), read_trained(F.col("formatted"), F.col("loss_spans"))).collect()
+    assert {r[0]: ([tuple(t) for t in r[1]], r[2]) for r in got} == {i: ([("assistant", a + b)], a + b) for i, (a, b) in enumerate(cuts)}
+
+
 def test_attachments_become_ordered_placeholders(spark):
     part = dict.fromkeys(["kind", "text", "ref", "width", "height", "seconds", "pages"])
     parts = [part | {"kind": "text", "text": "See "}, part | {"kind": "image", "ref": "a.png", "width": 700, "height": 100},
@@ -189,9 +201,38 @@ def test_languages_are_told_apart(spark, data_root):
 def test_language_of_odd_texts(spark, odd):
     got = {r["doc_id"]: r for r in identify(odd, train_languages(odd), ["doc_id"]).collect()}
     assert {i for i, r in got.items() if r["lang_pred"] == "und"} == {0, 1, 2}
+    model = train_languages(odd)
+    assert [model.predict(t)[0] for t in ("\u00b2", "\u00bd \u2167", "_1 \u0662", "\u00aa", "\u4e2d", "3 e")] == ["und"] * 3 + ["en"] * 3
     assert train_languages(odd.limit(0)).predict("text") == ("und", 0.0, False)
 
 
+def test_predictions_follow_from_counts_of_all_ngrams(spark):
+    """A plain restatement: per bit of the codewords, the mean log-odds of a text's n-grams."""
+    texts = [("abab abba", "x"), ("baab", "x"), ("cdcd dc", "y"), ("abcd efef", "z"), ("fefe \u00e9", "z")]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+
+    counts = {lang: Counter() for lang in "xyz"}
+    for text, lang in texts:
+        counts[lang].update(g for part in hashed(text.encode(), ORDERS, BITS) for g in part.tolist())
+    total = {lang: sum(c.values()) + 2 ** BITS for lang, c in counts.items()}
+    model = train_languages(docs)
+    for text in ("ab ba", "dcdc", "efe ab", "zzz", "ab cd"):
+        found = [g for part in hashed(text.encode(), ORDERS, BITS) for g in part.tolist()]
+        losses = []
+        for code in codewords(3):
+            loss = 0.0
+            for bit, wanted in enumerate(code):
+                ones, rest = ([lang for lang, c in zip("xyz", codewords(3)) if (c[bit] > 0) == side] for side in (True, False))
+                odds = [math.log(sum((counts[k][g] + 1) / total[k] for k in ones) / len(ones))
+                        - math.log(sum((counts[k][g] + 1) / total[k] for k in rest) / len(rest)) for g in found]
+                loss += math.log1p(math.exp(-wanted * 12 * sum(odds) / len(odds)))
+            losses.append(loss)
+        shares = sorted(((math.exp(-x) / sum(math.exp(-y) for y in losses), lang) for x, lang in zip(losses, "xyz")), reverse=True)
+        lang, score, ambiguous = model.predict(text)
+        assert lang == shares[0][1] and score == pytest.approx(shares[0][0], abs=1e-3)
+        assert ambiguous == (shares[1][0] > 0.5 * shares[0][0])
+
+
 @pytest.mark.parametrize("n", [1, 2, 4, 7, 12])
 def test_codewords_differ(n):
     assert len({tuple(c) for c in codewords(n)}) == n
@@ -257,6 +298,20 @@ def test_urls(spark):
     assert {r["page_id"]: tuple(r)[1:] for r in got} == dict(enumerate(urls.values()))
 
 
+@pytest.mark.parametrize("copied", [0, 1000])
+def test_any_number_of_rules_equals_trying_each(spark, copied):
+    hosts = ["a.com", "b.a.com", "x.b.a.com", "c.org", "-.net", "b.com"]
+    paths = ["/", "/x", "/x/", "/x/y", "/yy/x", "/-/"]
+    rules = [Rule("block" if (i + j) % 3 else "allow", h, p) for i, h in enumerate(hosts) for j, p in enumerate(paths) if (i * j) % 4 != 1]
+    urls = [f"http://{h}{p}z" for h in [*hosts, "ab.a.com", "a.comb"] for p in paths] + ["http://a.com", None]
+    got = judge_urls(spark.createDataFrame([*enumerate(urls)], "page_id long, url string"), rules, copied=copied).collect()
+    assert len(got) == len(urls)
+    for row in got:
+        fits = [(len(r.host + r.path), r.verdict, r.host + r.path) for r in rules
+                if (row["host"] == r.host or row["host"].endswith("." + r.host)) and row["path"].startswith(r.path)]
+        assert (row["verdict"], row["rule"]) == (max(fits)[1:] if fits else ("allow", None))
+
+
 def test_url_patterns_with_gaps_and_without_tokens(spark):
     pages = spark.createDataFrame([(0, "http://a.org/x/12/ad"), (1, "http://a.org/y"), (2, "http://b.org/-")], "page_id long, url string")
     got = judge_urls(pages, [Rule("block", "a.org", "/x/*/ad"), Rule("block", "b.org", "/-")]).collect()
@@ -383,6 +438,25 @@ def test_licences_are_found_in_any_spelling(spark):
                    4: ([], 0, None), 5: (["CC-BY-4.0", "CC-BY-NC-4.0"], 2, None)}
 
 
+def test_licences_equal_a_look_up_line_by_line(spark):
+    """A plain restatement on made-up licences without special spellings."""
+    known = {"the first made up notice": "A", "a second one": "B", "a text in\ntwo lines": "C"}
+
+    def plain(text):
+        return " ".join(re.findall("[a-z]+", text.lower()))
+
+    table = {plain(t): name for t, name in known.items()}
+    texts = ["A second one!\nnothing\nThe FIRST made-up notice.", "a second\none", "A text in\ntwo lines", "x\n\nA text in\ntwo lines\n\ny",
+             "see a second one", "", "a second one\na SECOND one"]
+    listed = spark.createDataFrame([(name, t) for t, name in known.items()], "license string, text string")
+    for row in scan_licenses(documents(spark, texts), listed).collect():
+        text = texts[row["doc_id"]]
+        parts = {plain(p) for p in [*text.split("\n"), *re.split(r"\n ?\n", text)]}
+        whole = table.get(plain(text))
+        assert row["whole_license"] == whole
+        assert row["licenses"] == ([whole] if whole else sorted(table[p] for p in parts if p in table))
+
+
 def test_full_licences_and_file_headers_are_found(spark):
     full = license_texts()
     bsd = next(text for name, text in full if name == "BSD-3-Clause")

@@ -114,6 +114,10 @@ def _digest(canonical_text: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(canonical_text, r"[ \n]+", " ")), 256)
 
 
+#: Lists of licences up to this length are copied to the executors.
+COPIED = 20_000
+
+
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``licenses`` (sorted identifiers found), ``n_notices``
 (distinct texts that matched) and ``whole_license`` (what the document as a
@@ -128,6 +132,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None, doc_id: str =
         known = docs.sparkSession.createDataFrame([*NOTICES, *HEADERS, *TEXTS, *license_texts()], "license string, text string")
     table = known.select("license", _digest(canonical(F.col("text"))).alias("digest")).filter(
         F.col("digest") != F.sha2(F.lit(""), 256)).groupBy("digest").agg(F.array_sort(F.collect_set("license")).alias("names"))
+    if known.limit(COPIED + 1).count() <= COPIED:
+        table = F.broadcast(table)  # so only digests that it has are shuffled
     rows = keyed(docs, doc_id, text)
     level = rows.select("key", canonical(F.col("text")).alias("level"))
     texts = level.select("key", _digest(F.col("level")).alias("whole"), F.array_distinct(F.transform(
