@@ -39,6 +39,7 @@ from vigil.functions.filters import filter_sql
 from vigil.functions.rules import Rule
 from vigil.functions.sql import case_by_rule, q
 from vigil.functions.templates import ADDED
+from vigil.operators.activity import last_activity
 
 TOTAL = T.DecimalType(29, 4)
 AGG_FAMILY = ("AGGREGATE", "FLOW_THROUGH", "BASELINE_DEVIATION")
@@ -208,11 +209,12 @@ class _AggFamily:
                 .where("m.hit").select("account_id", *[f"m.{n}" for n in METRIC_NAMES]))
 
 
-def _dormant_hits(txn: DataFrame, rules: Sequence[Rule], day: dt.date, cash: Iterable[str]) -> DataFrame:
+def _dormant_hits(txn: DataFrame, rules: Sequence[Rule], day: dt.date, cash: Iterable[str],
+                  activity: DataFrame | None = None) -> DataFrame:
     """DORMANT_REACTIVATION, candidates first: accounts whose filtered total
     on the as-of day reaches the threshold (a handful) are looked up once in
-    two columns of the history: their last earlier day tells whether they
-    were quiet for long enough."""
+    two columns of the history, or in the calendar of active days if there is
+    one: their last earlier day tells whether they were quiet for long enough."""
     cash = tuple(cash)
     d = q(day)
     measures, structs = [], []
@@ -227,9 +229,12 @@ def _dormant_hits(txn: DataFrame, rules: Sequence[Rule], day: dt.date, cash: Ite
              .select("account_id", *[f"m.{n}" for n in METRIC_NAMES], F.expr(
                  "CAST(" + case_by_rule({r.rule_code: str(r.int_param("dormant_days")) for r in rules}, "NULL",
                                         "m.rule_code") + " AS INT) AS _quiet_days")))
-    last = (txn.where(F.expr(f"posting_date < {d}")).select("account_id", "posting_date")
-            .join(found.select("account_id").distinct(), "account_id", "left_semi")
-            .groupBy("account_id").agg(F.expr("max(posting_date) AS _last")))
+    asked = found.select("account_id").distinct()
+    if activity is None:
+        last = (txn.where(F.expr(f"posting_date < {d}")).select("account_id", "posting_date").join(asked, "account_id", "left_semi")
+                .groupBy("account_id").agg(F.expr("max(posting_date) AS _last")))
+    else:
+        last = last_activity(activity.join(asked, "account_id", "left_semi"), day).withColumnRenamed("last_day", "_last")
     names = [n if n != "last_recent" else "_last AS last_recent" for n in METRIC_NAMES]
     return (found.join(last, "account_id", "left")
             .where(F.expr(f"_last IS NULL OR _last < date_sub({d}, _quiet_days)"))
@@ -320,8 +325,10 @@ def scope_sql(rules: Sequence[Rule], as_of_sql: str) -> str:
 
 
 def detect(txn: DataFrame, account: DataFrame, rules: Sequence[Rule], as_of: dt.date,
-           cash: Iterable[str]) -> DataFrame:
+           cash: Iterable[str], activity: DataFrame | None = None) -> DataFrame:
     """Hits of all given rules on the as-of day, one row per (rule, account).
+    With the calendar of active days, quiet accounts are found without
+    reading the history before the rules' windows.
 
     Columns: rule_code, account_id, customer_id, product_type and the metric
     columns of METRIC_NAMES (null where a template does not define them),
@@ -334,7 +341,7 @@ def detect(txn: DataFrame, account: DataFrame, rules: Sequence[Rule], as_of: dt.
         parts.append(_AggFamily(family, as_of, cash).hits(txn))
     dormant = [r for r in rules if r.template == "DORMANT_REACTIVATION"]
     if dormant:
-        parts.append(_dormant_hits(txn, dormant, as_of, cash))
+        parts.append(_dormant_hits(txn, dormant, as_of, cash, activity))
     seq = [r for r in rules if r.template == "SEQUENCE"]
     if seq:
         parts.append(_sequence_hits(txn, seq, as_of, cash))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.ids import with_dense_ids
+from vigil.functions.rules import check_config, rule_from_row
 from vigil.functions.sql import case_by_rule, wall_clock
 from vigil.operators.alerts import fold_new_alerts, withdrawals_of
 from vigil.operators.backtest import detect_days, evidence_days
@@ -21,7 +24,9 @@ from vigil.sources.files import add_part, finished, read_parts
 from vigil.sources.schemas import SCHEMAS
 from vigil.sources.tables import Tables
 
+log = logging.getLogger(__name__)
 CHUNK_DAYS = 16
+DRAFT = "draft/"  # in front of the code of a draft that runs next to its ACTIVE version
 
 
 def month_range(as_of: dt.date) -> tuple[dt.date, dt.date]:
@@ -106,6 +111,39 @@ def hit_rates(spark: SparkSession, data_dir: str, start: dt.date | None = None,
                     F.coalesce("suppressed", F.lit(0)).cast("bigint").alias("suppressed")))
 
 
+def compare_drafts(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Hits of every draft rule version next to those of the ACTIVE version of
+    its code, over a month of daily detection.  Both run in one scan, each as
+    if it were alone; drafts are neither activated nor stored.  The hits kept,
+    gained and lost per rule are logged for the reviewer."""
+    inputs = load_inputs(spark, data_dir)
+    if start is None or end is None:
+        start, end = month_range(inputs.as_of)
+    rows = Tables(spark, data_dir).read("rule_draft").withColumns({"rule_id": F.lit(0), "status": F.lit("DRAFT")}).collect()
+    drafts = {r.rule_code: r for r in map(rule_from_row, rows)}
+    for draft in drafts.values():
+        check_config(draft)
+    active = {r.rule_code: r for r in inputs.rules if r.rule_code in drafts}
+    columns = {"business_date": "date", "rule_code": "string", "account_id": "string", "active_version": "int", "draft_version": "int",
+               "active_hit": "boolean", "draft_hit": "boolean"}
+    if not drafts:
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in columns.items()))
+    marked = [replace(r, rule_code=DRAFT + r.rule_code) for r in drafts.values()]
+    hits = detect_days(inputs.txn.where(F.col("posting_date") <= F.lit(end)), inputs.account, [*active.values(), *marked], start, end,
+                       inputs.cash)
+    is_draft = F.col("rule_code").startswith(DRAFT)
+    both = checkpointed(hits.select(F.date_add("as_of", 1).alias("business_date"), is_draft.alias("draft"), "account_id",
+                                    F.when(is_draft, F.substr("rule_code", F.lit(len(DRAFT) + 1))).otherwise(F.col("rule_code")).alias("rule_code"))
+                        .groupBy("business_date", "rule_code", "account_id")
+                        .agg(F.bool_or(~F.col("draft")).alias("active_hit"), F.bool_or("draft").alias("draft_hit")))
+    for r in both.groupBy("rule_code").agg(F.count_if(F.expr("active_hit AND draft_hit")).alias("kept"), F.count_if(~F.col("active_hit")).alias("gained"),
+                                           F.count_if(~F.col("draft_hit")).alias("lost")).orderBy("rule_code").collect():
+        log.info("draft of %s: %d hits kept, %d gained, %d lost", r["rule_code"], r["kept"], r["gained"], r["lost"])
+    for name, versions in (("active_version", active), ("draft_version", drafts)):
+        both = both.withColumn(name, F.expr(case_by_rule({code: str(r.version) for code, r in versions.items()})).cast("int"))
+    return both.select(*columns)
+
+
 def party_rollup(spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Alerts of a month of daily detection rolled up to the primary
     customer, each linked transaction counted once."""

@@ -31,6 +31,7 @@ class DetectionInputs:
     cash: tuple[str, ...]
     rules: list[Rule]
     as_of: dt.date
+    activity: DataFrame | None = None
 
     @property
     def business_date(self) -> dt.date:
@@ -62,7 +63,7 @@ def run_rules(inputs: DetectionInputs, out: str) -> tuple[DataFrame, dict[str, s
             if rule.template in ADDED:
                 check_config(rule)
         path = f"{out}/hits/{name}"
-        detect(inputs.txn, inputs.account, rules, inputs.as_of, inputs.cash).write.parquet(path)
+        detect(inputs.txn, inputs.account, rules, inputs.as_of, inputs.cash, inputs.activity).write.parquet(path)
         return spark.read.parquet(path)
 
     try:

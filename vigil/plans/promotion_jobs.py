@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from vigil.functions.sql import wall_clock
 from vigil.operators import history as h
 from vigil.operators import quality as q
-from vigil.plans.clock import report_time
-from vigil.plans.history_jobs import open_store
+from vigil.operators.activity import listed_days
+from vigil.plans.clock import next_business_date, report_time
+from vigil.plans.history_jobs import open_store, purge
 from vigil.plans.quality_jobs import known_txn_types, staged_txn_counts
 from vigil.sources.schemas import SCHEMAS
 from vigil.sources.store import Store
@@ -164,12 +165,12 @@ def loaded_batches(ledger: DataFrame) -> list[tuple[str, dt.date]]:
     return [(r["batch_id"], r["business_date"]) for r in rows]
 
 
-def promote_backlog(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+def promote_backlog(spark: SparkSession, data_dir: str, now: dt.datetime | None = None, root: str | None = None) -> DataFrame:
     """Promote all loaded batches earliest first, each seeing the effects of
     the ones before; the first failure stops the run."""
     now = report_time(spark, now)
     tables = Tables(spark, data_dir)
-    store = open_store(spark, data_dir)
+    store = open_store(spark, data_dir, root)
     out, stopped = [], False
     for batch_id, business_date in loaded_batches(tables.read("load_batch")):
         if stopped:
@@ -181,6 +182,19 @@ def promote_backlog(spark: SparkSession, data_dir: str, now: dt.datetime | None
     return spark.createDataFrame(out, "batch_id string, business_date date, outcome string, reason string")
 
 
+def account_activity(spark: SparkSession, data_dir: str, now: dt.datetime | None = None, root: str | None = None) -> DataFrame:
+    """Each account's active days per month, after the loaded batches are
+    promoted and expired days purged.  The calendar is built from the history
+    once; every change then touches only the months it is about."""
+    store = open_store(spark, data_dir, root)
+    store.start_activity()
+    business_date = next_business_date(store.table("load_batch"))
+    promote_backlog(spark, data_dir, now, store.root)
+    store = open_store(spark, data_dir, store.root)
+    purge(store, business_date)
+    return listed_days(store.activity())
+
+
 def promote_batches(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """Per LOADED batch, judged alone against the given tables, and per
     entity: staged, rejected and promoted rows and the batch status.  The

@@ -14,6 +14,7 @@ Layout under the store root::
     manifest/                          append-only: table, posting_date, version, dropped, rows, committed_ts
     txn/v=<n>/posting_date=<day>/...   history rows written by one change
     <table>/v=<n>/...                  a full snapshot of a table, or rows added to it
+    activity/v=<n>/month=<first>/...   months of the activity calendar that one change touched
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.operators.activity import activity_calendar, with_changed_days
 from vigil.sources.files import exists
 
 MANIFEST = T.StructType([
@@ -37,6 +39,7 @@ MANIFEST = T.StructType([
 HISTORY = "txn"
 CLEANED = "cleaned/"  # followed by the id of a batch whose staged rows are no longer live
 ADDED = "added/"  # followed by the name of a table that got more rows
+ACTIVITY = "activity"
 
 
 class Store:
@@ -142,7 +145,9 @@ class Store:
             counts = {r["posting_date"]: r["n"] for r in self.spark.read.parquet(path).groupBy("posting_date")
                       .agg(F.count(F.lit(1)).alias("n")).collect()}
         entries = [(HISTORY, day, version, False, int(counts.get(day, 0))) for day in sorted(set(days) | set(counts))]
-        self._commit(entries)
+        with self.change():
+            self._commit(entries)
+            self._update_activity([day for _, day, *_ in entries])
         return version
 
     def drop_days(self, days: Iterable[dt.date]) -> None:
@@ -150,7 +155,44 @@ class Store:
         version = self.new_version()
         rows = [(HISTORY, day, version, True, 0) for day in sorted(set(days))]
         if rows:
-            self._commit(rows)
+            with self.change():
+                self._commit(rows)
+                self._update_activity([day for _, day, *_ in rows])
+
+    # activity calendar -----------------------------------------------------
+    def start_activity(self) -> None:
+        """Build the calendar of active days from the whole history, once.
+        From then on every change of the history keeps it up to date."""
+        if not self._versions(ACTIVITY):
+            self._write_activity(activity_calendar(self.history().select("account_id", "posting_date")), None)
+
+    def activity(self) -> DataFrame | None:
+        """The calendar (account_id, month, days), None if it was never started."""
+        latest = {month: (version, dropped) for table, month, version, dropped, *_ in sorted(self._manifest_rows(), key=lambda e: e[2])
+                  if table == ACTIVITY}
+        if not latest:
+            return None
+        schema = "account_id string, days int, v string, month date"
+        paths = [f"{self.root}/{ACTIVITY}/v={version}/month={month}" for month, (version, dropped) in latest.items() if not dropped]
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{ACTIVITY}").parquet(*paths) if paths else \
+            self.spark.createDataFrame([], schema)
+        return rows.select("account_id", "month", "days")
+
+    def _update_activity(self, days: list[dt.date]) -> None:
+        calendar, months = self.activity(), {day.replace(day=1) for day in days}
+        if calendar is not None and days:
+            rows = self.history().where(F.col("posting_date").isin(days)).select("account_id", "posting_date")
+            self._write_activity(with_changed_days(calendar.where(F.col("month").isin(list(months))), days, rows), months)
+
+    def _write_activity(self, calendar: DataFrame, months: set[dt.date] | None) -> None:
+        """Writes whole months; those of ``months`` that have no rows are dropped."""
+        version = self.new_version()
+        path = f"{self.root}/{ACTIVITY}/v={version}"
+        calendar.write.partitionBy("month").parquet(path)
+        if months is None:
+            months = {r["month"] for r in self.spark.read.schema("account_id string, days int, month date").parquet(path)
+                      .select("month").distinct().collect()}
+        self._commit([(ACTIVITY, m, version, not exists(self.spark, f"{path}/month={m}"), None) for m in sorted(months)])
 
     # staging ---------------------------------------------------------------
     def clean_staged(self, batch_ids: Iterable[str]) -> None:
