@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import duck
-from vigil.plans import history_jobs
+from vigil.plans import history_jobs, reconcile_jobs
 from vigil.plans.promotion_jobs import BatchRefused, clean_and_reopen, promote_one, reopen_batches
 from vigil.session import new_work_dir
 from vigil.sources.tables import Tables
@@ -69,3 +69,38 @@ def test_reopening_clears_what_the_failed_attempt_left(spark, sf001):
         row = store.table("load_batch").where(F.col("batch_id") == batch).first()
         assert (row["status"], row["error_msg"]) == ("LOADED", None)
         assert store.table("reject_report").where(F.col("batch_id") == batch).isEmpty()
+
+
+class Killed(BaseException):
+    """Stands for the end of the process."""
+
+
+def test_a_killed_promotion_is_found_given_up_and_promoted_again(spark, sf001, monkeypatch):
+    root, batch = new_work_dir(spark, "killed"), "B20260930-02"
+
+    def killed(ids):
+        raise Killed
+
+    store, tables = history_jobs.open_store(spark, sf001, root), Tables(spark, sf001)
+    before = store.history().count()
+    store.clean_staged = killed
+    with pytest.raises(Killed):
+        promote_one(store, tables, batch, NOW)
+    store = history_jobs.open_store(spark, sf001, root)
+    assert store.history().count() == before
+    assert store.table("load_batch").where(F.col("batch_id") == batch).first()["status"] == "PROMOTING"
+    assert store.leftovers(dt.timedelta(minutes=120)).isEmpty()  # it may still run
+    monkeypatch.setattr("vigil.operators.health.STUCK_MINUTES", 0)
+    spark.conf.set("spark.vigil.store", root)
+    try:
+        def found():
+            return [(r["subject"], r["severity"]) for r in reconcile_jobs.health_report(spark, sf001, NOW).where("check = 'LEFTOVER_DATA'").collect()]
+
+        assert found() == [(batch, "WARN")]
+        reopen_batches(store, [batch])
+        assert found() == []
+        assert promote_one(store, tables, batch, NOW).outcome == "PROMOTED"
+        assert found() == []
+    finally:
+        spark.conf.unset("spark.vigil.store")
+    assert not store.history().where(F.col("batch_id") == batch).isEmpty()

@@ -65,9 +65,10 @@ def night_status(ledger: DataFrame, nights: DataFrame, runs: DataFrame, deliveri
 
 def health_findings(ledger: DataFrame, alerts: DataFrame, deliveries: DataFrame, notices: DataFrame,
                     gaps: DataFrame, runs: DataFrame, nights: DataFrame, business_date: dt.date,
-                    now: dt.datetime) -> DataFrame:
+                    now: dt.datetime, leftovers: DataFrame | None = None) -> DataFrame:
     """``notices`` carries the rejection notices with their status, ``runs``
-    and ``nights`` are the logs of rule runs and nightly steps."""
+    and ``nights`` are the logs of rule runs and nightly steps, ``leftovers``
+    the data of promotions that stopped (version, batch_id)."""
     crit, warn = F.lit("CRITICAL"), F.lit("WARN")
     stuck = ledger.where((F.col("status") == "PROMOTING") &
                          (F.col("loaded_ts") < _ts(now - dt.timedelta(minutes=STUCK_MINUTES))))
@@ -114,6 +115,9 @@ def health_findings(ledger: DataFrame, alerts: DataFrame, deliveries: DataFrame,
     missing = gaps.agg(F.count(F.lit(1)).alias("n"))
     parts.append(_finding(missing.where(F.col("n") > 0), "MISSING_POSTING_DAYS", F.col("n"), warn,
                           F.concat(F.col("n").cast("string"), F.lit(" posting day(s) missing from the history"))))
+    if leftovers is not None:
+        parts.append(_finding(leftovers, "LEFTOVER_DATA", F.coalesce("batch_id", "version"), warn,
+                              F.concat(F.lit("history rows of version "), F.col("version"), F.lit(" were never committed"))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

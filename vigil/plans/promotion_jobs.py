@@ -153,10 +153,20 @@ def promote_one(store: Store, tables: Tables, batch_id: str, now: dt.datetime) -
         fail_batches(store, {batch_id: FAILURE_MESSAGES[reason].format(
             n=rejected, s=staged_rows, d=volume["trailing_days"])})
         return Outcome(batch_id, business_date, "FAILED", reason)
-    commit_batch(store, tables, batch_id, business_date, staged_rows, now)
+    _set_status(store, batch_id, "PROMOTING")  # what a crash leaves, for the health check to find
+    try:
+        commit_batch(store, tables, batch_id, business_date, staged_rows, now)
+    except Exception:
+        _set_status(store, batch_id, "LOADED")
+        raise
     return Outcome(batch_id, business_date, "PROMOTED", None)
 
 
+def _set_status(store: Store, batch_id: str, status: str) -> None:
+    store.put_table("load_batch", store.table("load_batch").withColumn(
+        "status", F.when(F.col("batch_id") == batch_id, status).otherwise(F.col("status"))))
+
+
 def loaded_batches(ledger: DataFrame) -> list[tuple[str, dt.date]]:
     """LOADED batches in promotion order (business date, then batch id); one
     entry per pending daily feed."""
@@ -287,7 +297,7 @@ class BatchRefused(ValueError):
 def reopen_batches(store: Store, batch_ids: list[str]) -> None:
     """Return batches whose promotion crashed, or that failed, to the queue.
     What their last attempt left in the ledger and the reject report is
-    cleared.  A batch whose staged rows are cleaned can't be promoted again."""
+    cleared, and history rows that it wrote without committing are given up.  A batch whose staged rows are cleaned can't be promoted again."""
     mine = F.col("batch_id").isin(batch_ids)
     state = {r["batch_id"]: r for r in store.table("load_batch").where(mine).collect()}
     for batch_id in batch_ids:
@@ -299,6 +309,9 @@ def reopen_batches(store: Store, batch_ids: list[str]) -> None:
     with store.change():
         store.put_table("load_batch", store.table("load_batch").withColumns(
             cleared | {"status": F.when(mine, "LOADED").otherwise(F.col("status"))}))
+        lost = store.leftovers().where(mine).collect()
+        if lost:
+            store.abandon(r["version"] for r in lost)
         report = store.table("reject_report")
         if not report.where(mine).isEmpty():
             store.put_table("reject_report", report.where(~mine))

@@ -14,7 +14,7 @@ from vigil.plans.history_jobs import open_store
 from vigil.session import checkpointed
 from vigil.sources.confirmations import read_confirmation_files
 from vigil.sources.store import Store
-from vigil.sources.tables import Tables
+from vigil.sources.tables import STORE, Tables
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -149,8 +149,9 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str, now: dt.datetime
 
 
 def health_report(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
-    """Operational health findings as of ``now`` for the business date before it."""
-    from vigil.operators.health import health_findings
+    """Operational health findings as of ``now`` for the business date before
+    it, with leftovers of stopped promotions if the session names a store."""
+    from vigil.operators.health import STUCK_MINUTES, health_findings
     from vigil.operators.history import calendar_gaps
 
     now = report_time(spark, now)
@@ -160,7 +161,8 @@ def health_report(spark: SparkSession, data_dir: str, now: dt.datetime | None =
     handed = alerts.join(folded["acked"], "alert_id", "left").withColumn("handed_off_ts", F.coalesce("handed_off_ts", "acked_ts"))
     return health_findings(t.read("load_batch"), handed, folded["state"], r.notice_status(folded["notices"], folded["applied"]),
                            calendar_gaps(t.read("mst_txn")), t.read("rule_run"), t.read("nightly_run"),
-                           now.date() - dt.timedelta(days=1), now)
+                           now.date() - dt.timedelta(days=1), now,
+                           open_store(spark, data_dir).leftovers(dt.timedelta(minutes=STUCK_MINUTES)) if spark.conf.get(STORE, None) else None)
 
 
 def nights(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:

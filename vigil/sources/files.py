@@ -17,14 +17,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names, ascending, of the subfolders."""
+    fs, p = _path(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def finished(spark: SparkSession, folder: str) -> list[str]:
     """Names, ascending, of the subfolders whose write ended with a success
     marker.  What a stopped write left behind is not among them."""
-    fs, p = _path(spark, folder)
-    if not fs.exists(p):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-    return sorted(n for n in names if exists(spark, f"{folder}/{n}/_SUCCESS"))
+    return [n for n in subfolders(spark, folder) if exists(spark, f"{folder}/{n}/_SUCCESS")]
 
 
 def add_part(df: DataFrame, folder: str, label: str = "", by: tuple[str, ...] = ()) -> None:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.operators.activity import activity_calendar, with_changed_days
-from vigil.sources.files import exists
+from vigil.sources.files import exists, finished, subfolders
 
 MANIFEST = T.StructType([
     T.StructField("table", T.StringType()), T.StructField("posting_date", T.DateType()),
@@ -40,6 +40,7 @@ HISTORY = "txn"
 CLEANED = "cleaned/"  # followed by the id of a batch whose staged rows are no longer live
 ADDED = "added/"  # followed by the name of a table that got more rows
 ACTIVITY = "activity"
+ABANDONED = "abandoned"  # a version that was written but never committed, and won't be
 
 
 class Store:
@@ -159,6 +160,27 @@ class Store:
                 self._commit(rows)
                 self._update_activity([day for _, day, *_ in rows])
 
+    # leftovers -------------------------------------------------------------
+    def leftovers(self, min_age: dt.timedelta = dt.timedelta()) -> DataFrame:
+        """``version`` and ``batch_id`` of history rows that were written but
+        never committed, because their promotion stopped.  The batch is null if
+        the write itself didn't end.  ``min_age`` leaves out promotions that may
+        still be running."""
+        known = {e[2] for e in self._manifest_rows() if e[0] in (HISTORY, ABANDONED)}
+        limit, folder = (dt.datetime.now() - min_age).strftime("%Y%m%d%H%M%S%f"), f"{self.root}/{HISTORY}"
+        lost = [n for n in subfolders(self.spark, folder) if (v := n.removeprefix("v=")) not in known and v[:20] <= limit]
+        whole = [n for n in finished(self.spark, folder) if n in lost]
+        rows = self.spark.createDataFrame([(n.removeprefix("v="), None) for n in lost if n not in whole], "version string, batch_id string")
+        for name in whole:
+            batches = self.spark.read.schema("batch_id string").parquet(f"{folder}/{name}").distinct()
+            rows = rows.unionByName(batches.select(F.lit(name.removeprefix("v=")).alias("version"), "batch_id"))
+        return rows
+
+    def abandon(self, versions: Iterable[str]) -> None:
+        """Give up uncommitted versions: they are no longer reported.  Their
+        files stay, like all others, until an operator reclaims them."""
+        self._commit([(ABANDONED, None, v, True, None) for v in sorted(set(versions))])
+
     # activity calendar -----------------------------------------------------
     def start_activity(self) -> None:
         """Build the calendar of active days from the whole history, once.
