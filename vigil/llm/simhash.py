@@ -26,6 +26,8 @@ from vigil.session import checkpointed
 
 #: Shingles counted at once, which bounds memory for very long texts.
 BLOCK = 1 << 16
+#: Members up to which an index list is searched as a whole.
+LARGE = 20_000
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -80,35 +82,66 @@ def list_links(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarra
     return np.concatenate([none, *sources]), np.concatenate([none, *targets])
 
 
-def linked(prints: DataFrame, distance: int) -> DataFrame:
+def linked(prints: DataFrame, distance: int, large: int = LARGE) -> DataFrame:
     """Links (``a``, ``b``) between the nodes (``print``, ``node``) whose
     fingerprints differ in 1 to ``distance`` bits, enough of them to connect
-    whatever all links would connect."""
+    whatever all links would connect.
+
+    Linked fingerprints share one more byte than a list asks for.  So a list
+    of over ``large`` members is not searched as a whole: they are listed again
+    under each of the other bytes too, which loses no link.
+    """
     if not 0 <= distance <= 6:
         raise ValueError("the byte index is exact for distances of 0 to 6 bits")
     least = 8 - distance
-    positions = 7 if least > 1 else 8  # one position may be left out if one match fewer is asked for
-    chosen = list(combinations(range(positions), least - (8 - positions)))
+    chosen = list(combinations(range(7), least - 1))  # one position may be left out if one match fewer is asked for
     masks = F.array(*[F.lit(int(np.int64(np.uint64(sum(0xFF << 8 * p for p in c))))) for c in chosen])
-    lists = prints.select("print", "node", F.posexplode(masks).alias("part", "mask")).select(
-        F.xxhash64("part", F.col("print").bitwiseAND(F.col("mask"))).alias("list"), "print", "node")
+    # The last six bits of a list's number say which bytes it is about.
+    number = F.xxhash64("part", F.col("print").bitwiseAND(F.col("mask"))).bitwiseAND(F.lit(-64)).bitwiseOR(F.col("part").cast("long"))
+    lists = prints.select("print", "node", F.posexplode(masks).alias("part", "mask")).select(number.alias("list"), "print", "node")
+    found = checkpointed(_searched(lists, distance, large))
+    others = F.lit([[p for p in range(8) if p not in c] for c in chosen])
+    again = found.filter("a IS NULL").select("list", "print", "node", F.explode(F.get(others, F.col("list").bitwiseAND(F.lit(63)).cast("int"))).alias("byte"))
+    shared = F.expr("shiftrightunsigned(print, 8 * byte) & 255")
+    split = again.select(F.xxhash64("list", "byte", shared).alias("list"), "print", "node")
+    return found.filter("a IS NOT NULL").unionByName(_searched(split, distance, None)).select("a", "b").distinct()
+
+
+def _searched(lists: DataFrame, distance: int, large: int | None) -> DataFrame:
+    """Links (``a``, ``b``) within each list.  The members of lists that are too
+    large come back as they are, with no link."""
+    def postponed(keys, prints, nodes):
+        none = pa.nulls(len(keys), pa.int64())
+        return pa.RecordBatch.from_arrays([none, none, *map(pa.array, (keys, prints, nodes))], names=["a", "b", "list", "print", "node"])
+
+    def links(keys, prints, nodes):
+        a, b = _search(keys, prints, nodes, distance)
+        none = pa.nulls(len(a), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), none, none, none], names=["a", "b", "list", "print", "node"])
 
     def search(batches):
-        held = None
+        held, skipped = [np.zeros(0, np.int64)] * 3, None
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            keys, found, nodes = (np.concatenate([h, table.column(i).to_numpy()]) if held else table.column(i).to_numpy()
-                                  for i, h in enumerate(held or (None,) * 3))
-            last = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            yield _search(keys[:last], found[:last], nodes[:last], distance)
-            held = keys[last:], found[last:], nodes[last:]
-        if held:
-            yield _search(*held, distance)
-
-    return (lists.repartition("list").sortWithinPartitions("list").mapInArrow(search, "a bigint, b bigint").distinct())
-
-
-def _search(keys: np.ndarray, prints: np.ndarray, nodes: np.ndarray, distance: int) -> pa.RecordBatch:
+            rows = [np.concatenate([h, batch.column(i).to_numpy()]) for i, h in enumerate(held)]
+            if skipped is not None:  # the rest of a large list
+                end = int(np.searchsorted(rows[0], skipped, "right"))
+                yield postponed(*(r[:end] for r in rows))
+                rows = [r[end:] for r in rows]
+            last = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0
+            yield links(*(r[:last] for r in rows))
+            held = [r[last:] for r in rows]
+            skipped = skipped if not len(held[0]) else None
+            if large is not None and len(held[0]) > large:
+                skipped = held[0][0]
+                yield postponed(*held)
+                held = [h[:0] for h in held]
+        yield links(*held)
+
+    kind = "a bigint, b bigint, list bigint, print bigint, node bigint"
+    return lists.repartition("list").sortWithinPartitions("list").mapInArrow(search, kind)
+
+
+def _search(keys: np.ndarray, prints: np.ndarray, nodes: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links within the complete lists of a sorted block."""
     bounds = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1, append=keys[-1:] + 1)) if len(keys) else np.zeros(1, int)
     sizes = np.diff(bounds)
@@ -123,7 +156,7 @@ def _search(keys: np.ndarray, prints: np.ndarray, nodes: np.ndarray, distance: i
         a.append(nodes[part][i])
         b.append(nodes[part][j])
     a, b = np.concatenate(a), np.concatenate(b)
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+    return np.minimum(a, b), np.maximum(a, b)
 
 
 def components(links: DataFrame) -> DataFrame:
