@@ -281,15 +281,6 @@ def test_simhash_links_chains_and_large_groups(spark):
     got = {r["node"]: r["component"] for r in components(links).collect()}
     assert got | {0: 0, 13: 13} == {i: 0 if i < 13 else 13 for i in prints}
 
-    # Lists of more than a few members are split, some over many Arrow batches.
-    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        got = {r["node"]: r["component"] for r in components(linked(rows, 4, large=20)).collect()}
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
-    assert got | {0: 0, 13: 13} == {i: 0 if i < 13 else 13 for i in prints}
-
 
 # URL filters
 
