@@ -115,7 +115,7 @@ def compare_drafts(spark: SparkSession, data_dir: str, start: dt.date | None = N
     """Hits of every draft rule version next to those of the ACTIVE version of
     its code, over a month of daily detection.  Both run in one scan, each as
     if it were alone; drafts are neither activated nor stored.  The hits kept,
-    gained and lost per rule are logged for the reviewer."""
+    gained and lost per rule are logged."""
     inputs = load_inputs(spark, data_dir)
     if start is None or end is None:
         start, end = month_range(inputs.as_of)
