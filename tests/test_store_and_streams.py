@@ -73,16 +73,6 @@ def test_multi_rule_scan_is_stable(spark, sf001):
     assert a == b and len(a) > 0
 
 
-def test_action_stream_ends_where_the_batch_reconciliation_is(spark, sf001):
-    from vigil.plans.reconcile_jobs import delivery_reconciliation
-    work = new_work_dir(spark, "actions-test")
-    streamed = sorted(tuple(r) for r in streams.consumer_action_fold(spark, sf001, work_dir=work).collect())
-    batch = sorted(tuple(r) for r in delivery_reconciliation(spark, sf001).collect())
-    assert streamed == batch
-    again = sorted(tuple(r) for r in streams.consumer_action_fold(spark, sf001, work_dir=work).collect())
-    assert again == batch
-
-
 def _given(tmp_path, folder, **changed):
     """The folder's tables by link, but for those written anew."""
     import os

@@ -32,10 +32,15 @@ def hours_since(now: dt.datetime, ts: Column) -> Column:
     return F.round(seconds.cast("decimal(20,0)") / F.lit(3600), 1).cast("decimal(10,1)")
 
 
+def hours_unconfirmed(now: dt.datetime) -> Column:
+    """Hours since a delivery was published, while its totals are not confirmed."""
+    return F.when(F.col("status").isin("READY", "MISMATCH"), hours_since(now, F.col("ready_ts")))
+
+
 # acknowledgements ----------------------------------------------------------
 def ack_outcomes(actions: DataFrame, alerts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per ACK row the number of alerts it newly handed off, and per alert
-    the time it was handed off by an acknowledgement.
+    the acknowledgement that handed it off and its time.
 
     An alert already handed off, or listed by an earlier ACK, is not counted
     again; unknown ids and repeats inside one row are ignored.
@@ -52,7 +57,7 @@ def ack_outcomes(actions: DataFrame, alerts: DataFrame) -> tuple[DataFrame, Data
     counts = first.groupBy("action_id").agg(F.count(F.lit(1)).alias("newly_marked"))
     per_ack = (acks.select("action_id").join(counts, "action_id", "left")
                .select("action_id", F.coalesce("newly_marked", F.lit(0)).cast("bigint").alias("newly_marked")))
-    return per_ack, first.select("alert_id", "acked_ts")
+    return per_ack, first.select("alert_id", "action_id", "acked_ts")
 
 
 # rejections ----------------------------------------------------------------
@@ -281,4 +286,4 @@ def reconciliation(deliveries: DataFrame, alerts: DataFrame, actions: DataFrame,
         (F.col("alert_count") - ack).cast("bigint").alias("pending"),
         F.coalesce("rejected_unresolved", F.lit(0)).cast("bigint").alias("rejected_unresolved"),
         "excluded_count", "status",
-        F.when(F.col("status").isin("READY", "MISMATCH"), hours_since(now, F.col("ready_ts"))).alias("hours_unconfirmed"))
+        hours_unconfirmed(now).alias("hours_unconfirmed"))

@@ -1,24 +1,16 @@
-"""Streaming jobs: staged batch pick-up, delivery notifications and the
-consumer action fold."""
+"""Streaming jobs: staged batch pick-up and delivery notifications."""
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vigil.operators import quality as q
-from vigil.operators import reconcile as r
 from vigil.operators.alerts import PUBLISHED
 from vigil.operators.delivery import control_totals
-from vigil.plans.clock import report_time
 from vigil.plans.quality_jobs import known_txn_types, lookback_days
 from vigil.session import new_work_dir
-from vigil.sources.files import add_part, exists, finished, read_parts
-from vigil.sources.schemas import SCHEMAS
+from vigil.sources.files import add_part, exists, read_parts
 from vigil.sources.tables import Tables
 
 
@@ -28,7 +20,8 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Hands everything that has arrived to ``handler``, then returns."""
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -51,7 +44,7 @@ def staged_batches(spark: SparkSession, data_dir: str, work_dir: str | None = No
     def note(micro: DataFrame, epoch: int) -> None:
         add_part(micro.select("batch_id").distinct(), f"{work}/arrived")
 
-    _run(tables.stream("stg_txn"), note, f"{work}/checkpoint")
+    run_available(tables.stream("stg_txn"), note, f"{work}/checkpoint")
     ledger = tables.read("load_batch")
     ready = (read_parts(spark, f"{work}/arrived", "batch_id string").distinct()
              .join(ledger.where(F.col("status") == "LOADED").select("batch_id"), "batch_id", "left_semi")
@@ -88,47 +81,5 @@ def delivery_notifications(spark: SparkSession, data_dir: str, work_dir: str | N
         (published.join(totals.select("delivery_id", "alert_count"), "delivery_id")
          .select("delivery_id", "business_date", "revision", "alert_count").write.mode("append").parquet(out))
 
-    _run(tables.stream("alert_delivery"), handle, f"{work}/checkpoint")
+    run_available(tables.stream("alert_delivery"), handle, f"{work}/checkpoint")
     return _read_or_empty(spark, out, NOTIFIED)
-
-
-def consumer_action_fold(spark: SparkSession, data_dir: str, now: dt.datetime | None = None,
-                         work_dir: str | None = None) -> DataFrame:
-    """Fold the case system's actions into delivery state as they arrive.
-
-    Every micro-batch appends its actions to an applied-action log (once
-    per action id) and refreshes the per-action outcomes and the delivery
-    reconciliation from the whole log.  The folds order actions by their
-    timestamps, so an action that arrives late is still applied in
-    action_ts order.
-    """
-    now = report_time(spark, now)
-    tables = Tables(spark, data_dir)
-    work = work_dir or new_work_dir(spark, "consumer-actions")
-    log_path = f"{work}/actions"
-    schema = SCHEMAS["consumer_action"]
-
-    def handle(micro: DataFrame, epoch: int) -> None:
-        seen = _read_or_empty(spark, log_path, "action_id bigint").select("action_id")
-        micro.dropDuplicates(["action_id"]).join(seen, "action_id", "left_anti").write.mode("append").parquet(log_path)
-        actions = spark.read.schema(schema).parquet(log_path)
-        alerts, deliveries = tables.read("alert"), tables.read("alert_delivery")
-        pieces = r.fold_pieces(deliveries, alerts, actions)
-        tag = f"v={epoch:012d}-{uuid.uuid4().hex[:8]}"
-        pieces["per_ack"].write.parquet(f"{work}/outcomes/ack/{tag}")
-        pieces["resolved"].write.parquet(f"{work}/outcomes/resolve/{tag}")
-        pieces["confirmed"].select("action_id", "line_no", "delivery_id", "outcome") \
-            .write.parquet(f"{work}/outcomes/confirm/{tag}")
-        r.reconciliation(deliveries, alerts, actions, now, pieces).write.parquet(f"{work}/state/{tag}")
-
-    _run(tables.stream("consumer_action"), handle, f"{work}/checkpoint")
-    state_schema = T.StructType([
-        T.StructField("delivery_id", T.LongType()), T.StructField("expected_count", T.LongType()),
-        T.StructField("acknowledged", T.LongType()), T.StructField("pending", T.LongType()),
-        T.StructField("rejected_unresolved", T.LongType()), T.StructField("excluded_count", T.LongType()),
-        T.StructField("status", T.StringType()), T.StructField("hours_unconfirmed", T.DecimalType(10, 1))])
-    versions = finished(spark, f"{work}/state")
-    if not versions:
-        return r.reconciliation(tables.read("alert_delivery"), tables.read("alert"),
-                                spark.createDataFrame([], schema), now)
-    return spark.read.schema(state_schema).parquet(f"{work}/state/{versions[-1]}")
