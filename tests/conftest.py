@@ -14,7 +14,7 @@ import pytest
 from vigil.session import build_session
 
 TABLES = ("mst_txn", "mst_account", "mst_customer", "stg_txn", "stg_account", "stg_customer", "ref_txn_type",
-          "rule_def", "load_batch", "alert", "alert_delivery", "consumer_action")
+          "rule_def", "load_batch", "alert", "alert_delivery", "consumer_action", "alert_txn")
 
 
 @pytest.fixture(scope="session")

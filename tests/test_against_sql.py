@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import duck
 from tests.helpers import rows_of, sql_rows
-from vigil.plans import (alert_jobs, delivery_sql, detection_jobs, detection_sql, history_jobs, quality_jobs, quality_sql,
+from vigil.plans import (alert_jobs, case_jobs, delivery_sql, detection_jobs, detection_sql, history_jobs, quality_jobs, quality_sql,
                          reconcile_jobs, reconcile_sql)
 
 CASES = [
@@ -28,6 +28,7 @@ CASES = [
     (alert_jobs.first_pages, delivery_sql.PAGE_ALERTS_SQL),
     (alert_jobs.unsent_backlog, delivery_sql.OPS_BACKLOG_SQL),
     (alert_jobs.consumer_intake, delivery_sql.INGEST_DEDUP_SQL),
+    (case_jobs.case_files, delivery_sql.CASE_FILES_SQL),
     (history_jobs.history_gaps, delivery_sql.CALENDAR_GAPS_SQL),
     (history_jobs.expired, delivery_sql.EXPIRED_POSTING_DAYS_SQL),
     (history_jobs.ledger_fold, delivery_sql.BATCH_STATUS_FOLD_SQL),

@@ -82,3 +82,15 @@ SELECT l.account_id, l.primary_customer_id, l.product_type, l.product_subtype, l
   TIMESTAMP '2026-10-02 09:00:00'
 FROM latest l LEFT JOIN mst_account m USING (account_id)
 """
+
+CASE_FILES_SQL = """
+SELECT a.customer_id,
+  row_number() OVER (PARTITION BY a.customer_id ORDER BY t.txn_ts, t.transaction_id, t.posting_date) AS position,
+  t.transaction_id, t.posting_date, t.txn_ts, t.account_id, t.txn_type, t.direction, t.amount, t.currency, t.counterparty_name,
+  list_sort(list(DISTINCT a.alert_id)) AS alert_ids, list_sort(list(DISTINCT a.rule_code)) AS rule_codes
+FROM alert a JOIN alert_delivery d USING (delivery_id) JOIN alert_txn l USING (alert_id)
+JOIN mst_txn t ON t.transaction_id = l.transaction_id AND t.posting_date = l.posting_date
+WHERE d.status IN ('READY', 'CONFIRMED', 'MISMATCH')
+GROUP BY a.customer_id, t.transaction_id, t.posting_date, t.txn_ts, t.account_id, t.txn_type, t.direction, t.amount, t.currency,
+  t.counterparty_name
+"""

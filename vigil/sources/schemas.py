@@ -89,10 +89,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "delivery_total": _schema(
         ("delivery_id", _L), ("alert_count", _L), ("rule_counts", _S), ("checksum", _S), ("published_ts", _TS),
     ),
+    "case_alert": _schema(("customer_id", _S), ("alert_id", _L), ("added_ts", _TS)),
     "reject_report": _schema(
         ("batch_id", _S), ("entity", _S), ("rule_id", _S), ("reject_count", _L), ("sample", T.ArrayType(_S)), ("reason", _S),
     ),
 }
 
 #: Tables that start empty where the folder has none.
-MADE_HERE = ("alert_event", "delivery_total", "reject_report")
+MADE_HERE = ("alert_event", "case_alert", "delivery_total", "reject_report")

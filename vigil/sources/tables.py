@@ -13,7 +13,7 @@ from vigil.sources.store import Store
 #: Session setting with the folder of the store that jobs share.
 STORE = "spark.vigil.store"
 STORED = ("mst_account", "mst_customer", "load_batch", "alert", "alert_delivery", "alert_txn", "alert_event",
-          "delivery_total", "rule_run", "nightly_run", "reject_report", "consumer_action")
+          "delivery_total", "case_alert", "rule_run", "nightly_run", "reject_report", "consumer_action")
 
 
 @dataclass(frozen=True)
