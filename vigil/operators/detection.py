@@ -62,6 +62,7 @@ METRIC_FIELDS: tuple[tuple[str, str], ...] = (
     ("measures", "STRING"),  # of a template added by the user, as JSON
 )
 METRIC_NAMES = tuple(name for name, _ in METRIC_FIELDS if name != "hit")
+SPREAD = 16  # groups of one account's rows where they meet a summary of the account
 
 
 def latest_posting_day(txn: DataFrame) -> dt.date | None:
@@ -242,7 +243,10 @@ def _dormant_hits(txn: DataFrame, rules: Sequence[Rule], day: dt.date, cash: Ite
 
 
 def _sequence_hits(txn: DataFrame, rules: Sequence[Rule], day: dt.date, cash: Iterable[str]) -> DataFrame:
-    """SEQUENCE: 'then' rows on the as-of day preceded, by timestamp, by 'first' rows."""
+    """SEQUENCE: 'then' rows on the as-of day preceded, by timestamp, by 'first' rows.
+
+    The 'first' rows of an account meet the day's summary in ``SPREAD`` groups
+    and are summed there, so one very busy account is not a single task's work."""
     cash = tuple(cash)
     d = q(day)
     tags, then_any = [], []
@@ -265,8 +269,9 @@ def _sequence_hits(txn: DataFrame, rules: Sequence[Rule], day: dt.date, cash: It
     then_agg = (tagged.where("role = 'then'").groupBy("rule_code", "account_id")
                 .agg(F.expr("sum(amount) AS then_total"), F.expr("max(txn_ts) AS then_ts")))
     firsts = (tagged.where("role = 'first'")
-              .select("rule_code", "account_id", "amount", F.col("txn_ts").alias("f_ts"))
-              .join(then_agg, ["rule_code", "account_id"])
+              .select("rule_code", "account_id", "amount", F.col("txn_ts").alias("f_ts"),
+                      F.expr(f"CAST(pmod(xxhash64(txn_ts, amount), {SPREAD}) AS INT) AS share"))
+              .join(then_agg.withColumn("share", F.expr(f"explode(sequence(0, {SPREAD - 1}))")), ["rule_code", "account_id", "share"])
               .where("f_ts < then_ts")
               .groupBy("rule_code", "account_id", "then_total")
               .agg(F.expr("sum(amount) AS first_total")))
