@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from vigil.operators.delivery import alert_transactions, linked_transactions
-from vigil.operators.health import failed_rules, night_status
+from vigil.operators.health import failed_rules, health_findings, night_status
 
 D1, D2, D3 = (dt.date(2026, 9, d) for d in (28, 29, 30))
 T = dt.datetime(2026, 9, 30, 1)
@@ -47,3 +47,39 @@ def test_linked_transactions_are_numbered_and_listed_in_order(spark):
     assert sorted((r["alert_id"], r["link_no"], r["transaction_id"]) for r in linked.collect()) == [(1, 1, "c"), (1, 2, "a"), (1, 3, "b")]
     listed = alert_transactions(linked).first()["transactions"]
     assert [t["txn_ts"] for t in listed] == ["2026-09-28T08:00:00.5", "2026-09-28T09:00:00", "2026-09-28T09:00:00"]
+
+
+def test_every_health_check_at_its_limit(spark):
+    now = dt.datetime(2026, 10, 1, 9)
+
+    def ago(**kw):
+        return now - dt.timedelta(**kw)
+
+    def findings(business_date, **changed):
+        given = {
+            "ledger": ([("B1", "PROMOTING", ago(minutes=121)), ("B2", "PROMOTING", ago(minutes=120)), ("B3", "LOADED", ago(days=9))],
+                       "batch_id string, status string, loaded_ts timestamp_ntz"),
+            "alerts": ([(1, 10, None, ago(hours=25)), (2, 11, None, ago(hours=25)), (3, 10, now, ago(hours=25)), (4, 10, None, ago(hours=24)),
+                        (5, 12, None, ago(hours=25)), (6, 13, None, ago(hours=25))],
+                       "alert_id long, delivery_id long, handed_off_ts timestamp_ntz, created_ts timestamp_ntz"),
+            "deliveries": ([(10, D1, "MISMATCH", ago(days=2)), (11, D1, "READY", ago(hours=13)), (14, D1, "READY", ago(hours=12)),
+                            (12, D2, "OPEN", None), (13, D1, "CONFIRMED", ago(days=2))],
+                           "delivery_id long, business_date date, status string, ready_ts timestamp_ntz"),
+            "notices": ([(20, 10, 2, "OPEN", ago(hours=25), "x"), (21, 10, 1, "OPEN", ago(hours=24), "x"), (22, 10, 1, "RESOLVED", ago(days=3), "x")],
+                        "action_id long, delivery_id long, alert_count int, status string, rejected_ts timestamp_ntz, reason string"),
+            "gaps": ([(D1,), (D3,)], "posting_date date")} | changed
+        frames = {name: spark.createDataFrame(rows, schema) for name, (rows, schema) in given.items()}
+        runs, nights = logs(spark)
+        return sorted((r["check"], r["subject"], r["severity"]) for r in health_findings(
+            **frames, runs=runs, nights=nights, business_date=business_date, now=now).collect())
+
+    open_ = [("ALERT_BACKLOG", "2", "WARN"), ("ALERT_REJECTED", "20:10", "CRITICAL"), ("ALERT_REJECTED", "21:10", "WARN"),
+             ("DELIVERY_MISMATCH", "10", "CRITICAL"), ("DELIVERY_NOT_CONFIRMED", "11", "CRITICAL"),
+             ("MISSING_POSTING_DAYS", "2", "WARN"), ("RULE_FAILED", "B:2026-09-28", "CRITICAL"),
+             ("RULE_FAILED", "C:2026-09-29", "CRITICAL"), ("STUCK_BATCH", "B1", "CRITICAL")]
+    assert findings(D1) == open_
+    missing = [("DELIVERY_NOT_PUBLISHED", "2026-09-29", "CRITICAL"), ("NIGHTLY_INCOMPLETE", "2026-09-29", "CRITICAL")]
+    assert findings(D2) == sorted(open_ + missing)
+    quiet = findings(D1, gaps=([], "posting_date date"), notices=([], "action_id long, delivery_id long, alert_count int, status string, "
+                                                                      "rejected_ts timestamp_ntz, reason string"))
+    assert quiet == [f for f in open_ if f[0] not in ("MISSING_POSTING_DAYS", "ALERT_REJECTED")]
