@@ -76,6 +76,24 @@ def test_all_days_at_once_end_like_one_after_another(spark, one_by_one):
     assert {r[0] for r in staged} == {"H1", "H5", "H6"}
 
 
+def test_days_with_missing_and_blank_ids_end_like_one_after_another(spark, monkeypatch):
+    monkeypatch.setitem(globals(), "IDS", [["a", "b"], ["c", None, None, "", ""], ["", "a", "d"], ["e", "f"]])
+    given = feeds(spark)
+    alone, seen = store_with(spark, load_batch=given["load_batch"]), SimpleNamespace(read=given.__getitem__)
+    expected = [promote_one(alone, seen, f"H{i}", NOW) for i in range(len(IDS))]
+    store = store_with(spark)
+    found = load_jobs.load_history(store, given, ("WIRE",), NOW).orderBy("batch_id").collect()
+    assert [(r["outcome"], r["reason"]) for r in found] == [(o.outcome, o.reason) for o in expected]
+    assert content(store) == content(alone)
+
+
+def test_only_ids_on_several_rows_are_grouped_by_batch(spark, monkeypatch):
+    group, given = load_jobs.repeated_ids, []
+    monkeypatch.setattr(load_jobs, "repeated_ids", lambda txn, days: given.append(txn) or group(txn, days))
+    load_jobs.load_history(store_with(spark), feeds(spark), ("WIRE",), NOW)
+    assert sorted(r["transaction_id"] for r in given[0].collect()) == ["a", "a", "f", "f", "l", "l", "l", "l"]
+
+
 def test_a_stopped_load_goes_on_with_the_days_left(spark, one_by_one, monkeypatch):
     store = store_with(spark)
     monkeypatch.setattr(load_jobs, "COMMIT_DAYS", 2)

@@ -19,7 +19,7 @@ from vigil.functions.sql import wall_clock
 from vigil.operators import history as h
 from vigil.operators import quality as q
 from vigil.plans.promotion_jobs import FAILURE_MESSAGES
-from vigil.session import checkpointed
+from vigil.session import checkpointed, new_work_dir
 from vigil.sources.schemas import SCHEMAS
 from vigil.sources.store import Store
 
@@ -28,6 +28,16 @@ COMMIT_DAYS = 62
 VOLUME_DAYS, MIN_DAYS, LOW_PCT = 7, 3, 50
 
 
+def rows_with_repeated_ids(txn: DataFrame) -> DataFrame:
+    """(batch_id, transaction_id) of all rows whose id other rows have too, and
+    of a few more.  Nearly every id is on one row only, so ids are first counted
+    by an 8-byte hash, which leaves little to group by id and batch."""
+    spark, path = txn.sparkSession, new_work_dir(txn.sparkSession, "repeated-ids")
+    ids = txn.where(F.col("transaction_id").isNotNull()).select("batch_id", "transaction_id", F.xxhash64("transaction_id").alias("hash"))
+    ids.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("hash").write.parquet(path)
+    return ids.join(spark.read.parquet(path), "hash", "left_semi").drop("hash")
+
+
 def repeated_ids(txn: DataFrame, posting_days: DataFrame) -> DataFrame:
     """(batch_id, transaction_id, n, earlier): ids that batches of the look-back
     days before have too, with those days.  Ids are reduced to one row per day
@@ -72,12 +82,12 @@ def load_history(store: Store, feeds: Mapping[str, DataFrame], txn_types: tuple[
     spark, txn, accounts, customers = store.spark, feeds["stg_txn"], feeds["stg_account"], feeds["stg_customer"]
     ledger = feeds["load_batch"]
     days = q.posting_days(ledger)
-    nothing = txn.where("false")
+    nothing, twice = txn.where("false"), rows_with_repeated_ids(txn)
     found = checkpointed(
-        q.txn_violations(txn, accounts, accounts, nothing, txn_types, days)
+        q.txn_violations(txn, accounts, accounts, nothing, txn_types, days, ids=twice)
         .unionByName(q.account_violations(accounts, customers, customers.where("false")))
         .unionByName(q.customer_violations(customers)).groupBy("batch_id", "rule_id", "key").agg(F.sum("n").alias("n")))
-    repeats = checkpointed(repeated_ids(txn, days))
+    repeats = checkpointed(repeated_ids(twice, days))
     staged = txn.groupBy("batch_id").agg(F.count("*").alias("staged_txn"))
     rejected = found.groupBy("batch_id").agg(F.sum("n").alias("rejected"))
     batches = (ledger.select("batch_id", "business_date").join(staged, "batch_id", "left").join(rejected, "batch_id", "left")
