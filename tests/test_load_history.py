@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -94,6 +95,18 @@ def test_only_ids_on_several_rows_are_grouped_by_batch(spark, monkeypatch):
     assert sorted(r["transaction_id"] for r in given[0].collect()) == ["a", "a", "f", "f", "l", "l", "l", "l"]
 
 
+def test_rows_are_not_shuffled_to_look_up_their_posting_day(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(load_jobs, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or 1 / 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        with pytest.raises(ZeroDivisionError):
+            load_jobs.load_history(store_with(spark), feeds(spark), ("WIRE",), NOW)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.findall(r"(\w+) \[batch_id#\d+\], \[batch_id#\d+\], LeftOuter", plans[0]) == ["BroadcastHashJoin"]
+
+
 def test_a_stopped_load_goes_on_with_the_days_left(spark, one_by_one, monkeypatch):
     store = store_with(spark)
     monkeypatch.setattr(load_jobs, "COMMIT_DAYS", 2)

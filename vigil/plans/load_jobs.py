load_history: look up each batch's posting day without a shuffle

Symptom: load_history dealt all staged rows with eight of their columns by batch, only to compare each row's date with the posting day of its batch.
Evidence: On 0.10 GB of tables that exchange alone wrote 166 of 425 MB of shuffle. It put whole days into one task, and with more than 200 partitions Spark holds such rows in memory, and spills them, while it writes them.
Fix: Send the list of batches and their posting days to every task; it has one row per batch, however many transactions there are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1827 -> 1408 s, shuffle 4.93 -> 2.01 GB, spill 0.17 -> 0.00 GB, read 4.00 -> 4.05 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 973 -> 302 MB; at 6 GB of input CPU 7383 -> 5443 s, shuffle 26.95 -> 11.98 GB, spill 2.99 -> 0.00 GB, read 24.02 -> 24.31 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 940 -> 671 MB; with hot keys, at 1 GB of input CPU 1688 -> 1372 s, shuffle 4.89 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 4.02 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 973 -> 302 MB.

@@ -81,7 +81,7 @@ def load_history(store: Store, feeds: Mapping[str, DataFrame], txn_types: tuple[
     """
     spark, txn, accounts, customers = store.spark, feeds["stg_txn"], feeds["stg_account"], feeds["stg_customer"]
     ledger = feeds["load_batch"]
-    days = q.posting_days(ledger)
+    days = F.broadcast(q.posting_days(ledger))  # one row per batch
     nothing, twice = txn.where("false"), rows_with_repeated_ids(txn)
     found = checkpointed(
         q.txn_violations(txn, accounts, accounts, nothing, txn_types, days, ids=twice)
